@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from strata.plans import gold, silver
+from strata.plans.frames import Layers
 from strata.sources.tables import SourceTables
 from strata.sources.warehouse import Warehouse
 
@@ -36,3 +37,8 @@ def write_and_read(
     """Publish ``df`` as ``layer.table`` and return the exact version written."""
     wh.refresh_table(df, layer, table, schema, **kwargs)
     return wh.spark.table(wh.current_version(layer, table))
+
+
+def layers(spark: SparkSession, source_dir: str) -> Layers:
+    """Bronze read from ``source_dir``; silver and gold computed on demand."""
+    return Layers(sources(spark, source_dir).all_bronze())

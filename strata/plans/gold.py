@@ -93,7 +93,7 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return _conform(conform_columns(df, PRODUCT_COLUMNS), "dim_products")
 
 
-def fact_sales(
+def keyed_fact(
     sales: DataFrame,
     products: DataFrame,
     customers: DataFrame,
@@ -101,7 +101,7 @@ def fact_sales(
     products_rows: int | None = None,
     customers_rows: int | None = None,
 ) -> DataFrame:
-    """Sales fact at line grain with the dimensions' surrogate keys.
+    """Sales fact rows that still carry the lines' natural keys (``sls_prd_key``, ``sls_cust_id``).
 
     Lines are never dropped: no match gives a NULL key, and a natural key
     present in several dimension rows multiplies the line. Facts point at
@@ -115,7 +115,7 @@ def fact_sales(
         df, customers, F.col("sls_cust_id"), F.col("customer_id"), ["customer_key"],
         lookup_rows=customers_rows,
     )
-    renamed = df.select(
+    return df.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
         "customer_key",
@@ -125,8 +125,22 @@ def fact_sales(
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
+        "sls_prd_key",
+        "sls_cust_id",
     )
-    return _conform(renamed, "fact_sales")
+
+
+def fact_sales(
+    sales: DataFrame,
+    products: DataFrame,
+    customers: DataFrame,
+    *,
+    products_rows: int | None = None,
+    customers_rows: int | None = None,
+) -> DataFrame:
+    """Sales fact at line grain with the dimensions' surrogate keys (the published columns)."""
+    keyed = keyed_fact(sales, products, customers, products_rows=products_rows, customers_rows=customers_rows)
+    return _conform(keyed, "fact_sales")
 
 
 STAR_CUSTOMER_COLUMNS = ["customer_id", "customer_number", "country", "gender"]
@@ -157,10 +171,14 @@ class Star:
 
     dim_customers: DataFrame
     dim_products: DataFrame
-    fact_sales: DataFrame
+    keyed_fact: DataFrame
     customers_rows: int
     products_rows: int
 
+    @property
+    def fact_sales(self) -> DataFrame:
+        return _conform(self.keyed_fact, "fact_sales")
+
     def star_sales(self, customer_columns: list[str] | None = None, product_columns: list[str] | None = None) -> DataFrame:
         df = star_sales(
             self.fact_sales,
@@ -184,7 +202,7 @@ def build_star(silver: dict[str, DataFrame]) -> Star:
     products = dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
     customers_rows = customers.count()
     products_rows = products.count()
-    fact = fact_sales(
+    fact = keyed_fact(
         silver["crm_sales_details"], products, customers,
         products_rows=products_rows, customers_rows=customers_rows,
     )
