@@ -123,10 +123,17 @@ class Warehouse:
         version: str,
         comments: Mapping[str, str] | None = None,
         description: str | None = None,
+        *,
+        columns: list[str] | None = None,
+        where: str | None = None,
     ) -> None:
-        """Point the reader-facing name at ``version`` (one catalog statement)."""
+        """Point the reader-facing name at ``version`` (one catalog statement).
+
+        ``columns`` and ``where`` publish a projection or subset of the
+        version, such as the accepted rows of a staged parse.
+        """
         staged = self.spark.table(version)
-        cols = [f.name for f in staged.schema.fields]
+        cols = columns or [f.name for f in staged.schema.fields]
         col_list = ", ".join(
             f"`{c}` COMMENT {_quote(comments[c])}" if comments and c in comments else f"`{c}`" for c in cols
         )
@@ -135,7 +142,7 @@ class Warehouse:
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.qualified(layer, table)} ({col_list}){comment} "
             f"TBLPROPERTIES ({_quote(_VERSION_PROPERTY)} = {_quote(version)}) "
-            f"AS SELECT {select} FROM {version}"
+            f"AS SELECT {select} FROM {version}" + (f" WHERE {where}" if where else "")
         )
 
     def refresh_table(
