@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata import schemas
 from strata.jobs.common import silver_frames, sources, star, warehouse, write_and_read
-from strata.plans import catalog, gold, silver
+from strata.plans import catalog, gold, pipeline, silver
 
 
 def _silver_table(spark: SparkSession, source_dir: str, table: str, build) -> DataFrame:
@@ -85,3 +85,22 @@ def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 def star_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every fact row widened with its customer and product attributes."""
     return star(spark, source_dir).star_sales().drop("product_key", "customer_key")
+
+
+def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild all six silver tables from the raw tables in one run; rows per table."""
+    return pipeline.load_silver(spark, warehouse(spark), sources(spark, source_dir).all_bronze())
+
+
+def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build silver from the raw tables, then publish the gold star schema; rows per object."""
+    wh = warehouse(spark)
+    pipeline.load_silver(spark, wh, sources(spark, source_dir).all_bronze())
+    return pipeline.publish_gold(spark, wh)
+
+
+def publish_gold_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish gold, then list every gold column with position, type and description."""
+    wh = warehouse(spark)
+    publish_gold(spark, source_dir)
+    return catalog.published_catalog(spark, wh.database("gold"))
