@@ -166,11 +166,12 @@ class Warehouse:
         self.publish(layer, table, version, comments, description)
         return rows
 
-    def append_table(self, df: DataFrame, layer: str, table: str) -> int:
+    def append_table(self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None) -> int:
         """Insert rows by column name into a plain (unversioned) table, creating it if needed.
 
         Columns missing from ``df`` are filled with NULL. Used for logs and
-        streaming sinks, which only ever grow.
+        streaming sinks, which only ever grow; ``partition_by`` (on creation)
+        lets readers of one batch prune the others.
         """
         name = self.qualified(layer, table)
         self.ensure_layer(layer)
@@ -185,7 +186,10 @@ class Warehouse:
             )
             data.observe(seen, F.count(F.lit(1)).alias("rows")).write.insertInto(name)
         else:
-            df.observe(seen, F.count(F.lit(1)).alias("rows")).write.format("parquet").saveAsTable(name)
+            writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.format("parquet")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.saveAsTable(name)
         return int(seen.get["rows"])
 
     def scan_table(self, layer: str, table: str, cols: list[str] | None = None, where: str | None = None) -> DataFrame:
