@@ -56,6 +56,7 @@ class Warehouse:
         self.spark = spark
         self.name = name
         self.run_id = run_id or new_run_id()
+        self._staged: dict[str, int] = {}
 
     def database(self, layer: str) -> str:
         if layer not in LAYERS and not layer.isidentifier():
@@ -90,7 +91,10 @@ class Warehouse:
     def stage(self, df: DataFrame, layer: str, table: str, schema: StructType | None = None) -> tuple[str, int]:
         """Write ``df`` to a new version table; return its name and row count."""
         db = self.ensure_layer(layer)
-        version = f"{db}.{table}__{self.run_id}"
+        # A run may replace one table several times; each write gets its own version.
+        n = self._staged.get(f"{db}.{table}", 0) + 1
+        self._staged[f"{db}.{table}"] = n
+        version = f"{db}.{table}__{self.run_id}" + (f"_{n}" if n > 1 else "")
         data = conform(df, schema) if schema is not None else df
         seen = Observation(f"stage_{layer}_{table}_{self.run_id}")
         data.observe(seen, F.count(F.lit(1)).alias("rows")).write.format("parquet").saveAsTable(version)
