@@ -7,41 +7,59 @@ from pyspark.sql import functions as F
 
 from strata.functions.keys import ColumnLike, col
 
-INT_DATE_FORMAT = "yyyyMMdd"
-
-
 def int_date_text(c: ColumnLike) -> Column:
     """Decimal text of an integer date, minus sign included."""
     return col(c).cast("string")
 
 
+def _int_date_parts(v: Column) -> tuple[Column, Column, Column]:
+    year = (v / 10000).cast("int")
+    month = (v / 100).cast("int") % 100
+    day = v % 100
+    return year, month, day
+
+
+def _calendar_date(v: Column) -> Column:
+    """The date of a positive 8-digit ``yyyyMMdd`` integer, NULL when it is no real date.
+
+    Integer arithmetic and ``make_date`` (only ever called on a valid date)
+    instead of formatting and parsing text: several times faster, and
+    independent of the session's ANSI setting.
+    """
+    year, month, day = _int_date_parts(v)
+    plausible = month.between(1, 12) & day.between(1, 31)
+    month_end = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    return F.when(plausible, F.when(day <= month_end, F.make_date(year, month, day)))
+
+
+def _eight_characters(v: Column) -> Column:
+    # Decimal text of exactly 8 characters, a minus sign counting as one.
+    return v.between(10_000_000, 99_999_999) | v.between(-9_999_999, -1_000_000)
+
+
 def parse_int_date(c: ColumnLike, strict: bool = False) -> Column:
     """Turn a ``yyyyMMdd`` integer into a date.
 
     NULL, 0, a decimal text that is not 8 characters long (a minus sign
-    counts) and impossible calendar dates give NULL. With ``strict=True`` an
-    8-character value that is no real date raises instead.
+    counts) and impossible calendar dates (a 30th of February, a negative
+    value) give NULL. With ``strict=True`` an 8-character value that is no
+    real date raises instead.
     """
-    c = col(c)
-    text = int_date_text(c)
-    well_formed = c.isNotNull() & (c != 0) & (F.length(text) == 8)
-    parsed = F.try_to_date(text, INT_DATE_FORMAT)
+    v = col(c)
+    parsed = F.when(v > 0, _calendar_date(v))
     if strict:
-        parsed = F.when(
-            parsed.isNull(), F.raise_error(F.concat(F.lit("not a date: "), text))
-        ).otherwise(parsed)
-    return F.when(well_formed, parsed)
+        parsed = F.when(parsed.isNull(), F.raise_error(F.concat(F.lit("not a date: "), int_date_text(v)))).otherwise(parsed)
+    return F.when(v.isNotNull() & (v != 0) & _eight_characters(v), parsed)
 
 
 def int_date_problem(c: ColumnLike) -> Column:
     """Why ``parse_int_date`` gives NULL: 'null', 'zero', 'bad_length', 'not_a_date'; NULL when valid."""
-    c = col(c)
-    text = int_date_text(c)
+    v = col(c)
     return (
-        F.when(c.isNull(), F.lit("null"))
-        .when(c == 0, F.lit("zero"))
-        .when(F.length(text) != 8, F.lit("bad_length"))
-        .when(F.try_to_date(text, INT_DATE_FORMAT).isNull(), F.lit("not_a_date"))
+        F.when(v.isNull(), F.lit("null"))
+        .when(v == 0, F.lit("zero"))
+        .when(~_eight_characters(v), F.lit("bad_length"))
+        .when((v < 0) | _calendar_date(v).isNull(), F.lit("not_a_date"))
     )
 
 
