@@ -13,7 +13,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.keys import has_edge_spaces, nk
+from strata.functions.keys import has_edge_spaces
+from strata.operators.ranking import merge_spellings
 from strata.functions.text import code_points
 
 
@@ -49,18 +50,14 @@ def profile_domain(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> Dat
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return (
-        out.groupBy("table_name", "column_name", nk("value").alias("_group"))
-        .agg(F.min("value").alias("value"), F.count(F.lit(1)).alias("row_count"))
-        .drop("_group")
-    )
+    per_spelling = out.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("row_count"))
+    return merge_spellings(per_spelling, "value", ["table_name", "column_name"], ["row_count"])
 
 
 def audit_mapping(df: DataFrame, column: str, rule: Callable[[Column], Column], with_count: bool = False) -> DataFrame:
     """Each raw spelling group (normalised key) with the value a cleaning rule gives it."""
-    grouped = df.groupBy(nk(column).alias("_group")).agg(
-        F.min(column).alias("raw_value"), F.count(F.lit(1)).alias("row_count")
-    )
+    per_spelling = df.groupBy(F.col(column).alias("raw_value")).agg(F.count(F.lit(1)).alias("row_count"))
+    grouped = merge_spellings(per_spelling, "raw_value", [], ["row_count"])
     out = grouped.select("raw_value", rule(F.col("raw_value")).alias("cleaned"), "row_count")
     return out if with_count else out.drop("row_count")
 

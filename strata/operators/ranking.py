@@ -16,15 +16,60 @@ from pyspark.sql import functions as F
 from strata.functions.keys import nk
 
 
-def group_by_spelling(df: DataFrame, spelled: Sequence[str], exact: Sequence[str], aggs: Sequence[Column]) -> DataFrame:
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    joined = left.join(right, cond, "inner") if keys else left.join(right, how="inner")
+    return joined.select(*[left[k] for k in keys], *[left[c] for c in left.columns if c not in keys],
+                         *[right[c] for c in right.columns if c not in keys])
+
+
+def group_by_spelling(
+    df: DataFrame,
+    spelled: Sequence[str],
+    exact: Sequence[str],
+    aggs: Sequence[Column],
+    smallest: Sequence[str] = (),
+) -> DataFrame:
     """Aggregate by ``spelled`` columns compared on ``nk`` (plus ``exact`` columns as they are).
 
-    Each spelled column is shown as the group's smallest raw spelling; NULL
-    forms its own group.
+    Each spelled column, and each column in ``smallest``, is shown as the
+    group's smallest raw value; NULL forms its own group.
+
+    Spark aggregates a string minimum by sorting, not hashing, so the
+    smallest spellings are not computed over every row: the measures are
+    hash-aggregated on the normalised keys, the spellings come from the
+    distinct (key, spelling) combinations, which are few, and the two
+    one-row-per-group results are joined.
+    """
+    gkeys = {f"_g_{c}": nk(c) for c in spelled}
+    keyed = df.withColumns(gkeys)
+    keys = [*gkeys, *exact]
+    measures = keyed.groupBy(*keys).agg(*aggs)
+    names = (
+        keyed.groupBy(*keys, *spelled, *smallest).agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy(*keys)
+        .agg(*[F.min(c).alias(c) for c in (*spelled, *smallest)])
+    )
+    out = _null_safe_join(measures, names, keys)
+    return out.select(*exact, *spelled, *smallest, *[c for c in measures.columns if c not in keys]).drop(*gkeys)
+
+
+def merge_spellings(counted: DataFrame, value: str, by: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    """Merge rows already aggregated per raw spelling into groups on ``nk(value)``.
+
+    ``counted`` holds one row per (``by``, raw ``value``) with summable
+    ``sums``; the result has one row per (``by``, normalised value) with the
+    smallest raw spelling. Aggregating per raw spelling first keeps the
+    string minimum on a handful of rows.
     """
-    keys = [nk(c).alias(f"_g_{c}") for c in spelled] + [F.col(c) for c in exact]
-    out = df.groupBy(*keys).agg(*[F.min(c).alias(c) for c in spelled], *aggs)
-    return out.drop(*[f"_g_{c}" for c in spelled])
+    return (
+        counted.groupBy(*by, nk(value).alias("_g"))
+        .agg(F.min(value).alias(value), *[F.sum(c).alias(c) for c in sums])
+        .drop("_g")
+    )
 
 
 def top_with_ties(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.dates import month_start
 from strata.functions.keys import nk
+from strata.operators.ranking import group_by_spelling
 from strata.plans.frames import Layers
 
 # Relative standard deviation of the distinct-count sketch.
@@ -40,9 +41,7 @@ def approx_sales_quantiles_by_category(layers: Layers) -> DataFrame:
     """Median, 90th and 99th percentile of line sales amount per product category."""
     star = layers.star_sales().where(F.col("sales_amount").isNotNull())
     q = F.percentile_approx("sales_amount", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    out = star.groupBy(nk("category").alias("_c")).agg(
-        F.min("category").alias("category"), F.count(F.lit(1)).alias("lines"), q.alias("_q")
-    )
+    out = group_by_spelling(star, ["category"], [], [F.count(F.lit(1)).alias("lines"), q.alias("_q")])
     return out.select(
         "category",
         "lines",

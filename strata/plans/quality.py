@@ -22,6 +22,7 @@ from strata.operators import quality
 from strata.operators.cleanse import prefer_source
 from strata.operators.dimensional import match_sources
 from strata.operators.history import next_value
+from strata.operators.ranking import merge_spellings
 from strata.plans import gold, silver
 from strata.plans.frames import Layers
 
@@ -164,12 +165,9 @@ def audit_gender_preference(layers: Layers) -> DataFrame:
 def check_single_current_product(layers: Layers) -> DataFrame:
     """Product numbers with more than one current row after the category join."""
     current = gold.current_products(layers.silver["crm_prd_info"], layers.silver["erp_px_cat_g1v2"])
-    return (
-        current.groupBy(nk("prd_key").alias("_group"))
-        .agg(F.min("prd_key").alias("product_number"), F.count(F.lit(1)).alias("current_rows"))
-        .where(F.col("current_rows") > 1)
-        .drop("_group")
-    )
+    per_spelling = current.groupBy(F.col("prd_key").alias("product_number")).agg(F.count(F.lit(1)).alias("current_rows"))
+    merged = merge_spellings(per_spelling, "product_number", [], ["current_rows"])
+    return merged.where(F.col("current_rows") > 1)
 
 
 def check_fact_foreign_keys(layers: Layers) -> DataFrame:

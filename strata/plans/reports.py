@@ -70,18 +70,19 @@ def running_total_sales(layers: Layers) -> DataFrame:
 
 
 def product_performance_yoy(layers: Layers) -> DataFrame:
-    """Each product's yearly sales against its own average year and its previous year."""
-    yearly = (
-        layers.star_sales()
-        .where(F.col("product_number").isNotNull() & F.col("order_date").isNotNull())
-        .groupBy(nk("product_number").alias("_p"), F.year("order_date").alias("year"))
-        .agg(F.min("product_number").alias("_spelling"), sum_or_zero("sales_amount").alias("total_sales"))
+    """Each product's yearly sales compared with its own average year and with its previous year."""
+    dated = layers.star_sales().where(F.col("product_number").isNotNull() & F.col("order_date").isNotNull())
+    keyed = dated.withColumn("_p", nk("product_number"))
+    yearly = keyed.groupBy("_p", F.year("order_date").alias("year")).agg(sum_or_zero("sales_amount").alias("total_sales"))
+    spelling = (
+        keyed.groupBy("_p", "product_number").agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("_p").agg(F.min("product_number").alias("product_number"))
     )
     product = Window.partitionBy("_p")
     by_year = Window.partitionBy("_p").orderBy("year")
     prev = F.when(F.lag("year").over(by_year) == F.col("year") - 1, F.lag("total_sales").over(by_year))
-    out = yearly.select(
-        F.min("_spelling").over(product).alias("product_number"),
+    out = yearly.join(spelling, "_p").select(
+        "product_number",
         "year",
         "total_sales",
         F.avg("total_sales").over(product).alias("avg_sales"),
@@ -105,19 +106,19 @@ def product_performance_yoy(layers: Layers) -> DataFrame:
 
 def customer_sales_summary(layers: Layers) -> DataFrame:
     """Per customer: orders, lines, sales, quantity, first and last order, lifespan in months."""
-    out = (
-        layers.star_sales()
-        .where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(
-            F.min("customer_number").alias("customer_number"),
+    out = group_by_spelling(
+        layers.star_sales().where(F.col("customer_id").isNotNull()),
+        [],
+        ["customer_id"],
+        [
             F.countDistinct("order_number").alias("orders"),
             _count().alias("lines"),
             F.sum("sales_amount").cast("bigint").alias("total_sales"),
             F.sum("quantity").cast("bigint").alias("total_quantity"),
             F.min("order_date").alias("first_order"),
             F.max("order_date").alias("last_order"),
-        )
+        ],
+        smallest=["customer_number"],
     )
     return out.withColumn(
         "lifespan_months", (month_index("last_order") - month_index("first_order")).cast("int")
@@ -131,7 +132,6 @@ def product_sales_summary(layers: Layers) -> DataFrame:
         ["product_number"],
         [],
         [
-            F.min("category").alias("category"),
             F.countDistinct("order_number").alias("orders"),
             F.countDistinct("customer_id").alias("customers"),
             F.sum("sales_amount").cast("bigint").alias("total_sales"),
@@ -140,6 +140,7 @@ def product_sales_summary(layers: Layers) -> DataFrame:
             F.max("order_date").alias("last_sale"),
             F.avg("price").alias("avg_price"),
         ],
+        smallest=["category"],
     )
 
 
@@ -151,29 +152,25 @@ def category_share(layers: Layers) -> DataFrame:
 
 def top_products_per_category(layers: Layers, k: int = 5) -> DataFrame:
     """The ``k`` best-selling products by sales amount in each category, ties included."""
-    totals = (
-        layers.star_sales()
-        .where(F.col("product_number").isNotNull())
-        .groupBy(nk("category").alias("_c"), nk("product_number").alias("_p"))
-        .agg(
-            F.min("category").alias("category"),
-            F.min("product_number").alias("product_number"),
-            sum_or_zero("sales_amount").alias("total_sales"),
-        )
+    totals = group_by_spelling(
+        layers.star_sales().where(F.col("product_number").isNotNull()),
+        ["category", "product_number"],
+        [],
+        [sum_or_zero("sales_amount").alias("total_sales")],
     )
-    top = top_with_ties(totals, ["_c"], [F.col("total_sales").desc()], k)
+    top = top_with_ties(totals, [nk("category")], [F.col("total_sales").desc()], k)
     return top.select("category", "product_number", "total_sales", "rank")
 
 
 def top_customers_per_country(layers: Layers, k: int = 10) -> DataFrame:
     """The ``k`` customers with the largest sales in each country, ties included."""
-    totals = (
-        layers.star_sales()
-        .where(F.col("customer_id").isNotNull())
-        .groupBy(nk("country").alias("_c"), "customer_id")
-        .agg(F.min("country").alias("country"), sum_or_zero("sales_amount").alias("total_sales"))
+    totals = group_by_spelling(
+        layers.star_sales().where(F.col("customer_id").isNotNull()),
+        ["country"],
+        ["customer_id"],
+        [sum_or_zero("sales_amount").alias("total_sales")],
     )
-    top = top_with_ties(totals, ["_c"], [F.col("total_sales").desc()], k)
+    top = top_with_ties(totals, [nk("country")], [F.col("total_sales").desc()], k)
     return top.select("country", "customer_id", "total_sales", "rank")
 
 
