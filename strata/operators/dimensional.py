@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.keys import ColumnLike, col
+from strata.operators.joins import lookup_join
 from strata.session import checkpoint_dir
 
 # monotonically_increasing_id() keeps the partition index above bit 33.
@@ -58,13 +59,12 @@ def enrich_left(
 ) -> DataFrame:
     """Left-join ``lookup``'s ``columns`` onto ``df`` where ``key == lookup_key``.
 
-    Unmatched rows stay; duplicate lookup keys multiply rows, as in SQL. The
-    join strategy is left to adaptive execution, which broadcasts a small
-    side at runtime and splits skewed partitions.
+    Unmatched rows stay; duplicate lookup keys multiply rows, as in SQL.
+    The lookup is broadcast when its measured size allows; otherwise rows
+    with a NULL key skip the join and hot keys are split off (see
+    :func:`strata.operators.joins.lookup_join`).
     """
-    right = lookup.select(col(lookup_key).alias("_lk"), *columns).where(F.col("_lk").isNotNull())
-    left = df.withColumn("_dk", col(key))
-    return left.join(right, left["_dk"] == right["_lk"], "left").drop("_dk", "_lk")
+    return lookup_join(df, lookup, key, lookup_key, list(columns))
 
 
 def match_sources(

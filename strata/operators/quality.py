@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.keys import has_edge_spaces
+from strata.operators.joins import DEFAULT_MAX_BROADCAST_BYTES, estimated_bytes
 from strata.operators.ranking import merge_spellings
 from strata.functions.text import code_points
 
@@ -107,8 +108,17 @@ def check_join_fanout(joined: DataFrame, key: str, count_name: str = "row_count"
     return joined.groupBy(key).agg(F.count(F.lit(1)).alias(count_name)).where(F.col(count_name) > 1)
 
 
-def orphans(df: DataFrame, key: str, dim: DataFrame, dim_key: str) -> DataFrame:
-    """Rows whose ``key`` is NULL or names no ``dim`` row (a left anti join)."""
+def orphans(df: DataFrame, key: str, dim: DataFrame, dim_key: str, max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
+    """Rows whose ``key`` is NULL or names no ``dim`` row.
+
+    NULL keys are orphans by definition and skip the join (so they never
+    pile up in one reducer); the rest is a left anti join against the
+    dimension's keys, broadcast when their measured size allows.
+    """
     keys = dim.select(F.col(dim_key).alias("_dim_key")).where(F.col("_dim_key").isNotNull()).distinct()
-    return df.join(keys, df[key] == keys["_dim_key"], "left_anti")
+    if estimated_bytes(keys, keys.count()) <= max_broadcast_bytes:
+        keys = F.broadcast(keys)
+    keyed = df.where(F.col(key).isNotNull())
+    missing = keyed.join(keys, keyed[key] == keys["_dim_key"], "left_anti")
+    return missing.unionByName(df.where(F.col(key).isNull()))
 

@@ -17,11 +17,13 @@ from strata.functions.keys import nk
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    if not keys:
+        raise ValueError("a grouping needs at least one key")
     cond = None
     for k in keys:
         c = left[k].eqNullSafe(right[k])
         cond = c if cond is None else cond & c
-    joined = left.join(right, cond, "inner") if keys else left.join(right, how="inner")
+    joined = left.join(right, cond, "inner")
     return joined.select(*[left[k] for k in keys], *[left[c] for c in left.columns if c not in keys],
                          *[right[c] for c in right.columns if c not in keys])
 
