@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strata import schemas
 from strata.jobs.common import silver_frames, sources, star, warehouse, write_and_read
 from strata.plans import catalog, gold, pipeline, silver
+from strata.plans.concurrent import run_all
 
 
 def _silver_table(spark: SparkSession, source_dir: str, table: str, build) -> DataFrame:
@@ -56,11 +57,9 @@ def publish_star(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """Publish both dimensions, then the fact, from one run; return what was written."""
     wh = warehouse(spark)
     s = star(spark, source_dir)
-    return {
-        "dim_customers": _publish_gold_object(wh, "dim_customers", s.dim_customers),
-        "dim_products": _publish_gold_object(wh, "dim_products", s.dim_products),
-        "fact_sales": _publish_gold_object(wh, "fact_sales", s.fact_sales),
-    }
+    frames = {"dim_customers": s.dim_customers, "dim_products": s.dim_products, "fact_sales": s.fact_sales}
+    written = run_all([(lambda n=n: _publish_gold_object(wh, n, frames[n])) for n in frames])
+    return dict(zip(frames, written))
 
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from strata.jobs.common import layers, warehouse, write_and_read
 from strata.plans import quality as checks
+from strata.plans.concurrent import run_all
 
 
 def check_customer_ids(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -149,8 +150,9 @@ def dq_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     wh = warehouse(spark)
     run = layers(spark, source_dir)
-    report = []
-    for name, check in checks.SCORECARD_CHECKS.items():
-        violations = wh.refresh_table(check(run), "quality", name)
-        report.append((name, violations, violations == 0))
-    return spark.createDataFrame(report, SCORECARD_SCHEMA)
+    run.star  # build the shared dimensions once, before the checks run side by side
+    names = list(checks.SCORECARD_CHECKS)
+    counts = run_all(
+        [(lambda n=n: wh.refresh_table(checks.SCORECARD_CHECKS[n](run), "quality", n)) for n in names]
+    )
+    return spark.createDataFrame([(n, c, c == 0) for n, c in zip(names, counts)], SCORECARD_SCHEMA)

@@ -19,6 +19,7 @@ from strata.functions.keys import nk
 from strata.operators.cleanse import conform_columns, prefer_source
 from strata.operators.dimensional import assign_surrogate_key, current_versions, enrich_left
 from strata.operators.joins import lookup_join
+from strata.plans.concurrent import run_all
 
 CUSTOMER_COLUMNS = [
     ("customer_key", "customer_key"),
@@ -198,10 +199,15 @@ class Star:
 
 def build_star(silver: dict[str, DataFrame]) -> Star:
     """Both dimensions, then the fact, from one set of silver tables."""
-    customers = dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
-    products = dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
-    customers_rows = customers.count()
-    products_rows = products.count()
+    def customers_dimension() -> tuple[DataFrame, int]:
+        dim = dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
+        return dim, dim.count()
+
+    def products_dimension() -> tuple[DataFrame, int]:
+        dim = dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
+        return dim, dim.count()
+
+    (customers, customers_rows), (products, products_rows) = run_all([customers_dimension, products_dimension])
     fact = keyed_fact(
         silver["crm_sales_details"], products, customers,
         products_rows=products_rows, customers_rows=customers_rows,
