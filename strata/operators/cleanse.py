@@ -123,3 +123,18 @@ def stamp_load_time(df: DataFrame, load_ts: dt.datetime, name: str = "dwh_create
 def timestamp_literal(ts: dt.datetime) -> Column:
     """A zone-free timestamp literal, independent of the session time zone."""
     return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def repair_amount(df: DataFrame, amount: str, qty: str, price: str) -> DataFrame:
+    """Repair only the amount (see ``repaired_amount``).
+
+    To repair amount and price, use :func:`repair_measures`: chaining this
+    with :func:`derive_unit_price` would derive the price from the
+    already repaired amount.
+    """
+    return df.withColumn(amount, repaired_amount(amount, qty, price))
+
+
+def derive_unit_price(df: DataFrame, amount: str, qty: str, price: str) -> DataFrame:
+    """Repair only the unit price from ``amount`` / ``qty`` (see ``derived_unit_price``)."""
+    return df.withColumn(price, derived_unit_price(amount, qty, price))

@@ -83,3 +83,30 @@ def match_sources(
 def current_versions(df: DataFrame, end_col: str) -> DataFrame:
     """Rows whose validity is still open (NULL end)."""
     return df.where(F.col(end_col).isNull())
+
+
+def lookup_surrogate_keys(
+    fact: DataFrame,
+    lookups: Sequence[tuple[DataFrame, ColumnLike, ColumnLike, str, int | None]],
+) -> DataFrame:
+    """Swap natural keys for dimension keys: for each ``(dim, fact_key, dim_key, surrogate, dim_rows)``.
+
+    A left lookup per dimension: no match gives a NULL key (there is no
+    "unknown" member), and a natural key held by several dimension rows
+    multiplies the fact row. ``dim_rows`` (if known) sizes the join.
+    """
+    out = fact
+    for dim, fact_key, dim_key, surrogate, rows in lookups:
+        out = lookup_join(out, dim, fact_key, dim_key, [surrogate], lookup_rows=rows)
+    return out
+
+
+def star_join(
+    fact: DataFrame,
+    dims: Sequence[tuple[DataFrame, str, Sequence[str], int | None]],
+) -> DataFrame:
+    """Widen fact rows with dimension attributes through surrogate keys: ``(dim, key, columns, rows)`` each."""
+    out = fact
+    for dim, key, cols, rows in dims:
+        out = lookup_join(out, dim, key, key, list(cols), lookup_rows=rows)
+    return out

@@ -122,3 +122,57 @@ def orphans(df: DataFrame, key: str, dim: DataFrame, dim_key: str, max_broadcast
     missing = keyed.join(keys, keyed[key] == keys["_dim_key"], "left_anti")
     return missing.unionByName(df.where(F.col(key).isNull()))
 
+
+
+def check_missing(df: DataFrame, column: str, default, keep: Sequence[str], filled_name: str) -> DataFrame:
+    """Rows where ``column`` is NULL, with ``keep`` columns and the value a cleaning step substitutes."""
+    filled = F.lit(default).cast(df.schema[column].dataType).alias(filled_name)
+    return df.where(F.col(column).isNull()).select(*keep, column, filled)
+
+
+def check_date_range(df: DataFrame, column: str, low, high, keep: Sequence[str], side_name: str = "side") -> DataFrame:
+    """Rows whose date lies before ``low`` ('too_old') or after ``high`` ('future'); NULL is not listed."""
+    c = F.col(column)
+    side = F.when(c < F.lit(low), "too_old").when(c > F.lit(high), "future")
+    return df.select(*keep, column, side.alias(side_name)).where(F.col(side_name).isNotNull())
+
+
+def check_single_current(df: DataFrame, key: str, end_col: str, key_name: str, count_name: str) -> DataFrame:
+    """Keys (merged on ``nk``) with more than one open row (NULL ``end_col``)."""
+    current = df.where(F.col(end_col).isNull())
+    per_spelling = current.groupBy(F.col(key).alias(key_name)).agg(F.count(F.lit(1)).alias(count_name))
+    return merge_spellings(per_spelling, key_name, [], [count_name]).where(F.col(count_name) > 1)
+
+
+def profile_source_conflicts(joined: DataFrame, a: str, b: str, count_name: str = "pair_count") -> DataFrame:
+    """Distinct (``a``, ``b``) pairs of two sources' values with their counts, sorted NULL first."""
+    return (
+        joined.groupBy(a, b)
+        .agg(F.count(F.lit(1)).alias(count_name))
+        .orderBy(F.col(a).asc_nulls_first(), F.col(b).asc_nulls_first())
+    )
+
+
+def audit_source_preference(joined: DataFrame, a: str, b: str, chosen: Column, chosen_name: str = "chosen") -> DataFrame:
+    """Distinct (``a``, ``b``) pairs with the value a preference rule picks, sorted NULL first."""
+    return (
+        joined.select(a, b).distinct()
+        .withColumn(chosen_name, chosen)
+        .orderBy(F.col(a).asc_nulls_first(), F.col(b).asc_nulls_first())
+    )
+
+
+def check_foreign_keys(fact: DataFrame, dims: Mapping[str, tuple[str, DataFrame, str]], select: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Fact rows without a row in each dimension, tagged with the dimension's name.
+
+    ``dims`` maps a dimension name to (fact key, dimension, dimension key);
+    ``select`` shapes each dimension's orphans before they are combined.
+    """
+    parts = [
+        select(orphans(fact, fact_key, dim, dim_key), name).withColumn("dimension", F.lit(name))
+        for name, (fact_key, dim, dim_key) in dims.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

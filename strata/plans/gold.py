@@ -17,8 +17,13 @@ from strata import schemas
 from strata.functions import codes
 from strata.functions.keys import nk
 from strata.operators.cleanse import conform_columns, prefer_source
-from strata.operators.dimensional import assign_surrogate_key, current_versions, enrich_left
-from strata.operators.joins import lookup_join
+from strata.operators.dimensional import (
+    assign_surrogate_key,
+    current_versions,
+    enrich_left,
+    lookup_surrogate_keys,
+    star_join,
+)
 from strata.plans.concurrent import run_all
 
 CUSTOMER_COLUMNS = [
@@ -108,13 +113,12 @@ def keyed_fact(
     present in several dimension rows multiplies the line. Facts point at
     the *current* product version whatever the order date.
     """
-    df = lookup_join(
-        sales, products, nk("sls_prd_key"), nk("product_number"), ["product_key"],
-        lookup_rows=products_rows,
-    )
-    df = lookup_join(
-        df, customers, F.col("sls_cust_id"), F.col("customer_id"), ["customer_key"],
-        lookup_rows=customers_rows,
+    df = lookup_surrogate_keys(
+        sales,
+        [
+            (products, nk("sls_prd_key"), nk("product_number"), "product_key", products_rows),
+            (customers, F.col("sls_cust_id"), F.col("customer_id"), "customer_key", customers_rows),
+        ],
     )
     return df.select(
         F.col("sls_ord_num").alias("order_number"),
@@ -161,9 +165,7 @@ def star_sales(
     """Fact rows widened with customer and product attributes through the surrogate keys."""
     ccols = customer_columns or STAR_CUSTOMER_COLUMNS
     pcols = product_columns or STAR_PRODUCT_COLUMNS
-    df = lookup_join(fact, customers, "customer_key", "customer_key", ccols, lookup_rows=customers_rows)
-    df = lookup_join(df, products, "product_key", "product_key", pcols, lookup_rows=products_rows)
-    return df
+    return star_join(fact, [(customers, "customer_key", ccols, customers_rows), (products, "product_key", pcols, products_rows)])
 
 
 @dataclass

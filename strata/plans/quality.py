@@ -22,7 +22,6 @@ from strata.operators import quality
 from strata.operators.cleanse import prefer_source
 from strata.operators.dimensional import match_sources
 from strata.operators.history import next_value
-from strata.operators.ranking import merge_spellings
 from strata.plans import gold, silver
 from strata.plans.frames import Layers
 
@@ -65,18 +64,14 @@ def profile_code_domains(layers: Layers) -> DataFrame:
 
 def check_missing_cost(layers: Layers) -> DataFrame:
     """Raw product versions without a cost, beside the cost silver substitutes."""
-    return (
-        layers.bronze["crm_prd_info"]
-        .where(F.col("prd_cost").isNull())
-        .select("prd_id", "prd_key", "prd_cost", F.lit(0).cast("int").alias("cost_filled"))
-    )
+    return quality.check_missing(layers.bronze["crm_prd_info"], "prd_cost", 0, ["prd_id", "prd_key"], "cost_filled")
 
 
 def check_birthdate_range(layers: Layers) -> DataFrame:
     """Raw birthdates before 1991-01-01 ('too_old') or after the run date ('future')."""
-    b = F.col("bdate")
-    side = F.when(b < F.lit(OLDEST_PLAUSIBLE_BIRTHDATE), "too_old").when(b > F.lit(layers.as_of), "future")
-    return layers.bronze["erp_cust_az12"].select("cid", "bdate", side.alias("side")).where(F.col("side").isNotNull())
+    return quality.check_date_range(
+        layers.bronze["erp_cust_az12"], "bdate", OLDEST_PLAUSIBLE_BIRTHDATE, layers.as_of, ["cid"]
+    )
 
 
 def audit_gender_mapping(layers: Layers) -> DataFrame:
@@ -143,50 +138,38 @@ def _gender_pairs(layers: Layers) -> DataFrame:
 
 def profile_gender_conflicts(layers: Layers) -> DataFrame:
     """Distinct (CRM, ERP) gender pairs of customers in both sources, with counts, sorted."""
-    return (
-        _gender_pairs(layers)
-        .groupBy("crm_gender", "erp_gender")
-        .agg(F.count(F.lit(1)).alias("pair_count"))
-        .orderBy(F.col("crm_gender").asc_nulls_first(), F.col("erp_gender").asc_nulls_first())
-    )
+    return quality.profile_source_conflicts(_gender_pairs(layers), "crm_gender", "erp_gender")
 
 
 def audit_gender_preference(layers: Layers) -> DataFrame:
     """For each (CRM, ERP) gender pair, the gender the customer dimension picks."""
-    return (
-        _gender_pairs(layers)
-        .select("crm_gender", "erp_gender")
-        .distinct()
-        .withColumn("chosen", prefer_source("crm_gender", "erp_gender", codes.NO_GENDER, codes.NO_GENDER))
-        .orderBy(F.col("crm_gender").asc_nulls_first(), F.col("erp_gender").asc_nulls_first())
-    )
+    chosen = prefer_source("crm_gender", "erp_gender", codes.NO_GENDER, codes.NO_GENDER)
+    return quality.audit_source_preference(_gender_pairs(layers), "crm_gender", "erp_gender", chosen)
 
 
 def check_single_current_product(layers: Layers) -> DataFrame:
     """Product numbers with more than one current row after the category join."""
-    current = gold.current_products(layers.silver["crm_prd_info"], layers.silver["erp_px_cat_g1v2"])
-    per_spelling = current.groupBy(F.col("prd_key").alias("product_number")).agg(F.count(F.lit(1)).alias("current_rows"))
-    merged = merge_spellings(per_spelling, "product_number", [], ["current_rows"])
-    return merged.where(F.col("current_rows") > 1)
+    joined = gold.current_products(layers.silver["crm_prd_info"], layers.silver["erp_px_cat_g1v2"])
+    return quality.check_single_current(joined, "prd_key", "prd_end_dt", "product_number", "current_rows")
 
 
 def check_fact_foreign_keys(layers: Layers) -> DataFrame:
     """Fact rows whose customer or product key is NULL or names no dimension row."""
     st = layers.star
-    fact = st.keyed_fact
-    customer = quality.orphans(fact, "customer_key", st.dim_customers, "customer_key").select(
-        F.lit("customer").alias("dimension"),
-        "order_number",
-        F.col("sls_cust_id").cast("string").alias("natural_key"),
-        "order_date",
-    )
-    product = quality.orphans(fact, "product_key", st.dim_products, "product_key").select(
-        F.lit("product").alias("dimension"),
-        "order_number",
-        F.col("sls_prd_key").alias("natural_key"),
-        "order_date",
+    natural = {"customer": F.col("sls_cust_id").cast("string"), "product": F.col("sls_prd_key")}
+
+    def shape(orphans: DataFrame, name: str) -> DataFrame:
+        return orphans.select("order_number", natural[name].alias("natural_key"), "order_date")
+
+    out = quality.check_foreign_keys(
+        st.keyed_fact,
+        {
+            "customer": ("customer_key", st.dim_customers, "customer_key"),
+            "product": ("product_key", st.dim_products, "product_key"),
+        },
+        shape,
     )
-    return customer.unionByName(product)
+    return out.select("dimension", "order_number", "natural_key", "order_date")
 
 
 def check_date_order(layers: Layers) -> DataFrame:

@@ -138,16 +138,36 @@ class Warehouse:
         """
         staged = self.spark.table(version)
         cols = columns or [f.name for f in staged.schema.fields]
+        select = ", ".join(f"`{c}`" for c in cols)
+        query = f"SELECT {select} FROM {version}" + (f" WHERE {where}" if where else "")
+        self.publish_view(layer, table, query, cols, comments, description, {_VERSION_PROPERTY: version})
+
+    def publish_view(
+        self,
+        layer: str,
+        name: str,
+        query: str,
+        columns: list[str],
+        comments: Mapping[str, str] | None = None,
+        description: str | None = None,
+        properties: Mapping[str, str] | None = None,
+    ) -> str:
+        """Create or replace the view ``layer.name`` over ``query``, with column descriptions.
+
+        ``columns`` names the query's output columns in order. Returns the
+        view's qualified name.
+        """
+        self.ensure_layer(layer)
         col_list = ", ".join(
-            f"`{c}` COMMENT {_quote(comments[c])}" if comments and c in comments else f"`{c}`" for c in cols
+            f"`{c}` COMMENT {_quote(comments[c])}" if comments and c in comments else f"`{c}`" for c in columns
         )
-        select = ", ".join(f"`{c}`" for c in cols)
         comment = f" COMMENT {_quote(description)}" if description else ""
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.qualified(layer, table)} ({col_list}){comment} "
-            f"TBLPROPERTIES ({_quote(_VERSION_PROPERTY)} = {_quote(version)}) "
-            f"AS SELECT {select} FROM {version}" + (f" WHERE {where}" if where else "")
-        )
+        props = ""
+        if properties:
+            props = " TBLPROPERTIES (" + ", ".join(f"{_quote(k)} = {_quote(v)}" for k, v in properties.items()) + ")"
+        qualified = self.qualified(layer, name)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {qualified} ({col_list}){comment}{props} AS {query}")
+        return qualified
 
     def refresh_table(
         self,
