@@ -8,12 +8,15 @@ holds a large share of all rows, and even without any partitioning.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.keys import nk
+from strata.operators.dimensional import assign_surrogate_key
+from strata.operators.joins import lookup_join
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -28,35 +31,85 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
                          *[right[c] for c in right.columns if c not in keys])
 
 
+# Up to this many distinct spellings are ranked in one task, without a checkpoint.
+MAX_LOCAL_SPELLINGS = 200_000
+
+
+@dataclass(frozen=True)
+class Spellings:
+    """Distinct spellings of a column, ranked 1.. in code-point order (``column``, ``_rank``)."""
+
+    frame: DataFrame
+    rows: int
+
+
+def spelling_ranks(values: DataFrame, column: str) -> Spellings:
+    """Rank every distinct non-NULL spelling of ``column`` in code-point order.
+
+    The spellings are distinct, so the order has no ties and the ranks are
+    the same whenever they are recomputed. A few are ranked by one window
+    in a single task; many are numbered with the distributed, checkpointed
+    numbering of the dimensions.
+    """
+    distinct = values.select(column).where(F.col(column).isNotNull()).distinct()
+    rows = distinct.count()
+    if rows <= MAX_LOCAL_SPELLINGS:
+        ranked = distinct.withColumn("_rank", F.row_number().over(Window.orderBy(F.col(column).asc())).cast("bigint"))
+    else:
+        ranked = assign_surrogate_key(distinct, "_rank", [F.col(column).asc()])
+    return Spellings(ranked, rows)
+
+
 def group_by_spelling(
     df: DataFrame,
     spelled: Sequence[str],
     exact: Sequence[str],
     aggs: Sequence[Column],
     smallest: Sequence[str] = (),
+    ranks: Mapping[str, Spellings] | None = None,
 ) -> DataFrame:
     """Aggregate by ``spelled`` columns compared on ``nk`` (plus ``exact`` columns as they are).
 
     Each spelled column, and each column in ``smallest``, is shown as the
     group's smallest raw value; NULL forms its own group.
 
-    Spark aggregates a string minimum by sorting, not hashing, so the
-    smallest spellings are not computed over every row: the measures are
-    hash-aggregated on the normalised keys, the spellings come from the
-    distinct (key, spelling) combinations, which are few, and the two
-    one-row-per-group results are joined.
+    Spark aggregates a string minimum by sorting, not hashing. So when
+    ``ranks`` gives a column's spellings ranked in code-point order (see
+    :func:`spelling_ranks`; for star rows, from the dimension they come
+    from), each row carries its spelling's rank, the single hash
+    aggregation takes the minimum rank, and the one row per group maps it
+    back: one pass over ``df``. Columns without ranks take their smallest
+    spelling from the distinct (group, spelling) combinations instead, a
+    second, column-pruned pass.
     """
+    ranks = dict(ranks or {})
+    shown = [*spelled, *smallest]
+    ranked = [c for c in shown if c in ranks]
+    unranked = [c for c in shown if c not in ranks]
     gkeys = {f"_g_{c}": nk(c) for c in spelled}
     keyed = df.withColumns(gkeys)
     keys = [*gkeys, *exact]
-    measures = keyed.groupBy(*keys).agg(*aggs)
-    names = (
-        keyed.groupBy(*keys, *spelled, *smallest).agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy(*keys)
-        .agg(*[F.min(c).alias(c) for c in (*spelled, *smallest)])
-    )
-    out = _null_safe_join(measures, names, keys)
-    return out.select(*exact, *spelled, *smallest, *[c for c in measures.columns if c not in keys]).drop(*gkeys)
+    if not keys:
+        raise ValueError("a grouping needs at least one key")
+    dictionaries = {}
+    for c in ranked:
+        d = ranks[c].frame.select(F.col(c).alias(f"_v_{c}"), F.col("_rank").alias(f"_r_{c}"))
+        dictionaries[c] = (d, ranks[c].rows)
+        keyed = lookup_join(keyed, d, c, f"_v_{c}", [f"_r_{c}"], lookup_rows=dictionaries[c][1])
+    measures = keyed.groupBy(*keys).agg(*aggs, *[F.min(f"_r_{c}").alias(f"_r_{c}") for c in ranked])
+    for c in ranked:
+        d, rows = dictionaries[c]
+        measures = lookup_join(measures, d, f"_r_{c}", f"_r_{c}", [f"_v_{c}"], lookup_rows=rows)
+        measures = measures.withColumnRenamed(f"_v_{c}", c).drop(f"_r_{c}")
+    if unranked:
+        names = (
+            keyed.groupBy(*keys, *unranked).agg(F.count(F.lit(1)).alias("_n"))
+            .groupBy(*keys)
+            .agg(*[F.min(c).alias(c) for c in unranked])
+        )
+        measures = _null_safe_join(measures, names, keys)
+    rest = [c for c in measures.columns if c not in keys and c not in shown]
+    return measures.select(*exact, *spelled, *smallest, *rest)
 
 
 def merge_spellings(counted: DataFrame, value: str, by: Sequence[str], sums: Sequence[str]) -> DataFrame:

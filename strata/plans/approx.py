@@ -41,7 +41,10 @@ def approx_sales_quantiles_by_category(layers: Layers) -> DataFrame:
     """Median, 90th and 99th percentile of line sales amount per product category."""
     star = layers.star_sales().where(F.col("sales_amount").isNotNull())
     q = F.percentile_approx("sales_amount", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    out = group_by_spelling(star, ["category"], [], [F.count(F.lit(1)).alias("lines"), q.alias("_q")])
+    out = group_by_spelling(
+        star, ["category"], [], [F.count(F.lit(1)).alias("lines"), q.alias("_q")],
+        ranks=layers.star.spelling_ranks("category"),
+    )
     return out.select(
         "category",
         "lines",

@@ -24,6 +24,7 @@ from strata.operators.dimensional import (
     lookup_surrogate_keys,
     star_join,
 )
+from strata.operators.ranking import Spellings, spelling_ranks
 from strata.plans.concurrent import run_all
 
 CUSTOMER_COLUMNS = [
@@ -148,6 +149,8 @@ def fact_sales(
     return _conform(keyed, "fact_sales")
 
 
+CUSTOMER_ATTRIBUTES = {name for _, name in CUSTOMER_COLUMNS}
+
 STAR_CUSTOMER_COLUMNS = ["customer_id", "customer_number", "country", "gender"]
 STAR_PRODUCT_COLUMNS = ["product_number", "product_name", "category", "subcategory", "product_line"]
 
@@ -178,10 +181,21 @@ class Star:
     customers_rows: int
     products_rows: int
 
+    def __post_init__(self) -> None:
+        self._ranks: dict[str, Spellings] = {}
+
     @property
     def fact_sales(self) -> DataFrame:
         return _conform(self.keyed_fact, "fact_sales")
 
+    def spelling_ranks(self, *columns: str) -> dict[str, Spellings]:
+        """Ranked spellings of dimension attributes, for one-pass spelling-merged reports."""
+        for c in columns:
+            if c not in self._ranks:
+                dim = self.dim_customers if c in CUSTOMER_ATTRIBUTES else self.dim_products
+                self._ranks[c] = spelling_ranks(dim, c)
+        return {c: self._ranks[c] for c in columns}
+
     def star_sales(self, customer_columns: list[str] | None = None, product_columns: list[str] | None = None) -> DataFrame:
         df = star_sales(
             self.fact_sales,

@@ -34,6 +34,7 @@ def sales_by_country_category(layers: Layers) -> DataFrame:
             F.countDistinct("order_number").alias("orders"),
             _count().alias("lines"),
         ],
+        ranks=layers.star.spelling_ranks("country", "category"),
     )
 
 
@@ -72,17 +73,18 @@ def running_total_sales(layers: Layers) -> DataFrame:
 def product_performance_yoy(layers: Layers) -> DataFrame:
     """Each product's yearly sales compared with its own average year and with its previous year."""
     dated = layers.star_sales().where(F.col("product_number").isNotNull() & F.col("order_date").isNotNull())
-    keyed = dated.withColumn("_p", nk("product_number"))
-    yearly = keyed.groupBy("_p", F.year("order_date").alias("year")).agg(sum_or_zero("sales_amount").alias("total_sales"))
-    spelling = (
-        keyed.groupBy("_p", "product_number").agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("_p").agg(F.min("product_number").alias("product_number"))
+    yearly = group_by_spelling(
+        dated.withColumn("year", F.year("order_date")),
+        ["product_number"],
+        ["year"],
+        [sum_or_zero("sales_amount").alias("total_sales")],
+        ranks=layers.star.spelling_ranks("product_number"),
     )
-    product = Window.partitionBy("_p")
-    by_year = Window.partitionBy("_p").orderBy("year")
+    product = Window.partitionBy(nk("product_number"))
+    by_year = Window.partitionBy(nk("product_number")).orderBy("year")
     prev = F.when(F.lag("year").over(by_year) == F.col("year") - 1, F.lag("total_sales").over(by_year))
-    out = yearly.join(spelling, "_p").select(
-        "product_number",
+    out = yearly.select(
+        F.min("product_number").over(product).alias("product_number"),
         "year",
         "total_sales",
         F.avg("total_sales").over(product).alias("avg_sales"),
@@ -119,6 +121,7 @@ def customer_sales_summary(layers: Layers) -> DataFrame:
             F.max("order_date").alias("last_order"),
         ],
         smallest=["customer_number"],
+        ranks=layers.star.spelling_ranks("customer_number"),
     )
     return out.withColumn(
         "lifespan_months", (month_index("last_order") - month_index("first_order")).cast("int")
@@ -141,12 +144,16 @@ def product_sales_summary(layers: Layers) -> DataFrame:
             F.avg("price").alias("avg_price"),
         ],
         smallest=["category"],
+        ranks=layers.star.spelling_ranks("product_number", "category"),
     )
 
 
 def category_share(layers: Layers) -> DataFrame:
     """Each product category's share of total sales."""
-    totals = group_by_spelling(layers.star_sales(), ["category"], [], [sum_or_zero("sales_amount").alias("total_sales")])
+    totals = group_by_spelling(
+        layers.star_sales(), ["category"], [], [sum_or_zero("sales_amount").alias("total_sales")],
+        ranks=layers.star.spelling_ranks("category"),
+    )
     return totals.select("category", "total_sales", share_of_total("total_sales").alias("share"))
 
 
@@ -157,6 +164,7 @@ def top_products_per_category(layers: Layers, k: int = 5) -> DataFrame:
         ["category", "product_number"],
         [],
         [sum_or_zero("sales_amount").alias("total_sales")],
+        ranks=layers.star.spelling_ranks("category", "product_number"),
     )
     top = top_with_ties(totals, [nk("category")], [F.col("total_sales").desc()], k)
     return top.select("category", "product_number", "total_sales", "rank")
@@ -169,6 +177,7 @@ def top_customers_per_country(layers: Layers, k: int = 10) -> DataFrame:
         ["country"],
         ["customer_id"],
         [sum_or_zero("sales_amount").alias("total_sales")],
+        ranks=layers.star.spelling_ranks("country"),
     )
     top = top_with_ties(totals, [nk("country")], [F.col("total_sales").desc()], k)
     return top.select("country", "customer_id", "total_sales", "rank")
@@ -296,6 +305,7 @@ def sales_by_gender_marital(layers: Layers) -> DataFrame:
         ["gender", "marital_status"],
         [],
         [F.countDistinct("customer_id").alias("customers"), F.sum("sales_amount").cast("bigint").alias("total_sales"), _count().alias("lines")],
+        ranks=layers.star.spelling_ranks("gender", "marital_status"),
     )
 
 

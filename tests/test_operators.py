@@ -8,7 +8,7 @@ from strata.functions.keys import nk
 from strata.operators.dimensional import assign_surrogate_key
 from strata.operators.history import close_validity_ranges, dedupe_by_key
 from strata.operators.joins import hot_keys, lookup_join
-from strata.operators.ranking import group_by_spelling, top_with_ties
+from strata.operators.ranking import group_by_spelling, spelling_ranks, top_with_ties
 
 
 def _sorted(df):
@@ -87,3 +87,16 @@ def test_validity_ranges_end_the_day_before_the_next_start(spark):
     assert ends[("K", ts(2012, 7, 1))] == dt.date(2012, 6, 30)
     assert ends[("k ", ts(2012, 7, 1))] is None
     assert ends[("X", ts(2013, 1, 1))] is None
+
+
+def test_group_by_spelling_with_ranks_matches_the_two_pass_form(spark):
+    rows = [("Bikes", "x", 1), ("bikes ", "y", 2), (" Bikes", "x", 4), (None, "z", 8), ("BIKES", None, 16)]
+    df = spark.createDataFrame(rows, "cat string, tag string, n int")
+    aggs = [F.sum("n").alias("total"), F.countDistinct("tag").alias("tags")]
+    plain = group_by_spelling(df, ["cat"], [], aggs, smallest=["tag"])
+    ranked = group_by_spelling(df, ["cat"], [], aggs, smallest=["tag"], ranks={"cat": spelling_ranks(df, "cat")})
+    both = group_by_spelling(
+        df, ["cat"], [], aggs, smallest=["tag"], ranks={"cat": spelling_ranks(df, "cat"), "tag": spelling_ranks(df, "tag")}
+    )
+    assert _sorted(plain) == _sorted(ranked) == _sorted(both)
+    assert _sorted(plain) == sorted([("BIKES", "x", 19, 2), (" Bikes", "x", 4, 1), (None, "z", 8, 1)], key=repr)
