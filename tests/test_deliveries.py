@@ -23,6 +23,7 @@ def test_delivery_job_on_odd_rows(spark, odd, name):
 
 def test_line_typing_rules(spark):
     schema = schemas.BRONZE["crm_cust_info"]
+    # Customer lines made up for the test, one per typing rule.
     lines = [
         ("1,AW1,Ana,Diaz,S,F,2020-01-31",),
         ("2,AW2,Bo,Li,M,,",),

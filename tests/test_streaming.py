@@ -51,7 +51,7 @@ def test_restart_and_redelivery_do_not_repeat_lines(spark, sf001):
             c = (F.col("file_name") == f) & (F.col("delivered_at") == t)
             cond = c if cond is None else cond | c
         lines.where(cond).write.parquet(os.path.join(landing, f"part{i}"))
-        # Each round is a new stream object over the same checkpoint: a restart.
+        # Each landing is processed by a new stream object over the same checkpoint: a restart.
         SalesDeliveryStream(spark, landing + "/*", wh, name=name).run_available()
     stream = SalesDeliveryStream(spark, landing + "/*", wh, name=name)
     got = sorted(tuple(r) for r in stream.silver_rows().drop("dwh_create_date").collect())
