@@ -38,7 +38,3 @@ def has_edge_spaces(c: ColumnLike) -> Column:
     c = col(c)
     return c.isNotNull() & (c != F.trim(c))
 
-
-def smallest_spelling(c: ColumnLike) -> Column:
-    """Aggregate: the smallest raw spelling of a normalised group, by code point."""
-    return F.min(col(c))

@@ -57,13 +57,3 @@ def close_validity_ranges(
     nxt = next_value(start, partition_by, order_by)
     return df.withColumn(end_name, F.date_sub(nxt.cast("date"), 1))
 
-
-def number_versions(
-    df: DataFrame,
-    partition_by: Sequence[ColumnLike],
-    order_by: Sequence[Column],
-    version_name: str = "version",
-) -> DataFrame:
-    """Number each key's rows 1, 2, ... in ``order_by`` order."""
-    w = Window.partitionBy(*[col(k) for k in partition_by]).orderBy(*order_by)
-    return df.withColumn(version_name, F.row_number().over(w))

@@ -11,6 +11,7 @@ from strata.functions.dates import age_in_years, int_date_problem, parse_int_dat
 from strata.functions.keys import nk
 from strata.functions.measures import derived_unit_price, repaired_amount
 from strata.functions.text import strip_prefix
+from strata.operators import cleanse
 
 # (amount, quantity, price) -> (repaired amount, repaired price)
 MEASURES = [
@@ -54,6 +55,14 @@ DATES = [
 ]
 
 
+def test_single_repairs_and_why_they_must_not_be_chained(spark):
+    df = spark.createDataFrame([(30, 2, -10)], "a int, q int, p int")
+    together = cleanse.repair_measures(df, "a", "q", "p").first()
+    chained = cleanse.derive_unit_price(cleanse.repair_amount(df, "a", "q", "p"), "a", "q", "p").first()
+    assert (together.a, together.p) == (20, 15)
+    assert (chained.a, chained.p) == (20, 10)
+
+
 def test_integer_dates(spark):
     df = spark.createDataFrame([(d,) for d, _, _ in DATES], "d int")
     got = df.select(parse_int_date("d"), int_date_problem("d")).collect()

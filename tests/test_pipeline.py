@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strata import schemas
 from strata.jobs import layers
-from strata.plans import pipeline
+from strata.plans import catalog, pipeline
 from strata.sources.extracts import EXTRACT_FILES
 from strata.sources.warehouse import ValidationError, Warehouse
 from tests.compare import assert_same_rows
@@ -100,3 +100,12 @@ def test_gold_catalog_lists_every_column(spark, sf0001):
         assert [r.position for r in mine] == list(range(1, len(mine) + 1))
         assert [r.data_type for r in mine] == [f.dataType.simpleString() for f in schemas.GOLD[view].fields]
         assert all(r.description for r in mine)
+    assert sorted(tuple(r) for r in rows) == sorted(catalog.catalog_rows())
+
+
+def test_scan_table_prunes_and_filters(spark, sf0001):
+    layers.load_silver(spark, sf0001)
+    wh = layers.warehouse(spark)
+    df = wh.scan_table("silver", "crm_sales_details", ["sls_ord_num", "sls_sales"], where="sls_sales > 1000")
+    assert df.columns == ["sls_ord_num", "sls_sales"]
+    assert df.where("sls_sales <= 1000").count() == 0
