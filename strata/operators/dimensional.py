@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.keys import ColumnLike, col
-from strata.operators.joins import lookup_join
+from strata.operators.joins import DEFAULT_MAX_BROADCAST_BYTES, lookup_join
 from strata.session import checkpoint_dir
 
 # monotonically_increasing_id() keeps the partition index above bit 33.
@@ -88,6 +88,7 @@ def current_versions(df: DataFrame, end_col: str) -> DataFrame:
 def lookup_surrogate_keys(
     fact: DataFrame,
     lookups: Sequence[tuple[DataFrame, ColumnLike, ColumnLike, str, int | None]],
+    max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Swap natural keys for dimension keys: for each ``(dim, fact_key, dim_key, surrogate, dim_rows)``.
 
@@ -97,7 +98,9 @@ def lookup_surrogate_keys(
     """
     out = fact
     for dim, fact_key, dim_key, surrogate, rows in lookups:
-        out = lookup_join(out, dim, fact_key, dim_key, [surrogate], lookup_rows=rows)
+        out = lookup_join(
+            out, dim, fact_key, dim_key, [surrogate], lookup_rows=rows, max_broadcast_bytes=max_broadcast_bytes
+        )
     return out
 
 

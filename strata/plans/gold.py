@@ -24,6 +24,7 @@ from strata.operators.dimensional import (
     lookup_surrogate_keys,
     star_join,
 )
+from strata.operators.joins import DEFAULT_MAX_BROADCAST_BYTES
 from strata.operators.ranking import Spellings, spelling_ranks
 from strata.plans.concurrent import run_all
 
@@ -107,6 +108,7 @@ def keyed_fact(
     *,
     products_rows: int | None = None,
     customers_rows: int | None = None,
+    max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Sales fact rows that still carry the lines' natural keys (``sls_prd_key``, ``sls_cust_id``).
 
@@ -120,6 +122,7 @@ def keyed_fact(
             (products, nk("sls_prd_key"), nk("product_number"), "product_key", products_rows),
             (customers, F.col("sls_cust_id"), F.col("customer_id"), "customer_key", customers_rows),
         ],
+        max_broadcast_bytes,
     )
     return df.select(
         F.col("sls_ord_num").alias("order_number"),

@@ -2,7 +2,10 @@
 
 import pytest
 
+from strata.functions.keys import nk
 from strata.jobs import layers
+from strata.jobs.common import layers as run_layers
+from strata.plans import gold
 from tests.compare import assert_same_rows
 
 LAYER_JOBS = [
@@ -20,3 +23,20 @@ def test_layer_job_matches_reference(spark, sf001, name):
 @pytest.mark.parametrize("name", ["silver_customers", "dim_customers", "fact_sales"])
 def test_layer_job_on_odd_rows(spark, odd, name):
     assert_same_rows(getattr(layers, name)(spark, odd), odd, name)
+
+
+def test_fact_without_broadcast_splits_hot_keys_and_gives_the_same_rows(spark, sf001):
+    run = run_layers(spark, sf001)
+    st = run.star
+    sales = run.silver["crm_sales_details"]
+    split = gold.keyed_fact(sales, st.dim_products, st.dim_customers, max_broadcast_bytes=0)
+    assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, st.keyed_fact.collect()), key=repr)
+
+
+def test_fact_keeps_every_line_when_lookup_keys_are_unique(spark, sf001):
+    run = run_layers(spark, sf001)
+    st = run.star
+    products = st.dim_products.withColumn("_n", nk("product_number")).dropDuplicates(["_n"]).drop("_n")
+    customers = st.dim_customers.dropDuplicates(["customer_id"])
+    fact = gold.fact_sales(run.silver["crm_sales_details"], products, customers)
+    assert fact.count() == run.silver["crm_sales_details"].count()
