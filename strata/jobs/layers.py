@@ -45,9 +45,14 @@ def silver_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     return _silver_table(spark, source_dir, "erp_px_cat_g1v2", silver.silver_categories)
 
 
+DIMENSION_KEYS = {"dim_customers": "customer_key", "dim_products": "product_key"}
+
+
 def _publish_gold_object(wh, name: str, df: DataFrame) -> DataFrame:
+    check = pipeline.check_dense_keys(DIMENSION_KEYS[name]) if name in DIMENSION_KEYS else None
     return write_and_read(
         wh, df, "gold", name, schemas.GOLD[name],
+        check=check,
         comments=catalog.COLUMN_DESCRIPTIONS[name],
         description=catalog.OBJECT_DESCRIPTIONS[name],
     )
