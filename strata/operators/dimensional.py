@@ -26,11 +26,16 @@ def assign_surrogate_key(df: DataFrame, name: str, order_by: Sequence[Column]) -
     partition) give each partition its offset, which is broadcast back.
 
     Give ``order_by`` enough tie-breakers for a total order if the numbering
-    must repeat exactly across runs.
+    must repeat exactly across runs. Rows still tied (identical in every
+    ordering column) are interchangeable; a per-row id is added as the last
+    sort key only so that the range partitioner can split a long run of
+    them instead of sending it to one task.
     """
     checkpoint_dir(df.sparkSession)
     positioned = (
-        df.orderBy(*order_by)
+        df.withColumn("_tie", F.monotonically_increasing_id())
+        .orderBy(*order_by, F.col("_tie"))
+        .drop("_tie")
         .withColumn("_pos", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )

@@ -100,3 +100,11 @@ def test_group_by_spelling_with_ranks_matches_the_two_pass_form(spark):
     )
     assert _sorted(plain) == _sorted(ranked) == _sorted(both)
     assert _sorted(plain) == sorted([("BIKES", "x", 19, 2), (" Bikes", "x", 4, 1), (None, "z", 8, 1)], key=repr)
+
+
+def test_surrogate_keys_split_a_run_of_identical_rows(spark):
+    df = spark.createDataFrame([(1, "same")] * 4000 + [(2, "other")] * 10, "a int, b string").repartition(8)
+    keyed = assign_surrogate_key(df, "key", [F.col("a").asc(), F.col("b").asc()])
+    rows = keyed.collect()
+    assert sorted(r.key for r in rows) == list(range(1, 4011))
+    assert all(r.a == 2 for r in rows if r.key > 4000)
