@@ -49,6 +49,16 @@ def customer_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_and_read(warehouse(spark), history.customer_versions(rows), "silver", "crm_cust_info_history")
 
 
+def customer_dimension_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type-2 customer dimension over every version received, published as gold ``dim_customers_history``."""
+    src = sources(spark, source_dir)
+    delivered = deliveries.accepted_rows(_delivered_customers(spark, source_dir), CUSTOMER_FEED)
+    rows = src.crm_cust_info.unionByName(delivered.select(*history.CUSTOMER_COLUMNS))
+    s = silver.build_silver(src.all_bronze())
+    dim = history.customer_dimension_history(history.customer_versions(rows), s["erp_cust_az12"], s["erp_loc_a101"])
+    return write_and_read(warehouse(spark), dim, "gold", "dim_customers_history")
+
+
 def stable_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer and product key maps kept stable across two refreshes.
 

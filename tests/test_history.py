@@ -61,3 +61,15 @@ def test_stable_keys_keep_old_members(spark, sf001):
             assert min(later) > max(first)
     initial_customers = silver.silver_customers(history_jobs.sources(spark, sf001).crm_cust_info).count()
     assert keys.where("entity = 'customer' AND assigned_in = 'initial'").count() == initial_customers
+
+
+def test_customer_dimension_history_matches_reference(spark, sf001):
+    assert_same_rows(history_jobs.customer_dimension_history(spark, sf001), sf001, "customer_dimension_history")
+
+
+def test_customer_dimension_history_has_one_current_version_per_customer(spark, sf0001):
+    dim = history_jobs.customer_dimension_history(spark, sf0001)
+    keys = sorted(r[0] for r in dim.select("customer_version_key").collect())
+    assert keys == list(range(1, len(keys) + 1))
+    current = dim.where("is_current").select("customer_id", "version").distinct()
+    assert current.count() == dim.select("customer_id").distinct().count()
