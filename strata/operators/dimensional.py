@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.keys import ColumnLike, col
@@ -23,7 +23,8 @@ def assign_surrogate_key(df: DataFrame, name: str, order_by: Sequence[Column]) -
     each row takes its position inside its partition, and the result is
     checkpointed to reliable storage so that positions never change between
     the two passes. Then the per-partition row counts (one row per
-    partition) give each partition its offset, which is broadcast back.
+    partition, collected to the driver as ``zipWithIndex`` does) give each
+    partition its offset, which is broadcast back.
 
     Give ``order_by`` enough tie-breakers for a total order if the numbering
     must repeat exactly across runs. Rows still tied (identical in every
@@ -40,13 +41,15 @@ def assign_surrogate_key(df: DataFrame, name: str, order_by: Sequence[Column]) -
         .checkpoint(eager=True)
     )
     part = F.shiftright(F.col("_pos"), _PARTITION_SHIFT)
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        positioned.groupBy(part.alias("_part"))
-        .count()
-        .withColumn("_offset", F.coalesce(F.sum("count").over(before), F.lit(0)))
-        .select("_part", "_offset")
-    )
+    # One row per partition, collected once (as zipWithIndex does): every
+    # later read of the numbered rows joins this small literal table instead
+    # of recounting the checkpoint.
+    sizes = sorted((r["_part"], r["count"]) for r in positioned.groupBy(part.alias("_part")).count().collect())
+    starts, running = [], 0
+    for p, n in sizes:
+        starts.append((p, running))
+        running += n
+    offsets = df.sparkSession.createDataFrame(starts, "_part bigint, _offset bigint")
     within = F.col("_pos") - F.shiftleft(F.col("_part"), _PARTITION_SHIFT)
     return (
         positioned.join(F.broadcast(offsets), part == F.col("_part"))
