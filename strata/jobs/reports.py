@@ -68,6 +68,11 @@ def shipping_lead_time_by_month(spark: SparkSession, source_dir: str) -> DataFra
     return reports.shipping_lead_time_by_month(layers(spark, source_dir))
 
 
+def sales_by_order_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order month: lines and sales that are unshipped, late, on time or without a due date."""
+    return reports.sales_by_order_status(layers(spark, source_dir))
+
+
 def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many orders have each number of lines."""
     return reports.basket_size_distribution(layers(spark, source_dir))

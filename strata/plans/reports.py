@@ -236,6 +236,28 @@ def shipping_lead_time_by_month(layers: Layers) -> DataFrame:
     )
 
 
+def sales_by_order_status(layers: Layers) -> DataFrame:
+    """Per order month and delivery status: lines and sales.
+
+    A line is 'unshipped' without a ship date, 'late' when shipped after its
+    due date, 'on_time' when shipped on or before it, and 'no_due_date' when
+    shipped without a due date to compare with. Lines without an order date
+    are kept under a NULL month, so the counts add up to every sales line.
+    """
+    ship, due = F.col("sls_ship_dt"), F.col("sls_due_dt")
+    status = (
+        F.when(ship.isNull(), F.lit("unshipped"))
+        .when(due.isNull(), F.lit("no_due_date"))
+        .when(ship > due, F.lit("late"))
+        .otherwise(F.lit("on_time"))
+    )
+    return (
+        layers.silver["crm_sales_details"]
+        .groupBy(month_start("sls_order_dt").alias("month"), status.alias("status"))
+        .agg(_count().alias("lines"), F.sum("sls_sales").cast("bigint").alias("sales"))
+    )
+
+
 def basket_size_distribution(layers: Layers) -> DataFrame:
     """How many orders have each number of lines."""
     per_order = layers.silver["crm_sales_details"].groupBy("sls_ord_num").agg(_count().alias("lines_per_order"))
