@@ -1,8 +1,13 @@
 """Reports agree with their reference SQL."""
 
+import datetime as dt
+
 import pytest
 
 from strata.jobs import reports
+from strata.plans import reports as report_plans
+from strata.plans.frames import Layers
+from strata.schemas import BRONZE
 from tests.compare import assert_same_rows
 
 REPORT_JOBS = [
@@ -25,3 +30,23 @@ def test_report_matches_reference(spark, sf001, name):
 )
 def test_report_on_odd_rows(spark, odd, name):
     assert_same_rows(getattr(reports, name)(spark, odd), odd, name)
+
+
+def test_order_status_on_built_lines(spark):
+    # Made-up sales lines: one per status, a shipped-on-due-date line, and one without an order date.
+    lines = [
+        ("SO1", "P1", 1, 20240105, 20240110, 20240115, 100, 1, 100),
+        ("SO2", "P1", 1, 20240106, 20240120, 20240115, 50, 1, 50),
+        ("SO3", "P1", 2, 20240107, 0, 20240115, 30, 1, 30),
+        ("SO4", "P1", 2, 20240108, 20240109, None, 20, 1, 20),
+        ("SO5", "P1", 3, 0, 20240110, 20240109, 10, 1, 10),
+        ("SO6", "P1", 3, 20240215, 20240220, 20240220, 5, 1, 5),
+    ]
+    bronze = {name: spark.createDataFrame([], schema) for name, schema in BRONZE.items()}
+    bronze["crm_sales_details"] = spark.createDataFrame(lines, BRONZE["crm_sales_details"])
+    got = {tuple(r) for r in report_plans.sales_by_order_status(Layers(bronze)).collect()}
+    jan, feb = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+    assert got == {
+        (jan, "on_time", 1, 100), (jan, "late", 1, 50), (jan, "unshipped", 1, 30), (jan, "no_due_date", 1, 20),
+        (None, "late", 1, 10), (feb, "on_time", 1, 5),
+    }
