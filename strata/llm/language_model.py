@@ -34,6 +34,8 @@ BANDS = 8
 #: Documents that the recurrent weights are trained on at most, and their tokens.
 MAX_TRAINING_DOCS, MAX_TRAINING_TOKENS = 2000, 1_000_000
 SMOOTHING = 0.1
+#: Text that a task scores at once.
+PART_BYTES = 12 << 20
 
 #: The end of a text, counted as a word.
 END = np.uint64(0)
@@ -111,13 +113,20 @@ def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate(([0.0], np.cumsum(values, dtype=np.float64)))[offsets])
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Rows of about PART_BYTES together: enough to run many texts side by side, and little memory."""
+    rows = max(1, batch.num_rows * PART_BYTES // max(batch.nbytes, 1))
+    for at in range(0, batch.num_rows, rows):
+        yield batch.slice(at, rows)
+
+
 def _read_texts(docs: DataFrame, vocabulary: Vocabulary, model: GatedModel) -> DataFrame:
     """Per row what the tasks know: sums over the words in the table, the model's score, and the other words."""
     sent = docs.sparkSession.sparkContext.broadcast((vocabulary, model))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, model = sent.value
-        for batch in batches:
+        for batch in (part for whole in batches for part in _parts(whole)):
             hashes, offsets = vocabulary.read(batch.column(1))
             at, there = vocabulary.find(hashes)
             symbols = np.where(there, vocabulary.symbols[at], len(vocabulary.symbol_counts) - 1)
