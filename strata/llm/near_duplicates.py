@@ -157,7 +157,8 @@ def _similarities(pairs: DataFrame) -> DataFrame:
 
 def _verified(texts: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
     """``(a, b)`` pairs with their exact similarity; texts are read again, only those in a pair."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    # Merged at every size, so that the plan of a small trial shows what a large run moves.
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().hint("merge")
     grams = saved(_grams(texts.join(needed, "id", "left_semi"), n).dropDuplicates(["id"]), "shingles")
     both = pairs.join(grams.select(F.col("id").alias("b"), F.col("grams").alias("grams_b")), "b")
     both = both.join(grams.select(F.col("id").alias("a"), F.col("grams").alias("grams_a")), "a")
