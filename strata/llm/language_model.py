@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from strata.llm import words
 from strata.llm.recurrent import GatedModel
-from strata.llm.store import saved
+from strata.llm.store import chosen_rows, saved
 
 #: Words whose counts are sent to every task at most (16 bytes each).
 SENT_WORDS = 1_000_000
@@ -177,7 +177,8 @@ def score_texts(docs: DataFrame, training: DataFrame, *, id_col: str = "doc_id",
 
     model = GatedModel(vocabulary.class_of, vocabulary.member_of)
     model.start(vocabulary.symbol_counts)
-    chosen = learnt.select("text", F.xxhash64("id", "text").alias("order")).orderBy("order").limit(max_training_docs).toArrow()
+    trained_docs = int(vocabulary.counts[vocabulary.keys == END][0])
+    chosen = chosen_rows(learnt, F.xxhash64("id"), trained_docs, max_training_docs).toArrow()
     hashes, offsets = vocabulary.read(chosen["text"].combine_chunks()) if len(chosen) else (np.zeros(0, np.uint64), np.zeros(1, np.int64))
     last = int(np.searchsorted(offsets, MAX_TRAINING_TOKENS, "right")) - 1
     model.train([vocabulary.symbols_of(hashes[: offsets[last]])], 0)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm import words
+from strata.llm.store import chosen_rows
 
 HASH_BITS = 20
 DIMENSIONS = 8
@@ -161,7 +162,7 @@ def _calibrated(raw: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 def fit(docs: DataFrame, labels: DataFrame, label_col: str, *, id_col: str, text_col: str, max_docs: int, segment_words: int, worst: bool) -> SubwordModel:
     """Train on at most ``max_docs`` labelled documents, chosen by hash of the id."""
     marks = labels.where(labels[label_col].isNotNull() & labels[id_col].isNotNull()).groupBy(labels[id_col].alias("id")).agg(F.max(label_col).alias("label"))
-    chosen = marks.orderBy(F.xxhash64("id"), "id").limit(max_docs)
+    chosen = chosen_rows(marks, F.xxhash64("id"), labels.count(), max_docs)
     sample = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).join(F.broadcast(chosen), "id")
     table = sample.select("text", F.col("label").cast("double"), F.xxhash64("id", "text").alias("order")).toArrow().sort_by("order")
     return train(table.column("text").combine_chunks(), table.column("label").to_numpy(), segment_words=segment_words, worst=worst)
