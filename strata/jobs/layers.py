@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from strata import schemas
 from strata.jobs.common import silver_frames, sources, star, warehouse, write_and_read
 from strata.plans import catalog, gold, pipeline, silver
-from strata.plans.concurrent import run_all
 
 
 def _silver_table(spark: SparkSession, source_dir: str, table: str, build) -> DataFrame:
@@ -45,11 +44,8 @@ def silver_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     return _silver_table(spark, source_dir, "erp_px_cat_g1v2", silver.silver_categories)
 
 
-DIMENSION_KEYS = {"dim_customers": "customer_key", "dim_products": "product_key"}
-
-
 def _publish_gold_object(wh, name: str, df: DataFrame) -> DataFrame:
-    check = pipeline.check_dense_keys(DIMENSION_KEYS[name]) if name in DIMENSION_KEYS else None
+    check = pipeline.check_dense_keys(pipeline.DIMENSION_KEYS[name])
     return write_and_read(
         wh, df, "gold", name, schemas.GOLD[name],
         check=check,
@@ -59,12 +55,10 @@ def _publish_gold_object(wh, name: str, df: DataFrame) -> DataFrame:
 
 
 def publish_star(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """Publish both dimensions, then the fact, from one run; return what was written."""
+    """Publish both dimensions and the fact of one run as a whole; return what was written."""
     wh = warehouse(spark)
-    s = star(spark, source_dir)
-    frames = {"dim_customers": s.dim_customers, "dim_products": s.dim_products, "fact_sales": s.fact_sales}
-    written = run_all([(lambda n=n: _publish_gold_object(wh, n, frames[n])) for n in frames])
-    return dict(zip(frames, written))
+    done = pipeline.publish_silver_as_star(wh, silver_frames(spark, source_dir))
+    return {name: spark.table(version) for name, (version, _) in done.items()}
 
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:

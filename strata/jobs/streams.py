@@ -3,7 +3,7 @@
 Each job runs the delivery stream over the folder of delivered line tables
 until every landed file is processed (``trigger(availableNow=True)``), then
 returns what the stream has produced. Each call is a stream of its own
-(fresh checkpoint and tables), so it covers everything delivered so far.
+(a fresh warehouse and checkpoint), so it covers everything delivered so far.
 """
 
 from __future__ import annotations
@@ -12,14 +12,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.jobs.common import warehouse
+from strata.sources.warehouse import Warehouse
 from strata.streaming.deliveries import SalesDeliveryStream
 
 
 def _run(spark: SparkSession, source_dir: str) -> SalesDeliveryStream:
     stream = SalesDeliveryStream(
-        spark, source_dir, warehouse(spark), name=f"sales_deliveries_{uuid.uuid4().hex[:8]}",
-        file_glob="extract_lines*.parquet",
+        spark, source_dir, Warehouse(spark, f"dwh_stream_{uuid.uuid4().hex[:8]}"), file_glob="extract_lines*.parquet",
     )
     stream.run_available()
     return stream

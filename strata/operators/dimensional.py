@@ -68,8 +68,7 @@ def enrich_left(
     """Left-join ``lookup``'s ``columns`` onto ``df`` where ``key == lookup_key``.
 
     Unmatched rows stay; duplicate lookup keys multiply rows, as in SQL.
-    The lookup is broadcast when its measured size allows; otherwise rows
-    with a NULL key skip the join and hot keys are split off (see
+    The lookup is broadcast when its measured size allows (see
     :func:`strata.operators.joins.lookup_join`).
     """
     return lookup_join(df, lookup, key, lookup_key, list(columns))

@@ -1,16 +1,10 @@
-"""Lookup joins that stay fast when the lookup side grows or a key is hot.
+"""Lookup joins that broadcast a lookup side only if its measured size allows.
 
 A sales fact can hold one customer (a reseller) on a large share of its
-lines. A plain shuffle join sends all of that customer's lines to one task.
-:func:`lookup_join` avoids that:
-
-1. A lookup side whose measured size fits under ``max_broadcast_bytes`` is
-   broadcast: no shuffle of the big side at all.
-2. Otherwise the big side is split in three: rows with a NULL key (they can
-   never match, so they skip the join), rows whose key is hot (found from a
-   bounded sample; joined against a broadcast of just those keys' lookup
-   rows) and the rest (an ordinary shuffle join whose keys are now spread
-   evenly). The union is the same left join.
+lines. A small lookup side is broadcast, so the big side is not shuffled at
+all. A large one takes an ordinary shuffle join, which reads the big side
+once; adaptive execution splits the partitions of hot and NULL keys
+(``spark.sql.adaptive.skewJoin.enabled``, on by default).
 """
 
 from __future__ import annotations
@@ -23,11 +17,6 @@ from pyspark.sql import functions as F
 from strata.functions.keys import ColumnLike, col
 
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-# A key is hot when it holds at least this share of the big side's rows.
-DEFAULT_HOT_SHARE = 0.001
-# Rows sampled from the big side to find hot keys.
-HOT_KEY_SAMPLE_ROWS = 1_000_000
-
 
 # Per-value widths used to size a broadcast (strings at Spark's default estimate).
 _WIDTH = {"string": 20, "bigint": 8, "int": 4, "date": 4, "timestamp_ntz": 8, "timestamp": 8, "double": 8, "boolean": 1}
@@ -39,23 +28,6 @@ def estimated_bytes(df: DataFrame, rows: int) -> int:
     return rows * width
 
 
-def hot_keys(big: DataFrame, key: ColumnLike, share: float, big_rows: int | None = None) -> list:
-    """Keys holding at least ``share`` of ``big``'s rows, from a bounded sample.
-
-    At most ``1 / share`` keys can qualify, so the list is small.
-    """
-    total = big_rows if big_rows is not None else big.count()
-    if total == 0:
-        return []
-    fraction = min(1.0, HOT_KEY_SAMPLE_ROWS / total)
-    sample = big.select(col(key).alias("_k")).where(F.col("_k").isNotNull())
-    if fraction < 1.0:
-        sample = sample.sample(fraction=fraction, seed=7)
-    threshold = max(2, int(share * total * fraction))
-    rows = sample.groupBy("_k").count().where(F.col("count") >= threshold).select("_k").collect()
-    return [r["_k"] for r in rows]
-
-
 def lookup_join(
     big: DataFrame,
     lookup: DataFrame,
@@ -65,7 +37,6 @@ def lookup_join(
     *,
     lookup_rows: int | None = None,
     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
-    hot_share: float = DEFAULT_HOT_SHARE,
 ) -> DataFrame:
     """Left-join ``big`` to ``lookup`` on ``big_key == lookup_key``, adding ``lookup_cols``.
 
@@ -78,22 +49,6 @@ def lookup_join(
     left = big.withColumn("_bk", col(big_key))
     rows = lookup_rows if lookup_rows is not None else right.count()
 
-    def joined(lhs: DataFrame, rhs: DataFrame) -> DataFrame:
-        return lhs.join(rhs, lhs["_bk"] == rhs["_jk"], "left").drop("_bk", "_jk")
-
     if estimated_bytes(right, rows) <= max_broadcast_bytes:
-        return joined(left, F.broadcast(right))
-
-    hot = hot_keys(left, "_bk", hot_share)
-    null_part = left.where(F.col("_bk").isNull())
-    for name in lookup_cols:
-        null_part = null_part.withColumn(name, F.lit(None).cast(right.schema[name].dataType))
-    null_part = null_part.drop("_bk")
-    keyed = left.where(F.col("_bk").isNotNull())
-    if not hot:
-        return joined(keyed, right).unionByName(null_part)
-    is_hot = F.col("_bk").isin(hot)
-    hot_right = right.where(F.col("_jk").isin(hot))
-    hot_part = joined(keyed.where(is_hot), F.broadcast(hot_right))
-    cold_part = joined(keyed.where(~is_hot), right.where(~F.col("_jk").isin(hot)))
-    return hot_part.unionByName(cold_part).unionByName(null_part)
+        right = F.broadcast(right)
+    return left.join(right, left["_bk"] == right["_jk"], "left").drop("_bk", "_jk")

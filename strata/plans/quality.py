@@ -154,22 +154,17 @@ def check_single_current_product(layers: Layers) -> DataFrame:
 
 
 def check_fact_foreign_keys(layers: Layers) -> DataFrame:
-    """Fact rows whose customer or product key is NULL or names no dimension row."""
-    st = layers.star
-    natural = {"customer": F.col("sls_cust_id").cast("string"), "product": F.col("sls_prd_key")}
+    """Fact rows whose customer or product names no dimension row, a row for each of the two.
 
-    def shape(orphans: DataFrame, name: str) -> DataFrame:
-        return orphans.select("order_number", natural[name].alias("natural_key"), "order_date")
-
-    out = quality.check_foreign_keys(
-        st.keyed_fact,
-        {
-            "customer": ("customer_key", st.dim_customers, "customer_key"),
-            "product": ("product_key", st.dim_products, "product_key"),
-        },
-        shape,
+    The fact's keys are looked up in the dimensions it is built with, so a
+    missing dimension row shows as a NULL key: one pass over the fact finds both.
+    """
+    missing = lambda name, key, natural: F.when(
+        F.col(key).isNull(), F.struct(F.lit(name).alias("dimension"), F.col(natural).cast("string").alias("natural_key"))
     )
-    return out.select("dimension", "order_number", "natural_key", "order_date")
+    found = F.array_compact(F.array(missing("customer", "customer_key", "sls_cust_id"), missing("product", "product_key", "sls_prd_key")))
+    rows = layers.star.keyed_fact.select("order_number", "order_date", F.explode(found).alias("_m"))
+    return rows.select("_m.dimension", "order_number", "_m.natural_key", "order_date")
 
 
 def check_date_order(layers: Layers) -> DataFrame:
@@ -260,9 +255,10 @@ def unmatched_erp_customers(layers: Layers) -> DataFrame:
 def quarantined_customers(bronze_customers: DataFrame) -> DataFrame:
     """Bronze customer rows that silver leaves out: NULL ids and all but the earliest row per id."""
     w = Window.partitionBy("cst_id").orderBy(*silver.customer_preference())
-    ranked = bronze_customers.withColumn("_rank", F.row_number().over(w))
-    reason = F.when(F.col("cst_id").isNull(), "null_id").when(F.col("_rank") > 1, "duplicate_id")
-    return ranked.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("_rank")
+    known = bronze_customers.where(F.col("cst_id").isNotNull())
+    later = known.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") > 1).drop("_rank")
+    unknown = bronze_customers.where(F.col("cst_id").isNull())
+    return later.withColumn("reason", F.lit("duplicate_id")).unionByName(unknown.withColumn("reason", F.lit("null_id")))
 
 
 def quarantine_silver_customers(layers: Layers) -> DataFrame:

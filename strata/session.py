@@ -31,6 +31,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def state_dir(spark: SparkSession) -> str:
+    """The folder for progress that outlives an application, such as a stream's.
+
+    Spark gives every application a new subfolder for checkpoints, so this is
+    the configured folder itself.
+    """
+    within = checkpoint_dir(spark)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None
+    )
+    return (configured or within).rstrip("/")
+
+
 def local_session(app: str = "strata", cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session for command-line runs and tests (UI off, AQE on)."""
     return (

@@ -22,7 +22,7 @@ import datetime as dt
 import uuid
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -140,8 +140,29 @@ class Warehouse:
         cols = columns or [f.name for f in staged.schema.fields]
         select = ", ".join(f"`{c}`" for c in cols)
         query = f"SELECT {select} FROM {version}" + (f" WHERE {where}" if where else "")
+        for added in self._additions(layer, table):
+            query += f" UNION ALL SELECT {select} FROM {added}"
         self.publish_view(layer, table, query, cols, comments, description, {_VERSION_PROPERTY: version})
 
+    def _additions(self, layer: str, table: str) -> list[str]:
+        found = self.spark.sql(f"SHOW VIEWS IN {self.ensure_layer(layer)} LIKE '{table}__with_*'").collect()
+        return sorted(self.qualified(layer, r["viewName"]) for r in found)
+
+    def extend_table(self, layer: str, table: str, name: str, query: str, columns: list[str]) -> None:
+        """Add the rows of ``query`` to what readers of ``layer.table`` see, now and after every refresh.
+
+        ``name`` tells additions apart; one that exists already stays as it is.
+        """
+        added = f"{table}__with_{name}"
+        if self.exists(layer, added):
+            return
+        self.publish_view(layer, added, query, columns)
+        version = self.current_version(layer, table)
+        if version:
+            self.publish(layer, table, version, columns=columns)
+        elif not self.exists(layer, table):
+            self.publish_view(layer, table, f"SELECT * FROM {self.qualified(layer, added)}", columns)
+
     def publish_view(
         self,
         layer: str,
@@ -190,18 +211,31 @@ class Warehouse:
         self.publish(layer, table, version, comments, description)
         return rows
 
-    def append_table(self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None) -> int:
+    def append_table(
+        self,
+        df: DataFrame,
+        layer: str,
+        table: str,
+        partition_by: list[str] | None = None,
+        defaults: Mapping[str, Column] | None = None,
+    ) -> int:
         """Insert rows by column name into a plain (unversioned) table, creating it if needed.
 
-        Columns missing from ``df`` are filled with NULL. Used for logs and
-        streaming sinks, which only ever grow; ``partition_by`` (on creation)
-        lets readers of one batch prune the others.
+        Columns missing from ``df`` get their value in ``defaults`` (such as
+        the load time), else NULL; a column that the table lacks is an error.
+        Used for logs and streaming sinks, which only ever grow;
+        ``partition_by`` (on creation) lets readers of one batch prune the others.
         """
+        for column, value in (defaults or {}).items():
+            if column not in df.columns:
+                df = df.withColumn(column, value)
         name = self.qualified(layer, table)
         self.ensure_layer(layer)
         seen = Observation(f"append_{layer}_{table}_{uuid.uuid4().hex[:8]}")
         if self.spark.catalog.tableExists(name):
             target = self.spark.table(name).schema
+            if unknown := set(df.columns) - set(target.names):
+                raise ValueError(f"{name} has no columns {sorted(unknown)}")
             data = df.select(
                 *[
                     (F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)

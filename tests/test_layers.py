@@ -25,7 +25,7 @@ def test_layer_job_on_odd_rows(spark, odd, name):
     assert_same_rows(getattr(layers, name)(spark, odd), odd, name)
 
 
-def test_fact_without_broadcast_splits_hot_keys_and_gives_the_same_rows(spark, sf001):
+def test_fact_without_broadcast_scans_sales_once_and_gives_the_same_rows(spark, sf001):
     run = run_layers(spark, sf001)
     st = run.star
     sales = run.silver["crm_sales_details"]

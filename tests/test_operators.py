@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from strata.functions.keys import nk
 from strata.operators.dimensional import assign_surrogate_key
 from strata.operators.history import close_validity_ranges, dedupe_by_key
-from strata.operators.joins import hot_keys, lookup_join
+from strata.operators.joins import lookup_join
 from strata.operators.ranking import group_by_spelling, spelling_ranks, top_with_ties
 
 
@@ -30,15 +30,11 @@ def test_lookup_join_paths_agree_with_a_plain_left_join(spark):
     facts, lookup = _facts(spark), _lookup(spark)
     plain = facts.join(lookup.where("k IS NOT NULL"), "k", "left").select("line", "k", "v")
     broadcast = lookup_join(facts, lookup, "k", "k", ["v"]).select("line", "k", "v")
-    split = lookup_join(facts, lookup, "k", "k", ["v"], max_broadcast_bytes=0, hot_share=0.1).select("line", "k", "v")
+    split = lookup_join(facts, lookup, "k", "k", ["v"], max_broadcast_bytes=0).select("line", "k", "v")
     assert _sorted(broadcast) == _sorted(plain)
     assert _sorted(split) == _sorted(plain)
 
 
-def test_hot_keys_finds_the_heavy_key(spark):
-    assert hot_keys(_facts(spark), "k", 0.3) == [7]
-
-
 def test_surrogate_keys_are_dense_and_follow_the_order(spark):
     rows = [(i % 97, f"n{(i * 7919) % 1000:04d}") for i in range(5000)]
     df = spark.createDataFrame(rows, "grp int, name string").repartition(13)

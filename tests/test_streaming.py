@@ -1,5 +1,6 @@
 """The delivery stream: results match the batch rules; restarts neither lose nor repeat lines."""
 
+import datetime as dt
 import os
 import tempfile
 import uuid
@@ -7,10 +8,11 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from strata import schemas
 from strata.jobs import deliveries, streams
 from strata.plans.silver import repair_sales_columns
-from strata.sources.warehouse import Warehouse
-from strata.streaming.deliveries import SalesDeliveryStream
+from strata.sources.warehouse import Warehouse, conform
+from strata.streaming.deliveries import SILVER_COLUMNS, SalesDeliveryStream
 from tests.compare import assert_same_rows
 
 
@@ -78,7 +80,7 @@ def test_uncommitted_attempt_is_invisible(spark, sf0001):
         F.col("file_name").startswith("source_crm/sales_details_")
     )
     committed = stream._commit
-    stream._commit = lambda batch_id, attempt: None
+    stream._commit = lambda *_: None
     stream.process_batch(batch, 0)
     assert stream.silver_rows().count() == 0
     stream._commit = committed
@@ -86,3 +88,38 @@ def test_uncommitted_attempt_is_invisible(spark, sf0001):
     once = stream.silver_rows().count()
     accepted = deliveries.ingest_sales_deliveries(spark, sf0001).count()
     assert once == accepted
+
+
+HEADER = "sls_ord_num,sls_prd_key,sls_cust_id,sls_order_dt,sls_ship_dt,sls_due_dt,sls_sales,sls_quantity,sls_price"
+
+
+def _land(spark, landing, part, file_name, numbers):
+    """Write made-up sales lines as a part of a delivery."""
+    at = dt.datetime(2025, 1, 2)
+    lines = [(file_name, at, n, HEADER if n == 1 else f"SO{n},P{n},{n},20250101,20250102,20250103,10,1,10") for n in numbers]
+    df = spark.createDataFrame(lines, "file_name string, delivered_at timestamp_ntz, line_no bigint, line string")
+    df.coalesce(1).write.parquet(os.path.join(landing, part))
+
+
+def test_another_application_goes_on_and_silver_sales_grow(spark):
+    landing, wh = tempfile.mkdtemp(prefix="strata-landing-"), Warehouse(spark, f"dwh_go_on_{uuid.uuid4().hex[:6]}")
+    _land(spark, landing, "a", "source_crm/sales_details_20250101_01.csv", [1, 2, 3])
+    SalesDeliveryStream(spark, landing + "/*", wh).run_available()
+    # A new application gets a checkpoint folder of its own from Spark.
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="strata-test-checkpoint-"))
+    _land(spark, landing, "b", "source_crm/sales_details_20250102_01.csv", [1, 2, 3, 4])
+    stream = SalesDeliveryStream(spark, landing + "/*", wh)
+    stream.run_available()
+    assert stream.silver_rows().count() == 5
+    assert wh.table("silver", "crm_sales_details").count() == 5
+    bulk = spark.createDataFrame([("SO0",)], "sls_ord_num string")
+    wh.refresh_table(conform(bulk.select("*", *(F.lit(None).alias(c) for c in SILVER_COLUMNS if c != "sls_ord_num")), schemas.SILVER["crm_sales_details"]), "silver", "crm_sales_details")
+    assert wh.table("silver", "crm_sales_details").count() == 6
+
+
+def test_a_file_that_lands_in_parts_is_whole(spark):
+    landing, wh = tempfile.mkdtemp(prefix="strata-landing-"), Warehouse(spark, f"dwh_parts_{uuid.uuid4().hex[:6]}")
+    for part, numbers in (("a", [1, 2, 3]), ("b", [3, 4, 5])):
+        _land(spark, landing, part, "source_crm/sales_details_20250101_01.csv", numbers)
+        SalesDeliveryStream(spark, landing + "/*", wh).run_available()
+    assert SalesDeliveryStream(spark, landing + "/*", wh).silver_rows().count() == 4
