@@ -30,8 +30,8 @@ WINDOW = 4096
 #: Length classes of a window.
 CLASSES = 64
 #: Slots of the word cache, and ids it may hold before it starts afresh.
-CACHE_SLOTS = 1 << 22
-CACHE_IDS = 16 << 20
+CACHE_SLOTS = 1 << 21
+CACHE_IDS = 8 << 20
 #: Words given to the tokenizer as one text.
 WORDS_PER_TEXT = 500
 SEPARATOR = b"\x01"
