@@ -9,19 +9,21 @@ in a position with exactly that similarity as probability.
 The signatures are cut into bands; documents equal in a band share a bucket.
 In each bucket the smallest document stands for all: every other one is
 compared with it exactly, by multiset overlap. A document that turns out
-different from it is then compared with the bucket's documents of other
-classes, so no link that a band shows is lost, and a bucket of copies costs
-one comparison a copy.
+different from it then meets the bucket's documents of other classes. One bit
+of every signature position tells which of these may be alike, and only those
+are compared exactly. So no link that a band shows is lost, and a bucket of
+copies costs one comparison a copy.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm import words
@@ -30,8 +32,10 @@ from strata.llm.store import saved
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-BANDS = 16
-ROWS_PER_BAND = 4
+BANDS = 32
+ROWS_PER_BAND = 6
+#: Documents whose signatures are made together.
+DOCS_AT_ONCE = 100
 
 _U = np.uint64
 
@@ -41,47 +45,57 @@ def _uniform(x: np.ndarray) -> np.ndarray:
     return ((x >> _U(11)).astype(np.float64) + 1) / 2.0**53
 
 
-def bag_signature(elements: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
-    """BagMinHash of a non-empty multiset: ``size`` 64-bit values.
+def bag_signatures(sets: list[tuple[np.ndarray, np.ndarray]], size: int) -> np.ndarray:
+    """BagMinHash of non-empty multisets, given as elements and counts: a row of ``size`` 64-bit values each.
 
     Each element has a Poisson process of rate 1 over time for every unit of
     its count. Units are grouped into dyadic blocks, [0,1), [1,2), [2,4) and so
     on, with one process each; a point of a block falls on a random level and
     counts if the element's count reaches it. Points also fall on a random
     position of the signature, which keeps its earliest. Only points up to a
-    time limit are made, by which all positions are likely filled; if one is
+    time limit are made, by which all positions are likely filled; where one is
     not, the limit doubles.
     """
-    parts, low = [(elements, counts, 0.0, 1.0)], 1.0
-    while (more := counts > low).any():
-        elements, counts = elements[more], counts[more]
-        parts.append((elements, counts, low, low))
-        low *= 2
-    limit = size * (math.log(size) + 4) / sum(float(np.minimum(c - a, w).sum()) for _, c, a, w in parts)
-    while True:
-        times, points = [], []
-        for level, (e, c, start, width) in enumerate(parts):
-            state, time = words.mix(e + _U((level + 1) * 0xA24BAED4963EE407 % 2**64)), np.zeros(len(e))
+    owner = np.repeat(np.arange(len(sets)), [len(e) for e, _ in sets])
+    elements, counts = (np.concatenate([s[k] for s in sets]) for k in (0, 1))
+    limit = size * (math.log(size) + 2) / np.bincount(owner, counts)
+    signatures, open_ones = np.zeros((len(sets), size), np.uint64), np.ones(len(sets), bool)
+    while open_ones.any():
+        own = open_ones[owner]
+        e, c, o = elements[own], counts[own], owner[own]
+        times, points, places = [], [], []
+        start, width, level = 0.0, 1.0, 1
+        while len(e):
+            # A process is made in slices of eight expected points each, so that no chain of points grows long.
+            slices = np.ceil(limit[o] * width / 8).astype(np.int64)
+            each = np.repeat(np.arange(len(e)), slices)
+            part = np.arange(len(each)) - np.repeat(np.cumsum(slices) - slices, slices)
+            state = words.mix(words.mix(e[each] + _U(level * 0xA24BAED4963EE407 % 2**64)) + part.astype(np.uint64))
+            time, end, count, row = part * 8 / width, np.minimum((part + 1) * 8 / width, limit[o[each]]), c[each], o[each]
             while len(state):
                 state = words.mix(state + _U(0x9FB21C651E98DF25))
                 time = time - np.log(_uniform(state)) / width
-                on = time <= limit
-                state, time, c = state[on], time[on], c[on]
-                if width > 1:
-                    counted = start + width * (1 - _uniform(words.mix(state ^ _U(0x5851F42D4C957F2D)))) < c
+                on = time <= end
+                state, time, end, count, row = state[on], time[on], end[on], count[on], row[on]
+                if width > 1 or start:
+                    counted = start + width * (1 - _uniform(words.mix(state ^ _U(0x5851F42D4C957F2D)))) < count
                 else:
                     counted = slice(None)
+                point = state[counted]
                 times.append(time[counted])
-                points.append(state[counted])
-        time, point = np.concatenate(times), np.concatenate(points)
-        position = (words.mix(point ^ _U(0x14057B7EF767814F)) % _U(size)).astype(np.int64)
+                points.append(point)
+                places.append(row[counted] * size + (words.mix(point ^ _U(0x14057B7EF767814F)) % _U(size)).astype(np.int64))
+            start, width, level = start + width, max(start + width, 1.0), level + 1
+            more = c > start
+            e, c, o = e[more], c[more], o[more]
+        time, point, place = (np.concatenate(x) for x in (times, points, places))
         order = np.argsort(-time, kind="stable")
-        signature, filled = np.zeros(size, np.uint64), np.zeros(size, bool)
-        signature[position[order]] = point[order]
-        filled[position] = True
-        if filled.all():
-            return signature
+        signatures.reshape(-1)[place[order]] = point[order]
+        filled = np.zeros(signatures.shape, bool)
+        filled.reshape(-1)[place] = True
+        open_ones &= ~filled.all(axis=1)
         limit *= 2
+    return signatures
 
 
 def _multisets(column: pa.Array, n: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -95,30 +109,56 @@ def _multisets(column: pa.Array, n: int) -> Iterator[tuple[int, np.ndarray, np.n
 
 
 def _sketch(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
-    """Per row its id, a fingerprint of its words in two parts, and the hashes of its bands."""
+    """Per row its id, a fingerprint of its words in two parts, the hashes of its bands, and a bit of each signature position."""
     factors = words.mix(np.arange(1, rows + 1, dtype=np.uint64)) | _U(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             size = batch.num_rows
             prints, found = np.zeros((size, 2), np.uint64), np.zeros((size, bands), np.uint64)
+            bits = np.zeros((size, 8 * _longs(bands * rows)), np.uint8)
             there = np.zeros(size, bool)
-            for r, own, runs in _multisets(batch.column(1), n):
-                place = np.arange(len(own), dtype=np.uint64)
-                prints[r] = [words.mix(own + place * _U(k)).sum() for k in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]
-                first = np.flatnonzero(np.concatenate(([True], runs[1:] != runs[:-1])))
-                counts = np.diff(np.append(first, len(runs))).astype(np.float64)
-                signature = bag_signature(runs[first], counts, bands * rows).reshape(bands, rows)
-                found[r] = words.mix((signature * factors).sum(axis=1) + np.arange(bands, dtype=np.uint64))
-                there[r] = True
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(size + 1, dtype=np.int32) * bands), pa.array(found.reshape(-1).view(np.int64)))
+            texts = _multisets(batch.column(1), n)
+            while group := list(islice(texts, DOCS_AT_ONCE)):
+                rows_of = [r for r, _, _ in group]
+                there[rows_of] = True
+                sets = []
+                for r, own, runs in group:
+                    place = np.arange(len(own), dtype=np.uint64)
+                    prints[r] = [words.mix(own + place * _U(k)).sum() for k in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]
+                    first = np.flatnonzero(np.concatenate(([True], runs[1:] != runs[:-1])))
+                    sets.append((runs[first], np.diff(np.append(first, len(runs))).astype(np.float64)))
+                signatures = bag_signatures(sets, bands * rows)
+                packed = np.packbits((signatures & _U(1)).astype(bool), axis=1)
+                bits[rows_of, : packed.shape[1]] = packed
+                found[rows_of] = words.mix((signatures.reshape(-1, bands, rows) * factors).sum(axis=2) + np.arange(bands, dtype=np.uint64))
             gone = pa.array(~there)
+            lists = [
+                pa.compute.if_else(gone, None, pa.ListArray.from_arrays(pa.array(np.arange(size + 1, dtype=np.int32) * x.shape[1]), pa.array(x.reshape(-1))))
+                for x in (found.view(np.int64), bits.view(np.int64))
+            ]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(prints[:, k].copy().view(np.int64), mask=~there) for k in (0, 1)), pa.compute.if_else(gone, None, lists)],
-                names=["id", "print1", "print2", "bands"],
+                [batch.column(0), *(pa.array(prints[:, k].copy().view(np.int64), mask=~there) for k in (0, 1)), *lists],
+                names=["id", "print1", "print2", "bands", "bits"],
             )
 
-    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, print1 bigint, print2 bigint, bands array<bigint>")
+    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, print1 bigint, print2 bigint, bands array<bigint>, bits array<bigint>")
+
+
+def _longs(bits: int) -> int:
+    return -(-bits // 64)
+
+
+def _may_be_alike(size: int, min_similarity: float) -> Column:
+    """Whether ``bits_a`` and ``bits_b`` differ in no more places than alike texts do.
+
+    Signature positions that disagree still share their bit half of the time.
+    The bound lies 5.5 standard deviations above the mean at the least
+    similarity, which fewer than one pair in a million exceeds.
+    """
+    share = (1 - min_similarity) / 2
+    most = size * share + 5.5 * math.sqrt(size * share * (1 - share))
+    return sum(F.bit_count(F.col("bits_a")[k].bitwiseXOR(F.col("bits_b")[k])) for k in range(_longs(size))) <= most
 
 
 def _grams(docs: DataFrame, n: int) -> DataFrame:
@@ -155,14 +195,15 @@ def _similarities(pairs: DataFrame) -> DataFrame:
     return pairs.mapInArrow(run, f"a {kind}, b {kind}, similarity double")
 
 
-def _verified(texts: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
-    """``(a, b)`` pairs with their exact similarity; texts are read again, only those in a pair."""
+def _links(texts: DataFrame, pairs: DataFrame, n: int, min_similarity: float) -> DataFrame:
+    """The ``(a, b)`` pairs that are alike; texts are read again, only those in a pair."""
     # Merged at every size, so that the plan of a small trial shows what a large run moves.
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().hint("merge")
     grams = saved(_grams(texts.join(needed, "id", "left_semi"), n).dropDuplicates(["id"]), "shingles")
     both = pairs.join(grams.select(F.col("id").alias("b"), F.col("grams").alias("grams_b")), "b")
     both = both.join(grams.select(F.col("id").alias("a"), F.col("grams").alias("grams_a")), "a")
-    return saved(_similarities(both.select("a", "b", "grams_a", "grams_b")), "similarities")
+    alike = _similarities(both.select("a", "b", "grams_a", "grams_b")).where(F.col("similarity") >= min_similarity)
+    return saved(alike.select("a", "b"), "alike")
 
 
 def near_duplicate_classes(
@@ -180,8 +221,8 @@ def near_duplicate_classes(
     Returns one row per input row: its id and ``class_id``, the smallest id of
     its class. Classes are the connected components of the links between
     documents at least ``min_similarity`` alike; a document without a link is
-    its own class. With the default 16 bands of 4 rows, two documents at the
-    threshold share a bucket with a probability of 0.9998.
+    its own class. With the default 32 bands of 6 rows, two documents at the
+    threshold share a bucket with a probability of 0.9999.
 
     Texts of fewer words than a shingle count as one shingle. Texts without a
     word, or NULL, are alike to none. Repeated rows get the same class, a row
@@ -201,23 +242,23 @@ def near_duplicate_classes(
     buckets = entries.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last").select("bucket", "leader")
     shared = saved(entries.join(buckets, "bucket"), "buckets")
     led = shared.where("id > leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
-    compared = _verified(texts, led, shingle_words)
-    alike = F.col("similarity") >= min_similarity
-    classes = components(compared.where(alike).select("a", "b").union(copies))
+    classes = components(_links(texts, led, shingle_words, min_similarity).union(copies))
 
     # Documents unlike a bucket's leader, and in no class with it, meet the rest of the bucket.
     def with_class(df: DataFrame, column: str, name: str) -> DataFrame:
         known_classes = classes.select(F.col("a").alias(column), F.col("b").alias("_class"))
         return df.join(known_classes, column, "left").withColumn(name, F.coalesce("_class", column)).drop("_class")
 
-    unlike = with_class(with_class(compared.where(~alike), "a", "class_a"), "b", "class_b").where("class_a <> class_b")
-    unlike = saved(unlike.select("a", "b", "class_a"), "unlike")
-    if not unlike.isEmpty():
-        lone = shared.join(unlike.select(F.col("a").alias("id"), F.col("b").alias("leader"), "class_a"), ["id", "leader"]).select(F.col("id").alias("a"), "class_a", "bucket")
-        others = shared.where("id > leader").select(F.col("id").alias("b"), "bucket")
-        rest = with_class(lone.join(others, "bucket").where("a <> b").select("a", "b", "class_a").distinct(), "b", "class_b")
-        rest = rest.where("class_a <> class_b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-        more = _verified(texts, saved(rest, "rest"), shingle_words).where(alike).select("a", "b")
+    members = saved(with_class(shared.where("id > leader"), "id", "class"), "members")
+    lone = saved(with_class(members, "leader", "leader_class").where("class <> leader_class").select("id", "bucket", "class"), "lone")
+    if not lone.isEmpty():
+        bits = known.select("id", "bits")
+        others = members.join(lone.select("bucket").distinct(), "bucket", "left_semi")
+        left = lone.join(bits, "id").select(F.col("id").alias("a"), "bucket", F.col("class").alias("class_a"), F.col("bits").alias("bits_a"))
+        right = others.join(bits, "id").select(F.col("id").alias("b"), "bucket", F.col("class").alias("class_b"), F.col("bits").alias("bits_b"))
+        rest = left.join(right, "bucket").where("class_a <> class_b").where(_may_be_alike(bands * rows_per_band, min_similarity))
+        rest = saved(rest.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "rest")
+        more = _links(texts, rest, shingle_words, min_similarity)
         if not more.isEmpty():
             classes = components(classes.union(more))
 
