@@ -9,10 +9,10 @@ in a position with exactly that similarity as probability.
 The signatures are cut into bands; documents equal in a band share a bucket.
 In each bucket the smallest document stands for all: every other one is
 compared with it exactly, by multiset overlap. A document that turns out
-different from it then meets the bucket's documents of other classes. One bit
-of every signature position tells which of these may be alike, and only those
-are compared exactly. So no link that a band shows is lost, and a bucket of
-copies costs one comparison a copy.
+different from it is then compared with the bucket's documents of other
+classes, inside the tasks and in blocks of bounded size, which give back links
+only. So no link that a band shows is lost, and a bucket of copies costs
+one comparison a copy.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm import words
@@ -36,6 +36,8 @@ BANDS = 32
 ROWS_PER_BAND = 6
 #: Documents whose signatures are made together.
 DOCS_AT_ONCE = 100
+#: Shingles of a bucket's documents compared in one group, in bytes.
+PART_BYTES = 8 << 20
 
 _U = np.uint64
 
@@ -109,14 +111,13 @@ def _multisets(column: pa.Array, n: int) -> Iterator[tuple[int, np.ndarray, np.n
 
 
 def _sketch(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
-    """Per row its id, a fingerprint of its words in two parts, the hashes of its bands, and a bit of each signature position."""
+    """Per row its id, a fingerprint of its words in two parts, and the hashes of its bands."""
     factors = words.mix(np.arange(1, rows + 1, dtype=np.uint64)) | _U(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             size = batch.num_rows
             prints, found = np.zeros((size, 2), np.uint64), np.zeros((size, bands), np.uint64)
-            bits = np.zeros((size, 8 * _longs(bands * rows)), np.uint8)
             there = np.zeros(size, bool)
             texts = _multisets(batch.column(1), n)
             while group := list(islice(texts, DOCS_AT_ONCE)):
@@ -129,36 +130,15 @@ def _sketch(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
                     first = np.flatnonzero(np.concatenate(([True], runs[1:] != runs[:-1])))
                     sets.append((runs[first], np.diff(np.append(first, len(runs))).astype(np.float64)))
                 signatures = bag_signatures(sets, bands * rows)
-                packed = np.packbits((signatures & _U(1)).astype(bool), axis=1)
-                bits[rows_of, : packed.shape[1]] = packed
                 found[rows_of] = words.mix((signatures.reshape(-1, bands, rows) * factors).sum(axis=2) + np.arange(bands, dtype=np.uint64))
             gone = pa.array(~there)
-            lists = [
-                pa.compute.if_else(gone, None, pa.ListArray.from_arrays(pa.array(np.arange(size + 1, dtype=np.int32) * x.shape[1]), pa.array(x.reshape(-1))))
-                for x in (found.view(np.int64), bits.view(np.int64))
-            ]
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(size + 1, dtype=np.int32) * bands), pa.array(found.reshape(-1).view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(prints[:, k].copy().view(np.int64), mask=~there) for k in (0, 1)), *lists],
-                names=["id", "print1", "print2", "bands", "bits"],
+                [batch.column(0), *(pa.array(prints[:, k].copy().view(np.int64), mask=~there) for k in (0, 1)), pa.compute.if_else(gone, None, lists)],
+                names=["id", "print1", "print2", "bands"],
             )
 
-    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, print1 bigint, print2 bigint, bands array<bigint>, bits array<bigint>")
-
-
-def _longs(bits: int) -> int:
-    return -(-bits // 64)
-
-
-def _may_be_alike(size: int, min_similarity: float) -> Column:
-    """Whether ``bits_a`` and ``bits_b`` differ in no more places than alike texts do.
-
-    Signature positions that disagree still share their bit half of the time.
-    The bound lies 5.5 standard deviations above the mean at the least
-    similarity, which fewer than one pair in a million exceeds.
-    """
-    share = (1 - min_similarity) / 2
-    most = size * share + 5.5 * math.sqrt(size * share * (1 - share))
-    return sum(F.bit_count(F.col("bits_a")[k].bitwiseXOR(F.col("bits_b")[k])) for k in range(_longs(size))) <= most
+    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, print1 bigint, print2 bigint, bands array<bigint>")
 
 
 def _grams(docs: DataFrame, n: int) -> DataFrame:
@@ -195,17 +175,59 @@ def _similarities(pairs: DataFrame) -> DataFrame:
     return pairs.mapInArrow(run, f"a {kind}, b {kind}, similarity double")
 
 
-def _links(texts: DataFrame, pairs: DataFrame, n: int, min_similarity: float) -> DataFrame:
-    """The ``(a, b)`` pairs that are alike; texts are read again, only those in a pair."""
+def _saved_grams(texts: DataFrame, ids: DataFrame, n: int) -> DataFrame:
+    """Shingles of the texts with the given ids; texts are read again, and only these are kept."""
     # Merged at every size, so that the plan of a small trial shows what a large run moves.
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().hint("merge")
-    grams = saved(_grams(texts.join(needed, "id", "left_semi"), n).dropDuplicates(["id"]), "shingles")
+    return saved(_grams(texts.join(ids.distinct().hint("merge"), "id", "left_semi"), n).dropDuplicates(["id"]), "shingles")
+
+
+def _links(texts: DataFrame, pairs: DataFrame, n: int, min_similarity: float) -> DataFrame:
+    """The ``(a, b)`` pairs that are alike."""
+    grams = _saved_grams(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")), n)
     both = pairs.join(grams.select(F.col("id").alias("b"), F.col("grams").alias("grams_b")), "b")
     both = both.join(grams.select(F.col("id").alias("a"), F.col("grams").alias("grams_a")), "a")
     alike = _similarities(both.select("a", "b", "grams_a", "grams_b")).where(F.col("similarity") >= min_similarity)
     return saved(alike.select("a", "b"), "alike")
 
 
+def _compare_lone(table: pa.Table, min_similarity: float) -> pa.Table:
+    """Links of the lone documents in a table to documents of other classes, one for each class."""
+    grams = [np.frombuffer(x.as_buffer(), np.uint32) for x in table["grams"]]
+    sizes = np.array([len(x) for x in grams])
+    starts = np.cumsum(sizes) - sizes
+    kinds, codes = np.unique(np.concatenate(grams), return_inverse=True)
+    classes = table["class"].combine_chunks().dictionary_encode().indices.to_numpy()
+    own, left, right = np.zeros(len(kinds), np.int32), [], []
+    for k in np.flatnonzero(table["lone"].to_numpy()):
+        mine = codes[starts[k] : starts[k] + sizes[k]]
+        own[mine] = 1
+        shared = np.add.reduceat(own[codes], starts)
+        own[mine] = 0
+        alike = np.flatnonzero((shared >= min_similarity * (sizes + sizes[k] - shared)) & (classes != classes[k]))
+        alike = alike[np.unique(classes[alike], return_index=True)[1]]
+        left.extend([k] * len(alike))
+        right.extend(alike)
+    ids = table["id"].combine_chunks()
+    return pa.table({"a": ids.take(pa.array(left, pa.int64())), "b": ids.take(pa.array(right, pa.int64()))})
+
+
+def _links_in_buckets(texts: DataFrame, members: DataFrame, n: int, min_similarity: float) -> DataFrame:
+    """Links between each bucket's ``lone`` members and its members of other classes.
+
+    A bucket with many shingles is dealt into parts, and every two parts meet
+    in a group of their own, so that no group outgrows a task.
+    """
+    grams = _saved_grams(texts, members.select("id"), n)
+    sizes = members.join(grams.select("id", F.octet_length("grams").alias("size")), "id")
+    parts = sizes.groupBy("bucket").agg(F.ceil(F.sum("size") / PART_BYTES).cast("int").alias("parts"))
+    dealt = members.join(parts, "bucket").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).where("parts = 1 OR part <> other")
+    met = dealt.select("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "id", "class", "lone").join(grams, "id")
+    kind = members.schema["id"].dataType.simpleString()
+    found = met.groupBy("bucket", "low", "high").applyInArrow(lambda table: _compare_lone(table, min_similarity), f"a {kind}, b {kind}")
+    return saved(found.distinct(), "more_links")
+
+
 def near_duplicate_classes(
     docs: DataFrame,
     *,
@@ -249,16 +271,11 @@ def near_duplicate_classes(
         known_classes = classes.select(F.col("a").alias(column), F.col("b").alias("_class"))
         return df.join(known_classes, column, "left").withColumn(name, F.coalesce("_class", column)).drop("_class")
 
-    members = saved(with_class(shared.where("id > leader"), "id", "class"), "members")
-    lone = saved(with_class(members, "leader", "leader_class").where("class <> leader_class").select("id", "bucket", "class"), "lone")
-    if not lone.isEmpty():
-        bits = known.select("id", "bits")
-        others = members.join(lone.select("bucket").distinct(), "bucket", "left_semi")
-        left = lone.join(bits, "id").select(F.col("id").alias("a"), "bucket", F.col("class").alias("class_a"), F.col("bits").alias("bits_a"))
-        right = others.join(bits, "id").select(F.col("id").alias("b"), "bucket", F.col("class").alias("class_b"), F.col("bits").alias("bits_b"))
-        rest = left.join(right, "bucket").where("class_a <> class_b").where(_may_be_alike(bands * rows_per_band, min_similarity))
-        rest = saved(rest.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "rest")
-        more = _links(texts, rest, shingle_words, min_similarity)
+    members = with_class(with_class(shared.where("id > leader"), "id", "class"), "leader", "leader_class")
+    members = saved(members.select("id", "bucket", "class", (F.col("class") != F.col("leader_class")).alias("lone")), "members")
+    mixed = saved(members.groupBy("bucket").agg(F.max("lone").alias("lone"), F.min("class").alias("least"), F.max("class").alias("most")).where("lone AND least < most").select("bucket"), "mixed")
+    if not mixed.isEmpty():
+        more = _links_in_buckets(texts, members.join(mixed, "bucket", "left_semi"), shingle_words, min_similarity)
         if not more.isEmpty():
             classes = components(classes.union(more))
 
