@@ -121,3 +121,8 @@ def customer_profile_by_country_gender(spark: SparkSession, source_dir: str) ->
 def product_margin_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per current product: cost beside average realised unit price and the margin."""
     return reports.product_margin_report(layers(spark, source_dir))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product pairs that share two or more orders, with how much more often than by chance."""
+    return reports.products_bought_together(layers(spark, source_dir))

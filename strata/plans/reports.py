@@ -381,3 +381,28 @@ def product_margin_report(layers: Layers) -> DataFrame:
         "avg_price",
         (F.col("avg_price") - F.col("cost")).alias("margin"),
     )
+
+
+def products_bought_together(layers: Layers, min_orders: int = 2) -> DataFrame:
+    """Pairs of products that share at least ``min_orders`` orders, with their lift over chance.
+
+    A product counts once per order, and spellings that differ in case or
+    trailing spaces are one product. Lines without an order number or a
+    product are left out.
+    """
+    lines = layers.bronze["crm_sales_details"].where("sls_ord_num IS NOT NULL AND sls_prd_key IS NOT NULL")
+    bought = lines.select("sls_ord_num", nk("sls_prd_key").alias("product")).distinct()
+    orders = bought.groupBy("product").agg(_count().alias("orders"))
+    all_orders = lines.agg(F.count_distinct("sls_ord_num")).scalar()
+    a, b = (bought.withColumnRenamed("product", name) for name in ("product_a", "product_b"))
+    pairs = (
+        a.join(b, "sls_ord_num")
+        .where("product_a < product_b")
+        .groupBy("product_a", "product_b")
+        .agg(_count().alias("orders_together"))
+        .where(F.col("orders_together") >= min_orders)
+    )
+    for side in "ab":
+        pairs = pairs.join(orders.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
+    lift = F.col("orders_together").cast("double") * all_orders / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
