@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -31,6 +33,11 @@ def warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, WAREHOUSE_NAME)
 
 
+def own_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
+    """A new, empty warehouse, for jobs whose result depends on what their warehouse already holds."""
+    return Warehouse(spark, f"{WAREHOUSE_NAME}_{purpose}_{uuid.uuid4().hex[:8]}")
+
+
 def write_and_read(
     wh: Warehouse, df: DataFrame, layer: str, table: str, schema: StructType | None = None, **kwargs
 ) -> DataFrame:

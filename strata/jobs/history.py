@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata import schemas
 from strata.functions.keys import nk
-from strata.jobs.common import sources, warehouse, write_and_read
+from strata.jobs.common import own_warehouse, sources, warehouse, write_and_read
 from strata.plans import gold, history, silver
 from strata.sources import deliveries
 from strata.sources.deliveries import CUSTOMER_FEED
@@ -21,24 +20,17 @@ def _delivered_customers(spark: SparkSession, source_dir: str):
 def upsert_customer_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge delivered customers into silver so it equals a rebuild over bronze plus deliveries.
 
-    The winning raw row per id is kept as ``silver.crm_cust_info_winners``;
-    the merge re-decides only the ids a delivery touches, and the silver
-    table is republished from the winners. Rejected delivery lines go to
+    Silver is loaded from bronze first; the deliveries are then merged into
+    the stored table. Rejected delivery lines go to
     ``bronze.crm_cust_info_delivery_rejects``.
     """
-    wh = warehouse(spark)
-    src = sources(spark, source_dir)
-    winners = silver.earliest_customer_rows(src.crm_cust_info)
+    wh = own_warehouse(spark, "customers")
+    history.upsert_customers(wh, sources(spark, source_dir).crm_cust_info)
     version, rows = wh.stage(_delivered_customers(spark, source_dir), "bronze", "crm_cust_info_delivery_parse")
     wh.validate(version, rows)
     parsed = spark.table(version)
     wh.refresh_table(deliveries.rejected_rows(parsed), "bronze", "crm_cust_info_delivery_rejects")
-    incoming = deliveries.accepted_rows(parsed, CUSTOMER_FEED)
-    merged = history.merge_customers(winners, incoming)
-    winners_now = write_and_read(wh, merged, "silver", "crm_cust_info_winners", schemas.BRONZE["crm_cust_info"])
-    return write_and_read(
-        wh, history.silver_customers_from_winners(winners_now), "silver", "crm_cust_info", schemas.SILVER["crm_cust_info"]
-    )
+    return history.upsert_customers(wh, deliveries.accepted_rows(parsed, CUSTOMER_FEED))
 
 
 def customer_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,23 +59,17 @@ def stable_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     their keys; new ones get keys after the largest so far. Customers are
     keyed by id, products by normalised product number.
     """
-    wh = warehouse(spark)
+    wh = own_warehouse(spark, "keys")
     src = sources(spark, source_dir)
     s = silver.build_silver(src.all_bronze())
-    customers_first = s["crm_cust_info"].select(F.col("cst_id").cast("string").alias("natural_key"))
+    customers = s["crm_cust_info"].select(F.col("cst_id").cast("string").alias("natural_key"))
     products = gold.current_products(s["crm_prd_info"], s["erp_px_cat_g1v2"]).select(nk("prd_key").alias("natural_key"))
-
-    customer_map = write_and_read(wh, history.extend_key_map(None, customers_first, "initial"), "gold", "customer_key_map")
-    product_map = write_and_read(wh, history.extend_key_map(None, products, "initial"), "gold", "product_key_map")
     delivered = deliveries.accepted_rows(_delivered_customers(spark, source_dir), CUSTOMER_FEED)
-    merged = history.merge_customers(silver.earliest_customer_rows(src.crm_cust_info), delivered)
-    customers_second = merged.select(F.col("cst_id").cast("string").alias("natural_key"))
-    customer_map = write_and_read(
-        wh, history.extend_key_map(customer_map, customers_second, "deliveries"), "gold", "customer_key_map"
-    )
-    product_map = write_and_read(
-        wh, history.extend_key_map(product_map, products, "deliveries"), "gold", "product_key_map"
-    )
+    arrived = delivered.select(F.col("cst_id").cast("string").alias("natural_key"))
+
+    history.refresh_key_map(wh, "customer_key_map", customers, "initial")
+    product_map = history.refresh_key_map(wh, "product_key_map", products, "initial")
+    customer_map = history.refresh_key_map(wh, "customer_key_map", arrived, "deliveries")
     return customer_map.select(F.lit("customer").alias("entity"), "*").unionByName(
         product_map.select(F.lit("product").alias("entity"), "*")
     )

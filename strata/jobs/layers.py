@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strata import schemas
-from strata.jobs.common import silver_frames, sources, star, warehouse, write_and_read
+from strata.jobs.common import own_warehouse, silver_frames, sources, star, warehouse, write_and_read
 from strata.plans import catalog, gold, pipeline, silver
 
 
@@ -90,6 +92,23 @@ def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.load_silver(spark, warehouse(spark), sources(spark, source_dir).all_bronze())
 
 
+def expire_table_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load silver on three days, then free all but the two newest versions of each table."""
+    wh = own_warehouse(spark, "versions")
+    loaded_at: dict[str, dt.datetime] = {}
+    for day in range(3):
+        load_ts = silver.LOAD_TS + dt.timedelta(days=day)
+        pipeline.load_silver(spark, wh, sources(spark, source_dir).all_bronze(), load_ts=load_ts)
+        loaded_at |= {wh.current_version("silver", t): load_ts for t in schemas.SILVER_TABLES}
+    rows = []
+    for table in schemas.SILVER_TABLES:
+        before = wh.stored_versions("silver", table)
+        wh.expire_versions("silver", table, keep=2)
+        left = wh.stored_versions("silver", table)
+        rows.append((table, len(before), len(left), min(loaded_at[v] for v in left), wh.table("silver", table).count()))
+    return spark.createDataFrame(rows, "table_name string, versions_before int, versions_after int, oldest_load timestamp_ntz, rows bigint")
+
+
 def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build silver from the raw tables, then publish the gold star schema; rows per object."""
     wh = warehouse(spark)

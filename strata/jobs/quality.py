@@ -155,3 +155,10 @@ def dq_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
         [(lambda n=n: wh.refresh_table(checks.SCORECARD_CHECKS[n](run), "quality", n)) for n in names]
     )
     return spark.createDataFrame([(n, c, c == 0) for n, c in zip(names, counts)], SCORECARD_SCHEMA)
+
+
+def check_silver_repairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows breaking each rule before and after the silver load; those left are kept as ``silver.unrepaired_rows``."""
+    run = layers(spark, source_dir)
+    warehouse(spark).refresh_table(checks.unrepaired_rows(run), "silver", "unrepaired_rows")
+    return checks.check_silver_repairs(run)

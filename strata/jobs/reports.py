@@ -126,3 +126,8 @@ def product_margin_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product pairs that share two or more orders, with how much more often than by chance."""
     return reports.products_bought_together(layers(spark, source_dir))
+
+
+def historical_sales_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, cost and margin per order month and category, at the cost valid on each order date."""
+    return reports.historical_sales_margin(layers(spark, source_dir))

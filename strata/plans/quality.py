@@ -9,6 +9,8 @@ of the star read gold.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -282,3 +284,60 @@ SCORECARD_CHECKS = {
     "check_overlapping_versions": check_overlapping_versions,
     "find_repeated_sales_lines": find_repeated_sales_lines,
 }
+
+
+def _leading_space(*columns: str) -> F.Column:
+    """Whether a value starts with a space but is not all spaces."""
+    found = [F.coalesce(F.startswith(F.col(c), F.lit(" ")) & (F.trim(c) != ""), F.lit(False)) for c in columns]
+    return reduce(or_, found)
+
+
+def _repair_rules(as_of: dt.date) -> dict[str, dict[str, F.Column]]:
+    """Per table, the rows that the silver load should have repaired."""
+    no_gender = lambda c: F.col(c).isNull() | ~F.col(c).isin("Female", "Male", "N/A")
+    measures = ["sls_sales", "sls_quantity", "sls_price"]
+    inexact = F.col("sls_sales") != F.col("sls_quantity").cast("bigint") * F.col("sls_price")
+    return {
+        "crm_cust_info": {"leading_space": _leading_space("cst_key", "cst_lastname"), "gender": no_gender("cst_gndr")},
+        "crm_prd_info": {"leading_space": _leading_space("prd_nm"), "validity": F.col("prd_end_dt") < F.col("prd_start_dt")},
+        "crm_sales_details": {"measures": reduce(or_, (F.col(c).isNull() | (F.col(c) <= 0) for c in measures)) | inexact},
+        "erp_cust_az12": {"gender": no_gender("gen"), "birthdate": F.col("bdate") > F.lit(as_of)},
+        "erp_px_cat_g1v2": {"leading_space": _leading_space("cat", "subcat", "maintenance")},
+    }
+
+
+UNIQUE_IDS = {"crm_cust_info": "cst_id", "crm_prd_info": "prd_id"}
+
+
+def _breach_counts(tables: dict[str, DataFrame], rules: dict[str, dict[str, F.Column]], name: str) -> DataFrame:
+    """Rows breaking each rule as ``name``; one pass a table, and one for each unique id."""
+    parts = []
+    for table, checks in rules.items():
+        counted = tables[table].agg(*(F.count_if(rule).alias(check) for check, rule in checks.items()))
+        each = F.explode(F.array(*(F.struct(F.lit(c).alias("check_name"), F.col(c).alias(name)) for c in checks)))
+        parts.append(counted.select(each.alias("x")).select("x.check_name", F.lit(table).alias("table_name"), f"x.{name}"))
+    for table, key in UNIQUE_IDS.items():
+        bad = F.when(F.col(key).isNull() | (F.col("count") > 1), F.col("count")).otherwise(0)
+        counted = tables[table].groupBy(key).count().agg(F.coalesce(F.sum(bad), F.lit(0)).alias(name))
+        parts.append(counted.select(F.lit("key").alias("check_name"), F.lit(table).alias("table_name"), name))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def check_silver_repairs(layers: Layers) -> DataFrame:
+    """Rows breaking each rule in bronze and in silver: what the silver load repaired."""
+    rules = _repair_rules(layers.as_of)
+    before, after = _breach_counts(layers.bronze, rules, "bronze_rows"), _breach_counts(layers.silver, rules, "silver_rows")
+    return before.join(after, ["check_name", "table_name"])
+
+
+def unrepaired_rows(layers: Layers) -> DataFrame:
+    """Silver rows that still break a rule, as JSON, with the rule and the table."""
+    found = [(check, table, layers.silver[table].where(rule)) for table, checks in _repair_rules(layers.as_of).items() for check, rule in checks.items()]
+    for table, key in UNIQUE_IDS.items():
+        rows = layers.silver[table]
+        repeated = rows.groupBy(key).count().where("count > 1").select(key)
+        found += [("key", table, rows.where(F.col(key).isNull())), ("key", table, rows.join(repeated, key, "left_semi"))]
+    return reduce(
+        DataFrame.unionByName,
+        (df.select(F.lit(check).alias("check_name"), F.lit(table).alias("table_name"), F.to_json(F.struct("*")).alias("row")) for check, table, df in found),
+    )

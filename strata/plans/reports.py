@@ -406,3 +406,42 @@ def products_bought_together(layers: Layers, min_orders: int = 2) -> DataFrame:
         pairs = pairs.join(orders.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
     lift = F.col("orders_together").cast("double") * all_orders / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return pairs.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def historical_sales_margin(layers: Layers) -> DataFrame:
+    """Sales, cost and margin per order month and category, each line at the cost valid on its order date.
+
+    A line's product version is the one that started last up to its order
+    date. Sales are first summed per product and day, and versions become
+    ranges that do not overlap, so each sum meets one version at most and a
+    best seller brings no more rows than there are days.
+    """
+    latest = F.max(F.struct("prd_id", "prd_cost", "cat_id")).alias("version")
+    starts = (
+        layers.silver["crm_prd_info"].where(F.col("prd_start_dt").isNotNull())
+        .groupBy(nk("prd_key").alias("number"), F.col("prd_start_dt").alias("since")).agg(latest)
+    )
+    until = F.lead("since").over(Window.partitionBy("number").orderBy("since"))
+    versions = starts.select("number", "since", until.alias("until"), "version.prd_cost", "version.cat_id")
+    sales, quantity = F.col("sls_sales").cast("bigint"), F.col("sls_quantity").cast("bigint")
+    daily = (
+        layers.silver["crm_sales_details"].groupBy(nk("sls_prd_key").alias("product"), F.col("sls_order_dt").alias("day"))
+        .agg(
+            _count().alias("lines"),
+            F.sum(sales).alias("sales"),
+            F.sum(quantity).alias("quantity"),
+            F.sum(F.when(quantity.isNotNull(), sales)).alias("known_sales"),
+            F.sum(F.when(sales.isNotNull(), quantity)).alias("known_quantity"),
+        )
+    )
+    valid = (F.col("product") == F.col("number")) & (F.col("day") >= F.col("since")) & (F.col("until").isNull() | (F.col("day") < F.col("until")))
+    return (
+        daily.join(versions, valid, "left")
+        .groupBy(month_start("day").alias("order_month"), F.col("cat_id").alias("category_id"))
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.sum("sales").alias("sales"),
+            F.sum(F.col("quantity") * F.col("prd_cost")).alias("cost"),
+            F.sum(F.col("known_sales") - F.col("known_quantity") * F.col("prd_cost")).alias("margin"),
+        )
+    )

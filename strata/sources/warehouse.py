@@ -12,8 +12,8 @@ table readers use:
    version in one ``CREATE OR REPLACE VIEW`` statement.
 
 Readers see either the old or the new contents, never a half-written table,
-and a failed load keeps the previous version. Versions are never removed by
-a refresh: retention of old versions is an operations decision.
+and a failed load keeps the previous version. A refresh never removes
+versions; :meth:`Warehouse.expire_versions` does, as a step of its own.
 """
 
 from __future__ import annotations
@@ -56,7 +56,7 @@ class Warehouse:
         self.spark = spark
         self.name = name
         self.run_id = run_id or new_run_id()
-        self._staged: dict[str, int] = {}
+        self._written: dict[str, list[str]] = {}
 
     def database(self, layer: str) -> str:
         if layer not in LAYERS and not layer.isidentifier():
@@ -92,9 +92,10 @@ class Warehouse:
         """Write ``df`` to a new version table; return its name and row count."""
         db = self.ensure_layer(layer)
         # A run may replace one table several times; each write gets its own version.
-        n = self._staged.get(f"{db}.{table}", 0) + 1
-        self._staged[f"{db}.{table}"] = n
+        written = self._written.setdefault(f"{db}.{table}", [])
+        n = len(written) + 1
         version = f"{db}.{table}__{self.run_id}" + (f"_{n}" if n > 1 else "")
+        written.append(version)
         data = conform(df, schema) if schema is not None else df
         seen = Observation(f"stage_{layer}_{table}_{self.run_id}")
         data.observe(seen, F.count(F.lit(1)).alias("rows")).write.format("parquet").saveAsTable(version)
@@ -211,6 +212,27 @@ class Warehouse:
         self.publish(layer, table, version, comments, description)
         return rows
 
+    def stored_versions(self, layer: str, table: str) -> list[str]:
+        """Versions of a table that this run wrote and that are still stored, oldest first."""
+        written = self._written.get(self.qualified(layer, table), [])
+        return [v for v in written if self.spark.catalog.tableExists(v)]
+
+    def expire_versions(self, layer: str, table: str, keep: int = 2) -> list[str]:
+        """Delete a table's older versions with their files, so that ``keep`` are left; returns those deleted.
+
+        The version that readers see always stays and counts as one of them.
+        Only versions that this run wrote are touched: other runs may still
+        be reading or checking theirs.
+        """
+        if keep < 1:
+            raise ValueError("the current version cannot be expired")
+        current = self.current_version(layer, table)
+        former = [v for v in self.stored_versions(layer, table) if v != current]
+        expired = former[: max(len(former) - (keep - 1), 0)]
+        for version in expired:
+            self.spark.sql(f"DROP TABLE {version}")
+        return expired
+
     def append_table(
         self,
         df: DataFrame,

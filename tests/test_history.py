@@ -1,10 +1,14 @@
 """Customer merge, version history and stable keys."""
 
+import datetime as dt
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
 from strata.jobs import history as history_jobs
 from strata.plans import history, silver
+from strata.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
 
 
@@ -31,8 +35,6 @@ def _sorted(df):
 
 
 def test_merge_is_order_free_and_idempotent(spark):
-    import datetime as dt
-
     d = dt.date
     # Made-up customers for the test.
     base = _rows(spark, [(1, "AW1", "Ana", "Diaz", "S", "F", d(2020, 1, 1)), (2, "AW2", "Bo", "Li", "M", None, None)])
@@ -73,3 +75,22 @@ def test_customer_dimension_history_has_one_current_version_per_customer(spark,
     assert keys == list(range(1, len(keys) + 1))
     current = dim.where("is_current").select("customer_id", "version").distinct()
     assert current.count() == dim.select("customer_id").distinct().count()
+
+
+def test_merging_in_several_calls_equals_a_rebuild(spark):
+    d = dt.date
+    # Made-up customers for the test.
+    first = _rows(spark, [(1, "AW1", "Ana", "Diaz", "S", "F", d(2020, 1, 1)), (2, "AW2", " Bo", "Li", "M", None, None)])
+    second = _rows(spark, [(1, "AW1", "Ana", "Early", "M", "F", d(2019, 1, 1)), (3, "AW3", "Cy", "New", "S", "M", d(2024, 1, 1))])
+    name = f"merge_{uuid.uuid4().hex[:8]}"
+    for rows in (first, second, second):
+        merged = history.upsert_customers(Warehouse(spark, name), rows)
+    assert _sorted(merged) == _sorted(silver.silver_customers(first.unionByName(second)))
+
+
+def test_keys_survive_calls_with_other_members(spark):
+    members = lambda *keys: spark.createDataFrame([(k,) for k in keys], "natural_key string")
+    name = f"keys_{uuid.uuid4().hex[:8]}"
+    history.refresh_key_map(Warehouse(spark, name), "key_map", members("b", "d", None), "one")
+    keys = history.refresh_key_map(Warehouse(spark, name), "key_map", members("a", "d", "c"), "two")
+    assert _sorted(keys) == [("a", 3, "two"), ("b", 1, "one"), ("c", 4, "two"), ("d", 2, "one")]

@@ -1,11 +1,15 @@
 """Silver and gold jobs agree with their reference SQL on the dirty test tables."""
 
+import datetime as dt
+import uuid
+
 import pytest
 
 from strata.functions.keys import nk
 from strata.jobs import layers
 from strata.jobs.common import layers as run_layers
 from strata.plans import gold
+from strata.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
 
 LAYER_JOBS = [
@@ -40,3 +44,19 @@ def test_fact_keeps_every_line_when_lookup_keys_are_unique(spark, sf001):
     customers = st.dim_customers.dropDuplicates(["customer_id"])
     fact = gold.fact_sales(run.silver["crm_sales_details"], products, customers)
     assert fact.count() == run.silver["crm_sales_details"].count()
+
+
+def test_expiry_keeps_the_two_newest_versions(spark, sf0001):
+    rows = {r.table_name: r for r in layers.expire_table_versions(spark, sf0001).collect()}
+    sizes = {r.table_name: r.rows for r in layers.load_silver(spark, sf0001).collect()}
+    assert {name: r.rows for name, r in rows.items()} == sizes
+    assert {(r.versions_before, r.versions_after, r.oldest_load) for r in rows.values()} == {(3, 2, dt.datetime(2025, 1, 2))}
+
+
+def test_expiry_never_removes_what_readers_see(spark):
+    wh = Warehouse(spark, f"expiry_{uuid.uuid4().hex[:8]}")
+    wh.refresh_table(spark.range(3), "silver", "numbers")
+    for _ in range(2):
+        wh.stage(spark.range(5), "silver", "numbers")
+    assert len(wh.expire_versions("silver", "numbers", keep=1)) == 2 and wh.expire_versions("silver", "numbers", keep=1) == []
+    assert wh.table("silver", "numbers").count() == 3

@@ -13,7 +13,7 @@ QUALITY_JOBS = [
     "check_fact_foreign_keys", "check_date_order", "check_sales_consistency",
     "check_overlapping_versions", "find_repeated_sales_lines", "audit_date_repair",
     "check_products_without_category", "unmatched_erp_customers", "quarantine_silver_customers",
-    "dq_scorecard",
+    "dq_scorecard", "check_silver_repairs",
 ]
 
 
@@ -22,7 +22,7 @@ def test_quality_job_matches_reference(spark, sf001, name):
     assert_same_rows(getattr(quality, name)(spark, sf001), sf001, name)
 
 
-@pytest.mark.parametrize("name", ["check_customer_ids", "check_whitespace", "check_overlapping_versions", "dq_scorecard"])
+@pytest.mark.parametrize("name", ["check_customer_ids", "check_whitespace", "check_overlapping_versions", "dq_scorecard", "check_silver_repairs"])
 def test_quality_job_on_odd_rows(spark, odd, name):
     assert_same_rows(getattr(quality, name)(spark, odd), odd, name)
 

@@ -17,7 +17,7 @@ REPORT_JOBS = [
     "basket_size_distribution", "orders_per_customer_distribution", "repeat_customer_rate_by_year",
     "average_order_value_by_month", "customer_concentration", "sales_by_gender_marital", "sales_by_age_band",
     "product_line_mix_by_year", "customer_profile_by_country_gender", "product_margin_report", "sales_by_order_status",
-    "products_bought_together",
+    "products_bought_together", "historical_sales_margin",
 ]
 
 
@@ -27,7 +27,7 @@ def test_report_matches_reference(spark, sf001, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["top_products_per_category", "cohort_retention", "sales_by_age_band", "sales_by_order_status", "products_bought_together"]
+    "name", ["top_products_per_category", "cohort_retention", "sales_by_age_band", "sales_by_order_status", "products_bought_together", "historical_sales_margin"]
 )
 def test_report_on_odd_rows(spark, odd, name):
     assert_same_rows(getattr(reports, name)(spark, odd), odd, name)
@@ -51,3 +51,29 @@ def test_order_status_on_built_lines(spark):
         (jan, "on_time", 1, 100), (jan, "late", 1, 50), (jan, "unshipped", 1, 30), (jan, "no_due_date", 1, 20),
         (None, "late", 1, 10), (feb, "on_time", 1, 5),
     }
+
+
+def test_margin_uses_the_cost_valid_on_the_order_date(spark):
+    # Made-up product versions and sales lines.
+    day = lambda y, m, d: dt.datetime(y, m, d)
+    versions = [
+        (1, "BK-RD-P1", "Bike", 10, "R", day(2023, 1, 1), None),
+        (2, "BK-RD-P1", "Bike", 20, "R", day(2024, 1, 15), None),
+        (3, "BK-MT-P1", "Bike", 25, "R", day(2024, 1, 15), None),
+    ]
+    lines = [
+        ("SO1", "p1 ", 1, 20240114, 0, 0, 100, 2, 50),
+        ("SO2", "P1", 1, 20240115, 0, 0, 100, 2, 50),
+        ("SO3", "P1", 1, 20221231, 0, 0, 30, 1, 30),
+        ("SO4", "P1", 1, 0, 0, 0, 40, 1, 40),
+        ("SO5", None, 1, 20240120, 0, 0, 7, 1, 7),
+    ]
+    bronze = {name: spark.createDataFrame([], schema) for name, schema in BRONZE.items()}
+    bronze["crm_prd_info"] = spark.createDataFrame(versions, BRONZE["crm_prd_info"])
+    bronze["crm_sales_details"] = spark.createDataFrame(lines, BRONZE["crm_sales_details"])
+    got = {tuple(r) for r in report_plans.historical_sales_margin(Layers(bronze)).collect()}
+    jan = dt.date(2024, 1, 1)
+    assert got == {
+        (jan, "BK_RD", 1, 100, 20, 80), (jan, "BK_MT", 1, 100, 50, 50), (jan, None, 1, 7, None, None),
+        (dt.date(2022, 12, 1), None, 1, 30, None, None), (None, None, 1, 40, None, None),
+    }
