@@ -23,18 +23,22 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.union(least.select("a", F.col("least").alias("b"))).distinct()
 
 
-def components(edges: DataFrame) -> DataFrame:
+def components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """``(a, b)`` links in, ``(a, b)`` out: each node that is not its component's smallest, with that smallest node.
 
     Each round contracts the stars around all nodes at once, with partial
     minima and equi-joins only, and is saved; links of one star need one or
     two rounds. Links of a node to itself or to NULL are ignored.
+
+    After ``max_rounds`` the links join the same nodes as before, but a node
+    may still have several, or one to a node that is not its smallest.
     """
     now = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b AND a IS NOT NULL AND b IS NOT NULL").distinct()
-    now, before = saved(now, "links"), None
-    while True:
+    now, before, rounds = saved(now, "links"), None, 0
+    while rounds != max_rounds:
         mark = now.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first()
         if mark == before or mark[0] == 0:
             return now
         before = mark
-        now = saved(_small_star(_large_star(now)), "links")
+        now, rounds = saved(_small_star(_large_star(now)), "links"), rounds + 1
+    return now

@@ -264,11 +264,14 @@ def near_duplicate_classes(
     buckets = entries.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last").select("bucket", "leader")
     shared = saved(entries.join(buckets, "bucket"), "buckets")
     led = shared.where("id > leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
-    classes = components(_links(texts, led, shingle_words, min_similarity).union(copies))
+    links = components(_links(texts, led, shingle_words, min_similarity).union(copies), max_rounds=1)
+
+    # Equal labels mean one class; what is not yet contracted only costs more comparisons below.
+    labels = saved(links.groupBy("a").agg(F.min("b").alias("b")), "labels")
 
     # Documents unlike a bucket's leader, and in no class with it, meet the rest of the bucket.
     def with_class(df: DataFrame, column: str, name: str) -> DataFrame:
-        known_classes = classes.select(F.col("a").alias(column), F.col("b").alias("_class"))
+        known_classes = labels.select(F.col("a").alias(column), F.col("b").alias("_class"))
         return df.join(known_classes, column, "left").withColumn(name, F.coalesce("_class", column)).drop("_class")
 
     members = with_class(with_class(shared.where("id > leader"), "id", "class"), "leader", "leader_class")
@@ -276,8 +279,8 @@ def near_duplicate_classes(
     mixed = saved(members.groupBy("bucket").agg(F.max("lone").alias("lone"), F.min("class").alias("least"), F.max("class").alias("most")).where("lone AND least < most").select("bucket"), "mixed")
     if not mixed.isEmpty():
         more = _links_in_buckets(texts, members.join(mixed, "bucket", "left_semi"), shingle_words, min_similarity)
-        if not more.isEmpty():
-            classes = components(classes.union(more))
+        links = links.union(more)
 
+    classes = components(links)
     out = texts.select("id").join(classes.withColumnRenamed("a", "id"), "id", "left")
     return out.select(F.col("id").alias(id_col), F.coalesce("b", "id").alias("class_id"))
