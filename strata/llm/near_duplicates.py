@@ -191,12 +191,15 @@ def _links(texts: DataFrame, pairs: DataFrame, n: int, min_similarity: float) ->
 
 
 def _compare_lone(table: pa.Table, min_similarity: float) -> pa.Table:
-    """Links of the lone documents in a table to documents of other classes, one for each class."""
+    """Links of the lone documents in a table to documents of other classes, one for each class.
+
+    Linked classes are one from then on, so there are fewer links than classes.
+    """
     grams = [np.frombuffer(x.as_buffer(), np.uint32) for x in table["grams"]]
     sizes = np.array([len(x) for x in grams])
     starts = np.cumsum(sizes) - sizes
     kinds, codes = np.unique(np.concatenate(grams), return_inverse=True)
-    classes = table["class"].combine_chunks().dictionary_encode().indices.to_numpy()
+    classes = table["class"].combine_chunks().dictionary_encode().indices.to_numpy().copy()
     own, left, right = np.zeros(len(kinds), np.int32), [], []
     for k in np.flatnonzero(table["lone"].to_numpy()):
         mine = codes[starts[k] : starts[k] + sizes[k]]
@@ -207,6 +210,7 @@ def _compare_lone(table: pa.Table, min_similarity: float) -> pa.Table:
         alike = alike[np.unique(classes[alike], return_index=True)[1]]
         left.extend([k] * len(alike))
         right.extend(alike)
+        classes[np.isin(classes, classes[alike])] = classes[k]
     ids = table["id"].combine_chunks()
     return pa.table({"a": ids.take(pa.array(left, pa.int64())), "b": ids.take(pa.array(right, pa.int64()))})
 
