@@ -7,23 +7,31 @@ predicts the band from the text so far, and the counts give the word within it.
 So every word of the corpus has a probability of its own, and one slot is left
 for all that never occurred.
 
+The recurrent weights learn from every training text. Texts are joined and cut
+into pieces of equal length, so a long one is only more pieces. In each of a few
+rounds, tasks go on from the same weights with their own pieces, and the mean of
+what they learnt, weighted by tokens, begins the next round.
+
 Frequent words' counts go to every task; the size of that table is bounded. The
 rest, and unknown words, are looked up by a join.
 """
 
 from __future__ import annotations
 
+import copy
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm import words
 from strata.llm.recurrent import GatedModel
-from strata.llm.store import chosen_rows, saved
+from strata.llm.store import saved
 
 #: Words whose counts are sent to every task at most (16 bytes each).
 SENT_WORDS = 1_000_000
@@ -31,8 +39,12 @@ SENT_WORDS = 1_000_000
 OWN_SYMBOLS, CLASS_WORDS = 992, 32
 #: Bands of the other words sent; one more holds all words that are not.
 BANDS = 8
-#: Documents that the recurrent weights are trained on at most, and their tokens.
-MAX_TRAINING_DOCS, MAX_TRAINING_TOKENS = 2000, 1_000_000
+#: Tokens of a training piece, pieces that a task reads side by side, and rounds of training.
+PIECE_TOKENS, SIDE_BY_SIDE, ROUNDS = 1024, 256, 4
+#: A smaller corpus is read several times, until so many tokens are read or it was read MAX_PASSES times.
+LEAST_READ, MAX_PASSES = 4_000_000, 16
+#: Parts in which trained weights are averaged.
+SLICES = 8
 SMOOTHING = 0.1
 #: Text that a task scores at once.
 PART_BYTES = 12 << 20
@@ -120,12 +132,64 @@ def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.slice(at, rows)
 
 
-def _read_texts(docs: DataFrame, vocabulary: Vocabulary, model: GatedModel) -> DataFrame:
+def _training_pieces(texts: DataFrame, sent: Broadcast) -> DataFrame:
+    """All texts as ``symbols``, in numbered pieces; each begins with the symbol before it, which is not counted in it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, number = sent.value, TaskContext.get().partitionId()
+        left = np.zeros(1, np.uint16)
+        for batch in (part for whole in batches for part in _parts(whole)):
+            left = np.concatenate([left, vocabulary.symbols_of(vocabulary.read(batch.column(0))[0]).astype(np.uint16)])
+            whole = (len(left) - 1) // PIECE_TOKENS
+            pieces = [left[k * PIECE_TOKENS : (k + 1) * PIECE_TOKENS + 1].tobytes() for k in range(whole)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(number, number + whole)), pa.array(pieces, pa.binary())], names=["number", "symbols"])
+            left, number = left[whole * PIECE_TOKENS :], number + whole
+        if len(left) > 1:
+            yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([left.tobytes()])], names=["number", "symbols"])
+
+    return texts.select("text").mapInArrow(run, "number bigint, symbols binary")
+
+
+def _train(model: GatedModel, pieces: DataFrame, tokens: int) -> None:
+    """Train ``model`` on all pieces, in tasks; each is read as often as the others."""
+    passes = min(MAX_PASSES, math.ceil(LEAST_READ / max(tokens, 1)))
+    repeats = max(1, passes // ROUNDS)
+
+    def mean(parts: pa.Table) -> pa.Table:
+        learnt = parts["learnt"].to_numpy()
+        total = sum(np.frombuffer(x.as_py(), np.float32) * float(n) for x, n in zip(parts["weights"], learnt))
+        return pa.table({"slice": parts["slice"][:1], "weights": [(total / learnt.sum()).astype(np.float32).tobytes()]})
+
+    for turn in range(ROUNDS):
+        rate = 0.01 * (1 - turn / ROUNDS)
+        sent = pieces.sparkSession.sparkContext.broadcast(model)
+
+        def run(batches: Iterator[pa.RecordBatch], sent: Broadcast = sent, rate: float = rate) -> Iterator[pa.RecordBatch]:
+            def groups() -> Iterator[list[np.ndarray]]:
+                for batch in batches:
+                    for at in range(0, batch.num_rows, SIDE_BY_SIDE):
+                        group = [np.frombuffer(x.as_py(), np.uint16) for x in batch.column(0)[at : at + SIDE_BY_SIDE]]
+                        for _ in range(repeats):
+                            yield group
+
+            own = copy.deepcopy(sent.value)
+            if learnt := own.train(groups(), 0, rate):
+                weights = [x.tobytes() for x in np.array_split(own.vector(), SLICES)]
+                yield pa.RecordBatch.from_arrays([pa.array(range(SLICES)), pa.array([learnt] * SLICES), pa.array(weights)], names=["slice", "learnt", "weights"])
+
+        due = pieces.where((F.col("number") + turn) % ROUNDS < passes).select("symbols")
+        trained = due.mapInArrow(run, "slice bigint, learnt bigint, weights binary")
+        means = trained.groupBy("slice").applyInArrow(mean, "slice bigint, weights binary").collect()
+        if means:
+            model.take(np.concatenate([np.frombuffer(x["weights"], np.float32) for x in sorted(means)]))
+
+
+def _read_texts(docs: DataFrame, sent: Broadcast, model: GatedModel) -> DataFrame:
     """Per row what the tasks know: sums over the words in the table, the model's score, and the other words."""
-    sent = docs.sparkSession.sparkContext.broadcast((vocabulary, model))
+    trained = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, model = sent.value
+        vocabulary, model = sent.value, trained.value
         for batch in (part for whole in batches for part in _parts(whole)):
             hashes, offsets = vocabulary.read(batch.column(1))
             at, there = vocabulary.find(hashes)
@@ -142,12 +206,11 @@ def _read_texts(docs: DataFrame, vocabulary: Vocabulary, model: GatedModel) -> D
     return docs.mapInArrow(run, f"id {kind}, tokens bigint, known bigint, logs double, context double, others array<bigint>")
 
 
-def score_texts(docs: DataFrame, training: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", max_training_docs: int = MAX_TRAINING_DOCS) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probabilities of every whole text, by the words' frequencies alone and by the recurrent model.
 
-    Counts are taken from all of ``training``; the recurrent weights are
-    trained on at most ``max_training_docs`` of its texts. Returns per input
-    row: the id, ``n_tokens`` (words and the end), ``n_known`` (tokens seen in
+    Counts are taken from all of ``training``, and the recurrent weights are
+    trained on all of its texts. Returns per input row: the id, ``n_tokens`` (words and the end), ``n_known`` (tokens seen in
     training), ``train_tokens``, ``base_score`` (smoothed frequencies, one slot
     for all unseen words) and ``score``.
 
@@ -156,7 +219,7 @@ def score_texts(docs: DataFrame, training: DataFrame, *, id_col: str = "doc_id",
     gives no rows. Without training texts all tokens are unknown.
     """
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
-    learnt = training.select(training[id_col].alias("id"), training[text_col].alias("text"))
+    learnt = training.select(training[text_col].alias("text"))
     counts = saved(_count_words(learnt), "words")
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
 
@@ -177,13 +240,10 @@ def score_texts(docs: DataFrame, training: DataFrame, *, id_col: str = "doc_id",
 
     model = GatedModel(vocabulary.class_of, vocabulary.member_of)
     model.start(vocabulary.symbol_counts)
-    trained_docs = int(vocabulary.counts[vocabulary.keys == END][0])
-    chosen = chosen_rows(learnt, F.xxhash64("id"), trained_docs, max_training_docs).toArrow()
-    hashes, offsets = vocabulary.read(chosen["text"].combine_chunks()) if len(chosen) else (np.zeros(0, np.uint64), np.zeros(1, np.int64))
-    last = int(np.searchsorted(offsets, MAX_TRAINING_TOKENS, "right")) - 1
-    model.train([vocabulary.symbols_of(hashes[: offsets[last]])], 0)
+    sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    _train(model, saved(_training_pieces(learnt, sent), "pieces"), total)
 
-    read = saved(_read_texts(texts, vocabulary, model).withColumn("row", F.monotonically_increasing_id()), "texts")
+    read = saved(_read_texts(texts, sent, model).withColumn("row", F.monotonically_increasing_id()), "texts")
     others = read.select("row", F.explode("others").alias("word")).join(rest, "word", "left")
     seen = others.groupBy("row").agg(F.count("count").alias("more_known"), F.sum(F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)).alias("more_logs"))
     everything = float(np.log10(total + SMOOTHING * (distinct + 1)))

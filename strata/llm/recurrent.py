@@ -3,16 +3,17 @@
 The network reads symbols and predicts the next word's class, and for classes
 of frequent words also the word within the class. It is trained by
 backpropagation through windows of fixed length; the state carries on from
-window to window.
+window to window. Weights trained apart on parts of a corpus can be averaged.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 HIDDEN = 24
 WINDOW = 32
-STREAMS = 64
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -74,64 +75,95 @@ class GatedModel:
                 out[own] += inner[np.arange(len(own)), self.member_of[targets[own]]] - np.log(np.exp(inner).sum(axis=1))
         return out
 
-    def train(self, texts: list[np.ndarray], end: int, epochs: int = 4, rate: float = 0.01) -> None:
-        """Adam over windows of parallel streams; ``end`` closes each text and clears the state."""
-        stream = np.concatenate(texts) if texts else np.zeros(0, np.int64)
-        width = (len(stream) - 1) // STREAMS
-        if width < 1:
-            return
-        inputs, targets = stream[: width * STREAMS].reshape(STREAMS, width), stream[1 : width * STREAMS + 1].reshape(STREAMS, width)
+    def vector(self) -> np.ndarray:
+        """All weights as one row of numbers."""
+        return np.concatenate([w.ravel() for w in self.weights.values()])
+
+    def take(self, vector: np.ndarray) -> None:
+        """Replace all weights by those of a :meth:`vector`."""
+        ends = np.cumsum([w.size for w in self.weights.values()])
+        for (name, old), new in zip(self.weights.items(), np.split(vector, ends[:-1])):
+            self.weights[name] = new.reshape(old.shape).astype(np.float32)
+
+    def train(self, pieces: Iterable[list[np.ndarray]], end: int, rate: float = 0.01) -> int:
+        """Adam over groups of pieces that are read side by side; returns the number of symbols learnt.
+
+        The first symbol of each piece is only read, all others are predicted.
+        ``end`` closes each text and clears the state.
+        """
         moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.weights.items()}
-        done, steps = 0, epochs * -(-width // WINDOW)
-        for _ in range(epochs):
-            h = np.zeros((STREAMS, self.hidden), np.float32)
-            for at in range(0, width, WINDOW):
-                slopes, h = self._window(inputs[:, at : at + WINDOW], targets[:, at : at + WINDOW], h, end)
+        done = learnt = 0
+        for group in pieces:
+            sizes = np.array([len(x) - 1 for x in group])
+            symbols = np.full((len(group), sizes.max() + 1), end, np.int64)
+            for row, piece in zip(symbols, group):
+                row[: len(piece)] = piece
+            learnt += int(sizes.sum())
+            h = np.zeros((len(group), self.hidden), np.float32)
+            for at in range(0, int(sizes.max()), WINDOW):
+                window = symbols[:, at : at + WINDOW + 1]
+                slopes, h = self._window(window[:, :-1], window[:, 1:], sizes - at, h, end)
                 done += 1
+                size = np.float32(rate * np.sqrt(1 - 0.99**done) / (1 - 0.9**done))
                 for k, g in slopes.items():
                     first, second = moments[k]
                     first += 0.1 * (g - first)
                     second += 0.01 * (g * g - second)
-                    size = rate * (1 - done / (steps + 1)) * np.sqrt(1 - 0.99**done) / (1 - 0.9**done)
                     self.weights[k] -= size * first / (np.sqrt(second) + 1e-6)
-
-    def _window(self, inputs: np.ndarray, targets: np.ndarray, h: np.ndarray, end: int) -> tuple[dict[str, np.ndarray], np.ndarray]:
-        """Slopes of the mean loss over one window, and the state after it."""
-        w, n, kept, states = self.weights, self.hidden, [], []
-        for t in range(inputs.shape[1]):
-            h = np.where((inputs[:, t] == end)[:, None], 0, h).astype(np.float32)
-            h, parts = self.step(w["input"][inputs[:, t]] + w["bias"], h)
+        return learnt
+
+    def _window(self, inputs: np.ndarray, targets: np.ndarray, sizes: np.ndarray, h: np.ndarray, end: int) -> tuple[dict[str, np.ndarray], np.ndarray]:
+        """Slopes of the mean loss over one window, and the state after it; row i has ``sizes[i]`` targets from here on."""
+        w, n, kept, (rows, steps) = self.weights, self.hidden, [], inputs.shape
+        read, clear = np.ascontiguousarray(inputs.T), (inputs.T == end)[:, :, None]
+        x = w["input"][read] + w["bias"]
+        states = np.empty((steps, rows, n), np.float32)
+        for t in range(steps):
+            h, parts = self.step(x[t], np.where(clear[t], np.float32(0), h))
             kept.append(parts)
-            states.append(h)
-        flat, goal = np.concatenate(states), targets.T.reshape(-1)
-        kind, member, scale = self.class_of[goal], self.member_of[goal], 1 / len(goal)
+            states[t] = h
+        flat, goal = states.reshape(-1, n), targets.T.reshape(-1)
+        real = (np.arange(steps)[:, None] < sizes).reshape(-1, 1)
+        scale = (real / max(real.sum(), 1)).astype(np.float32)
+        kind, member = self.class_of[goal], self.member_of[goal]
         slopes = {k: np.zeros_like(v) for k, v in w.items()}
         error = _softmax(flat @ w["class"] + w["class_bias"])
         error[np.arange(len(goal)), kind] -= 1
         error *= scale
         slopes["class"], slopes["class_bias"] = flat.T @ error, error.sum(axis=0)
         back = error @ w["class"].T
-        for c in np.unique(kind[self.sizes[kind] > 1]):
-            own = np.flatnonzero(kind == c)
-            error = _softmax(flat[own] @ w["member"][c] + w["member_bias"][c])
-            error[np.arange(len(own)), member[own]] -= 1
-            error *= scale
-            slopes["member"][c], slopes["member_bias"][c] = flat[own].T @ error, error.sum(axis=0)
-            back[own] += error @ w["member"][c].T
-        back = back.reshape(inputs.shape[1], -1, n)
-        later = np.zeros_like(h)
-        for t in reversed(range(inputs.shape[1])):
+        order = np.argsort(kind.astype(np.int16), kind="stable")
+        ends = np.cumsum(np.bincount(kind, minlength=self.classes))
+        for c in np.flatnonzero(self.sizes > 1):
+            own = order[ends[c - 1] if c else 0 : ends[c]]
+            if len(own):
+                near = flat[own]
+                error = _softmax(near @ w["member"][c] + w["member_bias"][c])
+                error[np.arange(len(own)), member[own]] -= 1
+                error *= scale[own]
+                slopes["member"][c], slopes["member_bias"][c] = near.T @ error, error.sum(axis=0)
+                back[own] += error @ w["member"][c].T
+        back = back.reshape(steps, rows, n)
+        later, to_state = np.zeros_like(h), np.ascontiguousarray(w["state"].T)
+        d_input, d_state = np.empty((steps, rows, 3 * n), np.float32), np.empty((steps, rows, 3 * n), np.float32)
+        for t in reversed(range(steps)):
             before, update, reset, new, of_state = kept[t]
             total = back[t] + later
-            d_new = total * update * (1 - new * new)
-            d_gates = np.concatenate([total * (new - before) * update * (1 - update), d_new * of_state * reset * (1 - reset)], axis=1)
-            d_state = np.concatenate([d_gates, d_new * reset], axis=1)
-            slopes["state"] += before.T @ d_state
-            d_input = np.concatenate([d_gates, d_new], axis=1)
-            np.add.at(slopes["input"], inputs[:, t], d_input)
-            slopes["bias"] += d_input.sum(axis=0)
-            later = total * (1 - update) + d_state @ w["state"].T
-            later[inputs[:, t] == end] = 0
+            passed = total * update
+            d_new = passed * (1 - new * new)
+            d_input[t, :, :n] = passed * (new - before) * (1 - update)
+            d_input[t, :, n : 2 * n] = d_new * of_state * reset * (1 - reset)
+            d_input[t, :, 2 * n :] = d_new
+            d_state[t, :, : 2 * n] = d_input[t, :, : 2 * n]
+            d_state[t, :, 2 * n :] = d_new * reset
+            later = np.where(clear[t], np.float32(0), total - passed + d_state[t] @ to_state)
+        before = np.concatenate([parts[0] for parts in kept])
+        slopes["state"] = before.T @ d_state.reshape(-1, 3 * n)
+        d_input, read = d_input.reshape(-1, 3 * n), read.reshape(-1)
+        slopes["bias"] = d_input.sum(axis=0)
+        order = np.argsort(read.astype(np.int32), kind="stable")
+        found, firsts = np.unique(read[order], return_index=True)
+        slopes["input"][found] = np.add.reduceat(d_input[order], firsts, axis=0)
         return slopes, h
 
     def score(self, symbols: np.ndarray, offsets: np.ndarray, end: int) -> np.ndarray:
