@@ -20,8 +20,8 @@ KINDS = (
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 )
-#: A run of key characters with a digit in it.
-KEY = ("key", r"[A-Za-z+/_-]*+[0-9][A-Za-z0-9+/_-]{12,}", 0, 20)
+#: A whole run of key characters.
+KEY = ("key", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+", 0, 20)
 #: A candidate key held by more owners is a copied example.
 MAX_OWNERS = 1
 
