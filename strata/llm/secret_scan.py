@@ -2,9 +2,10 @@
 
 Three kinds of secrets have patterns of their own. Beside them, any long key
 made of mixed letters and digits is a candidate: its hash is counted over the
-whole corpus by distinct repositories and owners. A key that many owners hold
-is an example from a manual; one that a single owner holds looks live and is
-reported too.
+whole corpus by distinct repositories and owners. A key that many owners or many
+repositories hold is an example from a manual; one that a single owner holds in
+a few repositories looks live and is reported too. Copies of one text count as a
+single holder, so that copying a document does not make its key an example.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ KINDS = (
 )
 #: A whole run of key characters.
 KEY = ("key", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+", 0, 20)
-#: A candidate key held by more owners is a copied example.
-MAX_OWNERS = 1
+#: A candidate key held by more owners, or in more repositories, is a copied example.
+MAX_OWNERS, MAX_REPOSITORIES = 1, 10
 
 
 def _parts(text: Column, pattern: str, group: int) -> Column:
@@ -36,13 +37,15 @@ def _parts(text: Column, pattern: str, group: int) -> Column:
 
 
 def find_secrets(
-    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", repository_col: str = "doc_id", owner_col: str = "source", max_owners: int = MAX_OWNERS
+    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", repository_col: str = "doc_id", owner_col: str = "source",
+    max_owners: int = MAX_OWNERS, max_repositories: int = MAX_REPOSITORIES,
 ) -> DataFrame:
     """One row per input row: its id and ``found``, the secrets in order of their place.
 
     Each has ``start`` and ``end`` (code points, end exclusive), ``kind``,
     ``base`` (found by a pattern of its own), and how many ``owners`` and
-    ``repositories`` hold the same secret. Patterns match from left to right
+    ``repositories`` hold the same secret in texts of their own: equal texts
+    count once, for the first owner and repository among them. Patterns match from left to right
     without overlaps, each kind by itself.
 
     A NULL text is empty; a NULL owner or repository counts as none. Repeated
@@ -52,7 +55,7 @@ def find_secrets(
     kinds = (*KINDS, KEY)
     scanned = saved(
         docs.select(
-            F.monotonically_increasing_id().alias("row"), docs[id_col].alias("id"), docs[repository_col].alias("repository"), docs[owner_col].alias("owner"),
+            F.monotonically_increasing_id().alias("row"), docs[id_col].alias("id"), docs[repository_col].alias("repository"), docs[owner_col].alias("owner"), F.xxhash64(text).alias("content"),
             *(_parts(text, pattern, group).alias(kind) for kind, pattern, group, _ in kinds),
         ),
         "secrets",
@@ -60,19 +63,21 @@ def find_secrets(
     each = None
     for order, (kind, _, _, least) in enumerate(kinds):
         before = Window.partitionBy("row").orderBy("pos")
-        some = scanned.where(F.col(kind).isNotNull()).select("row", "repository", "owner", F.posexplode(kind).alias("pos", "part"))
+        some = scanned.where(F.col(kind).isNotNull()).select("row", "repository", "owner", "content", F.posexplode(kind).alias("pos", "part"))
         placed = some.select("*", F.sum(F.col("part.gap") + F.coalesce("part.length", F.lit(0))).over(before).alias("end"))
         placed = placed.where(F.length("part.value") >= least).select(
-            "row", "repository", "owner", F.lit(order).alias("order"), F.lit(kind).alias("kind"), F.lit(kind != KEY[0]).alias("base"),
+            "row", "repository", "owner", "content", F.lit(order).alias("order"), F.lit(kind).alias("kind"), F.lit(kind != KEY[0]).alias("base"),
             (F.col("end") - F.col("part.length")).alias("start"), "end", F.sha2("part.value", 256).alias("secret"), F.col("part.value").alias("value"),
         )
         each = placed if each is None else each.union(placed)
     mixed = F.col("value").rlike("[a-z]") & F.col("value").rlike("[A-Z]") & F.col("value").rlike("[0-9]")
     each = saved(each.where(F.col("base") | mixed).drop("value"), "spans")
 
-    count = lambda column, name: each.where(F.col(column).isNotNull()).groupBy("secret", column).count().groupBy("secret").agg(F.count("*").alias(name))
+    texts = each.groupBy("secret", "content").agg(F.min("owner").alias("owner"), F.min("repository").alias("repository"))
+    count = lambda column, name: texts.where(F.col(column).isNotNull()).groupBy("secret", column).count().groupBy("secret").agg(F.count("*").alias(name))
     spread = count("owner", "owners").join(count("repository", "repositories"), "secret", "full")
-    found = each.join(spread, "secret", "left").fillna(0, ["owners", "repositories"]).where(F.col("base") | (F.col("owners") <= max_owners))
+    live = (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)
+    found = each.join(spread, "secret", "left").fillna(0, ["owners", "repositories"]).where(F.col("base") | live)
     span = F.struct("start", "order", "end", "kind", "base", "owners", "repositories")
     by_row = found.groupBy("row").agg(F.sort_array(F.collect_list(span)).alias("found"))
     empty = F.array().cast(by_row.schema["found"].dataType)
