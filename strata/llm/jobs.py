@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.best_fit import pack_whole_documents
 from strata.llm.contamination import find_benchmark_passages
 from strata.llm.language_model import score_texts
 from strata.llm.near_duplicates import near_duplicate_classes
@@ -26,6 +27,7 @@ from strata.llm.toxicity import score_toxicity
 from strata.llm.url_templates import judge_urls
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 #: Scores from which on a document counts as good, and as toxic.
 GOOD_SCORE, TOXIC_SCORE = 0.7, 0.3
 
@@ -34,9 +36,9 @@ def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
-def tokenizer_file() -> str:
+def tokenizer_file(name: str = TOKENIZER) -> str:
     """The tokenizer in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def training_labels(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -100,6 +102,13 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def whole_documents_packed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tokenise all documents and pack them whole into few training windows; one row per piece, with its ids' checksum."""
+    pieces = pack_whole_documents(table(spark, source_dir, "documents"), tokenizer_file(BYTE_TOKENIZER))
+    length = (F.octet_length("ids") / 4).cast("bigint")
+    return pieces.select("doc_id", "piece", "start", length.alias("length"), F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
 def text_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log10 probability of every document under word counts and under a recurrent language model."""
     docs = table(spark, source_dir, "documents")

@@ -15,114 +15,21 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 from strata.llm import words
+from strata.llm.encoders import BLOCK_BYTES, WordEncoder, encoder_for
 
 WINDOW = 4096
 #: Length classes of a window.
 CLASSES = 64
-#: Slots of the word cache, and ids it may hold before it starts afresh.
-CACHE_SLOTS = 1 << 21
-CACHE_IDS = 8 << 20
-#: Words given to the tokenizer as one text.
-WORDS_PER_TEXT = 500
-SEPARATOR = b"\x01"
 
 _PARTITION_SHIFT = 32
-_ASCII_LETTER = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyz"))
-
-
-class WordEncoder:
-    """Token ids of whole texts, encoding each distinct word part once and keeping it in a cache.
-
-    Right for tokenizers that lower-case, drop white space and never merge
-    across it, nor across the end of a run of letters.
-    """
-
-    def __init__(self, tokenizer_json: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.specials = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        (self.separator,) = self.tokenizer.encode(SEPARATOR.decode(), add_special_tokens=False).ids
-        self.clear()
-
-    def clear(self) -> None:
-        self.keys = np.zeros(CACHE_SLOTS, np.uint64)
-        self.begins = np.zeros(CACHE_SLOTS, np.int32)
-        self.counts = np.zeros(CACHE_SLOTS, np.int32)
-        self.pool = np.zeros(1 << 16, np.uint32)
-        self.used = 0
-
-    def encode_words(self, found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all given words one after another, and how many each has."""
-        plain = [w for w in found if SEPARATOR not in w]
-        joined = [SEPARATOR.join(b" " + w + b" " for w in plain[i : i + WORDS_PER_TEXT]) + SEPARATOR for i in range(0, len(plain), WORDS_PER_TEXT)]
-        texts = [x.decode("utf-8", "replace") for x in joined]
-        ids = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        flat = np.concatenate([*ids, np.zeros(0, np.uint32)])
-        ends = np.flatnonzero(flat == self.separator)
-        counts = np.diff(ends, prepend=-1) - 1
-        flat = np.delete(flat, ends)
-        if len(plain) < len(found):
-            cut = iter(np.split(flat, np.cumsum(counts)[:-1]) if len(plain) else [])
-            each = [next(cut) if SEPARATOR not in w else np.array(self.tokenizer.encode(w.decode("utf-8", "replace"), add_special_tokens=False).ids, np.uint32) for w in found]
-            return np.concatenate(each), np.array([len(x) for x in each])
-        return flat, counts
-
-    def parts(self, block: words.Block) -> words.Block:
-        """The block in lower case, its words also cut after each run of ASCII letters.
-
-        A block that holds the string of a special token stays as it is.
-        """
-        data = words.ASCII_LOWER[block.data]
-        text = data.tobytes()
-        if any(s in text for s in self.specials):
-            return block
-        letter = _ASCII_LETTER[data]
-        cuts = np.flatnonzero(letter[:-1] & ~letter[1:] & (data[1:] < 128) & ~words.SPACE[data[1:]]) + 1
-        # Rows may touch: there the end of one word is the start of the next already.
-        cuts = np.setdiff1d(cuts, block.rows, assume_unique=False)
-        starts, ends = np.sort(np.concatenate([block.starts, cuts])), np.sort(np.concatenate([block.ends, cuts]))
-        return words.Block(block.first_row, data, block.rows, starts, ends, np.searchsorted(starts, block.rows))
-
-    def encode(self, block: words.Block) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of a block's texts one after another, and the offsets of its rows in them."""
-        if self.used > CACHE_IDS:
-            self.clear()
-        block = self.parts(block)
-        hashes = words.word_hashes(block)
-        slots = (hashes % np.uint64(CACHE_SLOTS)).astype(np.int64)
-        begins, counts = self.begins[slots].astype(np.int64), self.counts[slots].astype(np.int64)
-        missing = np.flatnonzero(self.keys[slots] != hashes)
-        if len(missing):
-            new, first, which = np.unique(hashes[missing], return_index=True, return_inverse=True)
-            ids, lengths = self.encode_words([block.word(i) for i in missing[first]])
-            starts = self.used + np.cumsum(lengths) - lengths
-            if self.used + len(ids) > len(self.pool):
-                self.pool = np.concatenate([self.pool[: self.used], np.zeros(self.used + 2 * len(ids), np.uint32)])
-            self.pool[self.used : self.used + len(ids)] = ids
-            self.used += len(ids)
-            begins[missing], counts[missing] = starts[which], lengths[which]
-            slot = slots[missing[first]]
-            self.keys[slot], self.begins[slot], self.counts[slot] = new, starts, lengths
-            # Of two new words for one slot the last one stays, in all three arrays alike.
-        ends = np.cumsum(counts)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = self.pool[np.repeat(begins - (ends - counts), counts) + np.arange(total)]
-        return ids, np.concatenate(([0], ends))[block.row_words]
-
-
-@lru_cache(1)
-def encoder_for(tokenizer_json: str) -> WordEncoder:
-    """One encoder for all tasks of a Python worker, so that its cache lasts."""
-    return WordEncoder(tokenizer_json)
 
 
 @dataclass
@@ -248,7 +155,7 @@ def pack_documents(
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = encoder_for(tokenizer_json), Packer(window)
+        encoder, packer = encoder_for(WordEncoder, tokenizer_json), Packer(window)
         sequence, schema = TaskContext.get().partitionId() << _PARTITION_SHIFT, None
 
         def rows(ready: list[list[Piece]]) -> pa.RecordBatch:
@@ -266,7 +173,7 @@ def pack_documents(
             numbers = [(n, pa.int64()) for n in ("doc_tokens", "sequence_id", "offset")]
             schema = pa.schema([("id", batch.column(0).type), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), *numbers])
             names = batch.column(0).to_pylist()
-            for block in words.blocks(batch.column(1)):
+            for block in words.blocks(batch.column(1), size=BLOCK_BYTES):
                 ids, offsets = encoder.encode(block)
                 ids = np.insert(ids, offsets[1:], end_id)
                 offsets = offsets + np.arange(len(offsets))
