@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from strata.llm.subwords import MAX_TRAINING_DOCS, fit, scored
+from strata.llm.subwords import MAX_TRAINING_DOCS, labelled_sample, scored, train
 
 SEGMENT_WORDS = 50
 
@@ -27,5 +27,5 @@ def score_quality(
     Repeated rows are scored each, a NULL id stays NULL, other columns are not
     read. Without labels of both kinds the score is the smoothed share of 1.
     """
-    model = fit(docs, labels, label_col, id_col=id_col, text_col=text_col, max_docs=max_training_docs, segment_words=SEGMENT_WORDS, worst=False)
-    return scored(docs, model, id_col, text_col)
+    texts, known, _ = labelled_sample(docs, labels, label_col, id_col=id_col, text_col=text_col, max_docs=max_training_docs)
+    return scored(docs, train(texts, known, segment_words=SEGMENT_WORDS), id_col, text_col)

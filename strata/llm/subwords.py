@@ -104,34 +104,35 @@ def _sigmoid(x: np.ndarray | float) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def train(texts: pa.Array, labels: np.ndarray, *, segment_words: int, worst: bool, epochs: int = 6, rate: float = 0.5) -> SubwordModel:
+def without_evidence(model: SubwordModel, labels: np.ndarray) -> SubwordModel:
+    """The model for labels of one kind or none: every text gets the smoothed share of 1."""
+    share = (labels.sum() + 1) / (len(labels) + 2)
+    model.odds, model.shift = np.zeros_like(model.odds), float(np.log(share / (1 - share)))
+    return model
+
+
+def train(texts: pa.Array, labels: np.ndarray, *, segment_words: int, epochs: int = 6, rate: float = 0.5) -> SubwordModel:
     """Learn from whole labelled texts.
 
-    Each epoch takes some segments of every text, each with the text's label:
-    random ones, and with ``worst``, after two epochs, the one that now has the
-    highest odds. At the end the texts' scores are calibrated to the labels.
+    Each epoch takes some random segments of every text, each with the text's
+    label. At the end the texts' scores are calibrated to the labels.
     """
     random = np.random.default_rng(SEED)
     vectors = random.uniform(-0.5 / DIMENSIONS, 0.5 / DIMENSIONS, (1 << HASH_BITS, DIMENSIONS)).astype(np.float32)
     output = random.uniform(-1, 1, DIMENSIONS).astype(np.float32)
-    model = SubwordModel(segment_words, worst, vectors @ output)
+    model = SubwordModel(segment_words, False, vectors @ output)
     if len(labels) == 0 or labels.min() == labels.max():
-        share = (labels.sum() + 1) / (len(labels) + 2)
-        model.odds, model.shift = np.zeros_like(model.odds), float(np.log(share / (1 - share)))
-        return model
+        return without_evidence(model, labels)
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         for block in words.blocks(texts, size=BLOCK_BYTES):
             ids, bags = word_bags(block)
-            odds, spans, first = model.segment_odds(block, ids, bags)
+            _, spans, first = model.segment_odds(block, ids, bags)
             for r in random.permutation(len(block)):
                 a, b = first[r], first[r + 1]
                 if a == b:
                     continue
-                chosen = {int(x) for x in random.integers(a, b, 2)}
-                if worst and epoch >= 2:
-                    chosen = {int(a + odds[a:b].argmax())} | (set() if labels[block.first_row + r] else chosen)
-                for s in chosen:
+                for s in {int(x) for x in random.integers(a, b, 2)}:
                     start, stop = spans[s]
                     own = ids[bags[start] : bags[stop]]
                     size = np.diff(bags[start : stop + 1])
@@ -144,11 +145,11 @@ def train(texts: pa.Array, labels: np.ndarray, *, segment_words: int, worst: boo
                     model.bias -= step * 0.02 * error
         model.odds = vectors @ output
     raw = np.concatenate([model.raw(b, *word_bags(b)) for b in words.blocks(texts, size=BLOCK_BYTES)])
-    model.slope, model.shift = _calibrated(raw, labels)
+    model.slope, model.shift = calibrated(raw, labels)
     return model
 
 
-def _calibrated(raw: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+def calibrated(raw: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """Slope and shift of the logistic curve from raw odds to labels, by damped Newton steps."""
     center, spread = raw.mean(), raw.std() + 1e-9
     x = np.stack([(raw - center) / spread, np.ones(len(raw))], 1)
@@ -159,13 +160,25 @@ def _calibrated(raw: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(w[0] / spread), float(w[1] - w[0] * center / spread)
 
 
-def fit(docs: DataFrame, labels: DataFrame, label_col: str, *, id_col: str, text_col: str, max_docs: int, segment_words: int, worst: bool) -> SubwordModel:
-    """Train on at most ``max_docs`` labelled documents, chosen by hash of the id."""
-    marks = labels.where(labels[label_col].isNotNull() & labels[id_col].isNotNull()).groupBy(labels[id_col].alias("id")).agg(F.max(label_col).alias("label"))
-    chosen = chosen_rows(marks, F.xxhash64("id"), labels.count(), max_docs)
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, label_col: str, *, id_col: str, text_col: str, max_docs: int, balanced: bool = False
+) -> tuple[pa.Array, np.ndarray, float]:
+    """Texts and labels of at most ``max_docs`` labelled documents, and the share of 1 among all labels.
+
+    The documents are chosen by hash of the id. With ``balanced`` up to half of
+    them have label 1, however rare it is.
+    """
+    there = labels.where(labels[label_col].isNotNull() & labels[id_col].isNotNull())
+    marks = there.groupBy(labels[id_col].alias("id")).agg(F.max(label_col).alias("label"))
+    total, ones = there.agg(F.count("*"), F.count_if(F.col(label_col) > 0)).first()
+    if balanced:
+        most = min(ones, max_docs // 2)
+        chosen = chosen_rows(marks.where("label > 0"), F.xxhash64("id"), ones, most).union(chosen_rows(marks.where("label <= 0"), F.xxhash64("id"), total - ones, max_docs - most))
+    else:
+        chosen = chosen_rows(marks, F.xxhash64("id"), total, max_docs)
     sample = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).join(F.broadcast(chosen), "id")
     table = sample.select("text", F.col("label").cast("double"), F.xxhash64("id", "text").alias("order")).toArrow().sort_by("order")
-    return train(table.column("text").combine_chunks(), table.column("label").to_numpy(), segment_words=segment_words, worst=worst)
+    return table.column("text").combine_chunks(), table.column("label").to_numpy(), ones / max(total, 1)
 
 
 def scored(docs: DataFrame, model: SubwordModel, id_col: str, text_col: str) -> DataFrame:

@@ -81,14 +81,28 @@ def _block(first_row: int, data: np.ndarray, rows: np.ndarray, space: np.ndarray
     return Block(first_row, data, rows, starts, ends, np.searchsorted(starts, rows))
 
 
+_LOW_BITS = 16
+
+
 @lru_cache(2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    def up(base: int) -> np.ndarray:
-        out = np.full(n, base, np.uint64)
-        out[0] = 1
-        return np.multiply.accumulate(out)
+def _low_powers(base: int) -> np.ndarray:
+    """The first ``2**16`` powers; the only table that a process keeps."""
+    out = np.full(1 << _LOW_BITS, base, np.uint64)
+    out[0] = 1
+    return np.multiply.accumulate(out)
+
+
+class Powers:
+    """Powers of ``base`` modulo ``2**64`` up to ``n``, by place, as products of two short tables."""
+
+    def __init__(self, base: int, n: int):
+        self.low = _low_powers(base)
+        self.high = np.full((n >> _LOW_BITS) + 1, pow(base, 1 << _LOW_BITS, 2**64), np.uint64)
+        self.high[0] = 1
+        self.high = np.multiply.accumulate(self.high)
 
-    return up(_BASE), up(_BASE_INVERSE)
+    def __getitem__(self, places: np.ndarray) -> np.ndarray:
+        return self.high[places >> _LOW_BITS] * self.low[places & ((1 << _LOW_BITS) - 1)]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -98,13 +112,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def running_codes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def running_codes(data: np.ndarray) -> tuple[np.ndarray, Powers]:
     """Sums of a polynomial over the bytes, and the factors that make a span's sum independent of its place."""
-    size = max(1 << 16, 1 << (len(data) + 1).bit_length())
-    powers, inverse = _powers(size)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * powers[: len(data)], out=sums[1:])
-    return sums, inverse
+    powers, sums = Powers(_BASE, len(data)), np.zeros(len(data) + 1, np.uint64)
+    step = 1 << _LOW_BITS
+    for i, high in enumerate(powers.high):
+        own = data[i * step : (i + 1) * step]
+        np.multiply(_BYTE_CODES[own] * high, powers.low[: len(own)], out=sums[i * step + 1 : i * step + 1 + len(own)])
+    return np.cumsum(sums, out=sums), Powers(_BASE_INVERSE, len(data))
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
