@@ -98,6 +98,11 @@ def customer_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.customer_concentration(layers(spark, source_dir))
 
 
+def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every buying customer scored from 1 to 5 on recency, order frequency and sales."""
+    return reports.customer_rfm_scores(layers(spark, source_dir))
+
+
 def sales_by_gender_marital(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales and customers by customer gender and marital status."""
     return reports.sales_by_gender_marital(layers(spark, source_dir))

@@ -9,13 +9,19 @@ one per group.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.dates import age_in_years, month_index, month_start
 from strata.functions.keys import nk
+from strata.operators.dimensional import assign_surrogate_key
 from strata.operators.ranking import group_by_spelling, share_of_total, sum_or_zero, top_with_ties
+from strata.plans.concurrent import run_all
 from strata.plans.frames import Layers
+from strata.plans.silver import RUN_DATE
+from strata.session import checkpoint_dir
 
 
 def _count() -> F.Column:
@@ -319,6 +325,39 @@ def customer_concentration(layers: Layers, k: int = 20) -> DataFrame:
     )
 
 
+RFM_MEASURES = {"recency_score": "recency_days", "frequency_score": "orders", "monetary_score": "total_sales"}
+
+
+def customer_rfm_scores(layers: Layers, as_of: dt.date = RUN_DATE, grades: int = 5) -> DataFrame:
+    """Every buying customer's recency, order frequency and sales, each scored from 1 to ``grades``.
+
+    A score tells how large a share of all customers does strictly worse, so
+    equal values share a score. Only the values at the ``grades - 1`` limits
+    are needed: they are read off a distributed numbering of the sorted
+    customers, and no task ranks them all.
+    """
+    bought = layers.silver["crm_sales_details"].where(F.col("sls_cust_id").isNotNull()).groupBy(F.col("sls_cust_id").alias("customer_id")).agg(
+        F.date_diff(F.lit(as_of), F.max("sls_order_dt")).alias("recency_days"),
+        F.countDistinct("sls_ord_num").alias("orders"),
+        sum_or_zero("sls_sales").alias("total_sales"),
+    )
+    checkpoint_dir(bought.sparkSession)
+    bought = bought.checkpoint()
+    customers = bought.count()
+    # From worst to best; without a dated order is worst of all.
+    merits = {"recency_days": F.coalesce(-F.col("recency_days").cast("bigint"), F.lit(-(2**40))), "orders": F.col("orders"), "total_sales": F.col("total_sales")}
+    limits = [-(-customers * g // grades) for g in range(1, grades)]
+
+    def score(measure: str) -> F.Column:
+        merit = merits[measure]
+        numbered = assign_surrogate_key(bought.select(merit.alias("merit")), "place", [F.col("merit").asc()])
+        at = {r["place"]: r["merit"] for r in numbered.where(F.col("place").isin(limits)).collect()}
+        return sum((F.when(merit > at[place], 1).otherwise(0) for place in limits if place in at), F.lit(1)).cast("int")
+
+    scores = run_all([(lambda m=m: score(m)) for m in RFM_MEASURES.values()])
+    return bought.select("customer_id", "recency_days", "orders", "total_sales", *(s.alias(n) for s, n in zip(scores, RFM_MEASURES, strict=True)))
+
+
 def sales_by_gender_marital(layers: Layers) -> DataFrame:
     """Sales and customers by customer gender and marital status."""
     star = layers.star_sales(customer_columns=["customer_id", "gender", "marital_status"])

@@ -115,3 +115,18 @@ EXTRACT_LINES = _schema(
 
 def columns(schema: StructType) -> list[str]:
     return [f.name for f in schema.fields]
+
+#: Parsed lines of delivered customer files.
+DELIVERED_CUSTOMER_LINES = StructType(
+    [
+        *_schema("file_name string, line_no bigint, delivered_at timestamp_ntz").fields,
+        *BRONZE["crm_cust_info"].fields,
+        *_schema("line string, reject_reason string").fields,
+    ]
+)
+
+#: The gold sales fact that also holds delivered lines.
+FACT_SALES_DELIVERIES = _schema(
+    "file_name string, line_no bigint, order_number string, product_number string, product_key bigint, customer_id bigint, "
+    "customer_key bigint, order_date date, shipping_date date, due_date date, sales_amount int, quantity int, price int"
+)

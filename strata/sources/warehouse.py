@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 
 LAYERS = ("bronze", "silver", "gold")
 _VERSION_PROPERTY = "strata.version"
+_RELEASE_PROPERTY = "strata.release"
 
 
 class ValidationError(RuntimeError):
@@ -82,10 +83,14 @@ class Warehouse:
         """The version table behind a published name, or None."""
         if not self.exists(layer, table):
             return None
-        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(layer, table)}").collect()
-        props = {r["key"]: r["value"] for r in rows}
+        props = self._properties(layer, table)
+        if release := props.get(_RELEASE_PROPERTY):
+            return self._properties(layer, release).get(f"{_VERSION_PROPERTY}.{table}")
         return props.get(_VERSION_PROPERTY)
 
+    def _properties(self, layer: str, view: str) -> dict[str, str]:
+        return {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(layer, view)}").collect()}
+
     # -- writing ---------------------------------------------------------
 
     def stage(self, df: DataFrame, layer: str, table: str, schema: StructType | None = None) -> tuple[str, int]:
@@ -145,6 +150,31 @@ class Warehouse:
             query += f" UNION ALL SELECT {select} FROM {added}"
         self.publish_view(layer, table, query, cols, comments, description, {_VERSION_PROPERTY: version})
 
+    def publish_release(
+        self, layer: str, release: str, versions: Mapping[str, str],
+        comments: Mapping[str, Mapping[str, str]], descriptions: Mapping[str, str],
+    ) -> None:
+        """Point several reader-facing names at their new ``versions`` in one catalog statement.
+
+        The names are views over the view ``release``, which holds each table's
+        rows as a struct column of its own. Replacing it switches them all, so
+        readers never join an old table to a new one. A query on one of them
+        scans only that table's version, with its filters and columns.
+        """
+        kinds = {t: self.spark.table(v).schema for t, v in versions.items()}
+        held = lambda t: "struct(" + ", ".join(f"`{c}`" for c in kinds[t].names) + ")"
+        none = lambda t: f"CAST(NULL AS {kinds[t].simpleString()})"
+        query = " UNION ALL ".join(
+            f"SELECT '{t}' AS table_name, " + ", ".join(f"{held(t) if other == t else none(other)} AS `{other}`" for other in versions) + f" FROM {v}"
+            for t, v in versions.items()
+        )
+        marks = {f"{_VERSION_PROPERTY}.{t}": v for t, v in versions.items()}
+        name = self.publish_view(layer, release, query, ["table_name", *versions], properties=marks)
+        for t, kind in kinds.items():  # only the first release has to make them
+            if not self.exists(layer, t) or self._properties(layer, t).get(_RELEASE_PROPERTY) != release or self.table(layer, t).columns != kind.names:
+                select = ", ".join(f"`{t}`.`{c}`" for c in kind.names)
+                self.publish_view(layer, t, f"SELECT {select} FROM {name} WHERE table_name = '{t}'", kind.names, comments[t], descriptions[t], {_RELEASE_PROPERTY: release})
+
     def _additions(self, layer: str, table: str) -> list[str]:
         found = self.spark.sql(f"SHOW VIEWS IN {self.ensure_layer(layer)} LIKE '{table}__with_*'").collect()
         return sorted(self.qualified(layer, r["viewName"]) for r in found)

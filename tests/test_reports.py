@@ -17,7 +17,7 @@ REPORT_JOBS = [
     "basket_size_distribution", "orders_per_customer_distribution", "repeat_customer_rate_by_year",
     "average_order_value_by_month", "customer_concentration", "sales_by_gender_marital", "sales_by_age_band",
     "product_line_mix_by_year", "customer_profile_by_country_gender", "product_margin_report", "sales_by_order_status",
-    "products_bought_together", "historical_sales_margin",
+    "products_bought_together", "historical_sales_margin", "customer_rfm_scores",
 ]
 
 
@@ -27,7 +27,7 @@ def test_report_matches_reference(spark, sf001, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["top_products_per_category", "cohort_retention", "sales_by_age_band", "sales_by_order_status", "products_bought_together", "historical_sales_margin"]
+    "name", ["top_products_per_category", "cohort_retention", "sales_by_age_band", "sales_by_order_status", "products_bought_together", "historical_sales_margin", "customer_rfm_scores"]
 )
 def test_report_on_odd_rows(spark, odd, name):
     assert_same_rows(getattr(reports, name)(spark, odd), odd, name)
