@@ -19,7 +19,6 @@ rest, and unknown words, are looked up by a join.
 from __future__ import annotations
 
 import copy
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -41,8 +40,8 @@ OWN_SYMBOLS, CLASS_WORDS = 992, 32
 BANDS = 8
 #: Tokens of a training piece, pieces that a task reads side by side, and rounds of training.
 PIECE_TOKENS, SIDE_BY_SIDE, ROUNDS = 1024, 256, 4
-#: A smaller corpus is read several times, until so many tokens are read or it was read MAX_PASSES times.
-LEAST_READ, MAX_PASSES = 4_000_000, 16
+#: How often every training piece is read, at every size of the corpus.
+EPOCHS = 1
 #: Parts in which trained weights are averaged.
 SLICES = 8
 SMOOTHING = 0.1
@@ -150,10 +149,9 @@ def _training_pieces(texts: DataFrame, sent: Broadcast) -> DataFrame:
     return texts.select("text").mapInArrow(run, "number bigint, symbols binary")
 
 
-def _train(model: GatedModel, pieces: DataFrame, tokens: int) -> None:
-    """Train ``model`` on all pieces, in tasks; each is read as often as the others."""
-    passes = min(MAX_PASSES, math.ceil(LEAST_READ / max(tokens, 1)))
-    repeats = max(1, passes // ROUNDS)
+def _train(model: GatedModel, pieces: DataFrame, epochs: int) -> None:
+    """Train ``model`` on all pieces, in tasks; each is read ``epochs`` times, in one round or several."""
+    repeats = max(1, epochs // ROUNDS)
 
     def mean(parts: pa.Table) -> pa.Table:
         learnt = parts["learnt"].to_numpy()
@@ -177,7 +175,7 @@ def _train(model: GatedModel, pieces: DataFrame, tokens: int) -> None:
                 weights = [x.tobytes() for x in np.array_split(own.vector(), SLICES)]
                 yield pa.RecordBatch.from_arrays([pa.array(range(SLICES)), pa.array([learnt] * SLICES), pa.array(weights)], names=["slice", "learnt", "weights"])
 
-        due = pieces.where((F.col("number") + turn) % ROUNDS < passes).select("symbols")
+        due = pieces.where((F.col("number") + turn) % ROUNDS < epochs).select("symbols")
         trained = due.mapInArrow(run, "slice bigint, learnt bigint, weights binary")
         means = trained.groupBy("slice").applyInArrow(mean, "slice bigint, weights binary").collect()
         if means:
@@ -206,11 +204,11 @@ def _read_texts(docs: DataFrame, sent: Broadcast, model: GatedModel) -> DataFram
     return docs.mapInArrow(run, f"id {kind}, tokens bigint, known bigint, logs double, context double, others array<bigint>")
 
 
-def score_texts(docs: DataFrame, training: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", epochs: int = EPOCHS) -> DataFrame:
     """Log10 probabilities of every whole text, by the words' frequencies alone and by the recurrent model.
 
     Counts are taken from all of ``training``, and the recurrent weights are
-    trained on all of its texts. Returns per input row: the id, ``n_tokens`` (words and the end), ``n_known`` (tokens seen in
+    trained on all of its texts, each read ``epochs`` times (up to 4, or a multiple of 4). Returns per input row: the id, ``n_tokens`` (words and the end), ``n_known`` (tokens seen in
     training), ``train_tokens``, ``base_score`` (smoothed frequencies, one slot
     for all unseen words) and ``score``.
 
@@ -241,7 +239,7 @@ def score_texts(docs: DataFrame, training: DataFrame, *, id_col: str = "doc_id",
     model = GatedModel(vocabulary.class_of, vocabulary.member_of)
     model.start(vocabulary.symbol_counts)
     sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    _train(model, saved(_training_pieces(learnt, sent), "pieces"), total)
+    _train(model, saved(_training_pieces(learnt, sent), "pieces"), epochs)
 
     read = saved(_read_texts(texts, sent, model).withColumn("row", F.monotonically_increasing_id()), "texts")
     others = read.select("row", F.explode("others").alias("word")).join(rest, "word", "left")

@@ -28,12 +28,19 @@ MAX_OWNERS, MAX_REPOSITORIES = 1, 10
 
 
 def _parts(text: Column, pattern: str, group: int) -> Column:
-    """Per match: characters since the last one, its own length, and the secret in it."""
+    """Per match: characters since the last one, its own length, and of the secret in it the length, the hash and whether it mixes letters and digits.
+
+    The secret itself is not kept, so no table that is saved holds it.
+    """
     gaps = F.transform(F.split(text, pattern), F.length)
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     value = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
     zipped = F.arrays_zip(gaps.alias("gap"), F.transform(whole, F.length).alias("length"), value.alias("value"))
-    return F.when(text.rlike(pattern), zipped)
+    mixed = lambda x: x.rlike("[a-z]") & x.rlike("[A-Z]") & x.rlike("[0-9]")
+    safe = F.transform(zipped, lambda x: F.struct(
+        x["gap"].alias("gap"), x["length"].alias("length"), F.length(x["value"]).alias("size"), F.sha2(x["value"], 256).alias("secret"), mixed(x["value"]).alias("mixed"),
+    ))
+    return F.when(text.rlike(pattern), safe)
 
 
 def find_secrets(
@@ -65,13 +72,12 @@ def find_secrets(
         before = Window.partitionBy("row").orderBy("pos")
         some = scanned.where(F.col(kind).isNotNull()).select("row", "repository", "owner", "content", F.posexplode(kind).alias("pos", "part"))
         placed = some.select("*", F.sum(F.col("part.gap") + F.coalesce("part.length", F.lit(0))).over(before).alias("end"))
-        placed = placed.where(F.length("part.value") >= least).select(
+        placed = placed.where((F.col("part.size") >= least) & (F.lit(kind != KEY[0]) | F.col("part.mixed"))).select(
             "row", "repository", "owner", "content", F.lit(order).alias("order"), F.lit(kind).alias("kind"), F.lit(kind != KEY[0]).alias("base"),
-            (F.col("end") - F.col("part.length")).alias("start"), "end", F.sha2("part.value", 256).alias("secret"), F.col("part.value").alias("value"),
+            (F.col("end") - F.col("part.length")).alias("start"), "end", F.col("part.secret").alias("secret"),
         )
         each = placed if each is None else each.union(placed)
-    mixed = F.col("value").rlike("[a-z]") & F.col("value").rlike("[A-Z]") & F.col("value").rlike("[0-9]")
-    each = saved(each.where(F.col("base") | mixed).drop("value"), "spans")
+    each = saved(each, "spans")
 
     texts = each.groupBy("secret", "content").agg(F.min("owner").alias("owner"), F.min("repository").alias("repository"))
     count = lambda column, name: texts.where(F.col(column).isNotNull()).groupBy("secret", column).count().groupBy("secret").agg(F.count("*").alias(name))

@@ -10,6 +10,8 @@ the labelled ones is high.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +20,6 @@ from strata.llm.store import saved
 #: A URL's rule is the longest whose host and path it lies under.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
-#: Levels of the tree; deeper segments are one variable rest.
-MAX_DEPTH = 4
 #: Visits from which on a segment is a branch of its own.
 MIN_VISITS = 20
 #: Standard errors by which a branch must differ from its siblings to stay apart.
@@ -45,16 +45,22 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return out
 
 
-def path_templates(paths: DataFrame, *, max_depth: int = MAX_DEPTH, min_visits: int = MIN_VISITS) -> DataFrame:
-    """Adds ``template`` to rows of ``host``, ``path``, ``urls``, ``labelled`` and ``blocked`` (counts)."""
+def path_templates(paths: DataFrame, *, min_visits: int = MIN_VISITS) -> DataFrame:
+    """Adds ``template`` to rows of ``host``, ``path``, ``urls``, ``labelled`` and ``blocked`` (counts).
+
+    The tree grows level by level until no segment has enough visits for a
+    branch; what is left of a path then is one variable rest.
+    """
     segments = F.filter(F.split("path", "/"), lambda x: x != "")
     now = paths.select("*", segments.alias("segments"), F.lit("").alias("template"))
-    for level in range(max_depth):
+    for level in count():
         now = now.withColumn("segment", F.get("segments", F.lit(level)))
         siblings = Window.partitionBy("host", "template")
         branches = now.where("segment IS NOT NULL").groupBy("host", "template", "segment").agg(*(F.sum(c).alias(c) for c in ("urls", "labelled", "blocked")))
         # Rare segments are no branches: those left are at most urls / min_visits of a parent.
-        branches = branches.where(F.col("urls") >= min_visits)
+        branches = saved(branches.where(F.col("urls") >= min_visits), "branches")
+        if branches.isEmpty():
+            break
         others = branches.select(
             "host", "template", "segment", "labelled", "blocked",
             (F.sum("labelled").over(siblings) - F.col("labelled")).alias("other_labelled"),
@@ -67,8 +73,8 @@ def path_templates(paths: DataFrame, *, max_depth: int = MAX_DEPTH, min_visits:
         apart = others.where(F.coalesce(difference >= MIN_DIFFERENCE * error, F.lit(True))).select("host", "template", "segment", F.lit(True).alias("apart"))
         step = F.when(F.col("segment").isNull(), "").when(F.col("apart"), F.concat(F.lit("/"), "segment")).otherwise("/*")
         now = saved(now.join(apart, ["host", "template", "segment"], "left").withColumn("template", F.concat("template", step)).drop("segment", "apart"), "templates")
-    rest = F.when(F.size("segments") > max_depth, "/**").otherwise("")
-    return now.withColumn("template", F.concat("template", rest)).drop("segments")
+    rest = F.when(F.size("segments") > level, "/**").otherwise("")
+    return now.withColumn("template", F.concat("template", rest)).drop("segments", "segment")
 
 
 def judge_urls(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "url", rules: dict[str, str] = RULES) -> DataFrame:
