@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from strata import schemas
-from strata.jobs.common import own_warehouse, silver_frames, sources, star, warehouse, write_and_read
+from strata.jobs.common import own_warehouse, silver_frames, sources, warehouse, write_and_read
 from strata.plans import catalog, gold, pipeline, silver
 
 
@@ -83,8 +83,8 @@ def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def star_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every fact row widened with its customer and product attributes."""
-    return star(spark, source_dir).star_sales().drop("product_key", "customer_key")
+    """Every sales line with the attributes of its customer and product."""
+    return gold.Attributes(silver_frames(spark, source_dir)).star_sales()
 
 
 def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -112,11 +112,16 @@ def lookup_surrogate_keys(
 
 
 def star_join(
-    fact: DataFrame,
-    dims: Sequence[tuple[DataFrame, str, Sequence[str], int | None]],
+    lines: DataFrame,
+    dims: Sequence[tuple[DataFrame, ColumnLike, ColumnLike, Sequence[str], int | None]],
 ) -> DataFrame:
-    """Widen fact rows with dimension attributes through surrogate keys: ``(dim, key, columns, rows)`` each."""
-    out = fact
-    for dim, key, cols, rows in dims:
-        out = lookup_join(out, dim, key, key, list(cols), lookup_rows=rows)
+    """Widen lines with dimension attributes: ``(dim, line_key, dim_key, columns, dim_rows)`` each.
+
+    One left lookup per dimension. Give the natural keys that the lines carry:
+    the attributes then come with the first join, and no surrogate key is
+    needed in between.
+    """
+    out = lines
+    for dim, line_key, dim_key, cols, rows in dims:
+        out = lookup_join(out, dim, line_key, dim_key, list(cols), lookup_rows=rows)
     return out

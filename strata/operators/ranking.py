@@ -37,11 +37,34 @@ MAX_LOCAL_SPELLINGS = 200_000
 
 @dataclass(frozen=True)
 class Spellings:
-    """Distinct spellings of a column, ranked 1.. in code-point order (``column``, ``_rank``)."""
+    """Distinct spellings of ``column``, ranked 1.. in code-point order.
 
+    ``frame`` holds the spelling, its ``_rank``, and as ``_group`` the smallest
+    rank among the spellings that differ from it only in case or trailing spaces.
+    """
+
+    column: str
     frame: DataFrame
     rows: int
 
+    @property
+    def rank(self) -> str:
+        return f"_r_{self.column}"
+
+    @property
+    def group(self) -> str:
+        return f"_g_{self.column}"
+
+    def attach(self, df: DataFrame) -> DataFrame:
+        """Add the rank and the group of each row's spelling (NULL for a NULL)."""
+        numbers = self.frame.select(F.col(self.column).alias("_spelling"), F.col("_rank").alias(self.rank), F.col("_group").alias(self.group))
+        return lookup_join(df, numbers, self.column, "_spelling", [self.rank, self.group], lookup_rows=self.rows)
+
+    def spell(self, df: DataFrame) -> DataFrame:
+        """Turn the rank back into the spelling."""
+        names = self.frame.select(F.col("_rank").alias("_number"), self.column)
+        return lookup_join(df, names, self.rank, "_number", [self.column], lookup_rows=self.rows).drop(self.rank)
+
 
 def spelling_ranks(values: DataFrame, column: str) -> Spellings:
     """Rank every distinct non-NULL spelling of ``column`` in code-point order.
@@ -57,7 +80,7 @@ def spelling_ranks(values: DataFrame, column: str) -> Spellings:
         ranked = distinct.withColumn("_rank", F.row_number().over(Window.orderBy(F.col(column).asc())).cast("bigint"))
     else:
         ranked = assign_surrogate_key(distinct, "_rank", [F.col(column).asc()])
-    return Spellings(ranked, rows)
+    return Spellings(column, ranked.withColumn("_group", F.min("_rank").over(Window.partitionBy(nk(column)))), rows)
 
 
 def group_by_spelling(
@@ -73,34 +96,28 @@ def group_by_spelling(
     Each spelled column, and each column in ``smallest``, is shown as the
     group's smallest raw value; NULL forms its own group.
 
-    Spark aggregates a string minimum by sorting, not hashing. So when
-    ``ranks`` gives a column's spellings ranked in code-point order (see
-    :func:`spelling_ranks`; for star rows, from the dimension they come
-    from), each row carries its spelling's rank, the single hash
-    aggregation takes the minimum rank, and the one row per group maps it
-    back: one pass over ``df``. Columns without ranks take their smallest
-    spelling from the distinct (group, spelling) combinations instead, a
+    Spark aggregates a string minimum by sorting, not hashing. So rows may
+    carry the rank and group of a spelling instead of the text: give the
+    column's :class:`Spellings` in ``ranks``. They are attached to ``df`` unless
+    the dimension that it took its attributes from had them. A single hash
+    aggregation then groups by numbers and takes the smallest rank, and only
+    the one row per group turns it back into text. Columns without ranks take
+    their smallest spelling from the distinct (group, spelling) combinations, a
     second, column-pruned pass.
     """
     ranks = dict(ranks or {})
     shown = [*spelled, *smallest]
-    ranked = [c for c in shown if c in ranks]
+    ranked = [ranks[c] for c in shown if c in ranks]
     unranked = [c for c in shown if c not in ranks]
-    gkeys = {f"_g_{c}": nk(c) for c in spelled}
-    keyed = df.withColumns(gkeys)
-    keys = [*gkeys, *exact]
+    for r in ranked:
+        df = df if r.rank in df.columns else r.attach(df)
+    keyed = df.withColumns({f"_g_{c}": nk(c) for c in spelled if c not in ranks})
+    keys = [*(f"_g_{c}" for c in spelled), *exact]
     if not keys:
         raise ValueError("a grouping needs at least one key")
-    dictionaries = {}
-    for c in ranked:
-        d = ranks[c].frame.select(F.col(c).alias(f"_v_{c}"), F.col("_rank").alias(f"_r_{c}"))
-        dictionaries[c] = (d, ranks[c].rows)
-        keyed = lookup_join(keyed, d, c, f"_v_{c}", [f"_r_{c}"], lookup_rows=dictionaries[c][1])
-    measures = keyed.groupBy(*keys).agg(*aggs, *[F.min(f"_r_{c}").alias(f"_r_{c}") for c in ranked])
-    for c in ranked:
-        d, rows = dictionaries[c]
-        measures = lookup_join(measures, d, f"_r_{c}", f"_r_{c}", [f"_v_{c}"], lookup_rows=rows)
-        measures = measures.withColumnRenamed(f"_v_{c}", c).drop(f"_r_{c}")
+    measures = keyed.groupBy(*keys).agg(*aggs, *[F.min(r.rank).alias(r.rank) for r in ranked])
+    for r in ranked:
+        measures = r.spell(measures)
     if unranked:
         names = (
             keyed.groupBy(*keys, *unranked).agg(F.count(F.lit(1)).alias("_n"))

@@ -35,5 +35,9 @@ class Layers:
     def star(self) -> gold.Star:
         return gold.build_star(self.silver)
 
-    def star_sales(self, customer_columns=None, product_columns=None) -> DataFrame:
-        return self.star.star_sales(customer_columns, product_columns)
+    @cached_property
+    def attributes(self) -> gold.Attributes:
+        return gold.Attributes(self.silver)
+
+    def star_sales(self, customer_columns=None, product_columns=None, ranks=None) -> DataFrame:
+        return self.attributes.star_sales(customer_columns, product_columns, ranks)

@@ -2,8 +2,9 @@
 
 Dimensions are numbered with dense surrogate keys (1..N) and come back
 checkpointed, so the fact's lookups read them from reliable storage with a
-known size: a dimension small enough is broadcast, a large one is joined
-with hot keys split off (see ``operators.joins``).
+known size (see ``operators.joins``). Reports need no surrogate keys: they read
+the sales lines with the attributes of both dimensions (:class:`Attributes`),
+one join for each.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from strata.operators.dimensional import (
 from strata.operators.joins import DEFAULT_MAX_BROADCAST_BYTES
 from strata.operators.ranking import Spellings, spelling_ranks
 from strata.plans.concurrent import run_all
+from strata.session import checkpoint_dir
 
 CUSTOMER_COLUMNS = [
     ("customer_key", "customer_key"),
@@ -56,8 +58,8 @@ PRODUCT_COLUMNS = [
 ]
 
 
-def _conform(df: DataFrame, name: str) -> DataFrame:
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.GOLD[name].fields])
+def _conform(df: DataFrame, name: str, without: str | None = None) -> DataFrame:
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.GOLD[name].fields if f.name != without])
 
 
 def enriched_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
@@ -152,26 +154,60 @@ def fact_sales(
     return _conform(keyed, "fact_sales")
 
 
-CUSTOMER_ATTRIBUTES = {name for _, name in CUSTOMER_COLUMNS}
-
 STAR_CUSTOMER_COLUMNS = ["customer_id", "customer_number", "country", "gender"]
 STAR_PRODUCT_COLUMNS = ["product_number", "product_name", "category", "subcategory", "product_line"]
 
 
-def star_sales(
-    fact: DataFrame,
-    customers: DataFrame,
-    products: DataFrame,
-    *,
-    customer_columns: list[str] | None = None,
-    product_columns: list[str] | None = None,
-    customers_rows: int | None = None,
-    products_rows: int | None = None,
-) -> DataFrame:
-    """Fact rows widened with customer and product attributes through the surrogate keys."""
-    ccols = customer_columns or STAR_CUSTOMER_COLUMNS
-    pcols = product_columns or STAR_PRODUCT_COLUMNS
-    return star_join(fact, [(customers, "customer_key", ccols, customers_rows), (products, "product_key", pcols, products_rows)])
+class Attributes:
+    """What reports show of customers and current products, without surrogate keys.
+
+    Both are checkpointed, so their size is known and each is computed once.
+    """
+
+    def __init__(self, silver: dict[str, DataFrame]):
+        customers = enriched_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
+        products = current_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
+        checkpoint_dir(customers.sparkSession)
+
+        def stored(df: DataFrame, columns: list[tuple[str, str]], name: str) -> tuple[DataFrame, int]:
+            df = _conform(conform_columns(df, columns[1:]), name, without=columns[0][1]).checkpoint()
+            return df, df.count()
+
+        (self.customers, self.customers_rows), (self.products, self.products_rows) = run_all([
+            lambda: stored(customers, CUSTOMER_COLUMNS, "dim_customers"), lambda: stored(products, PRODUCT_COLUMNS, "dim_products"),
+        ])
+        self._lines = silver["crm_sales_details"]
+        self._ranks: dict[str, Spellings] = {}
+
+    def spelling_ranks(self, *columns: str) -> dict[str, Spellings]:
+        """Ranked spellings of attributes; :meth:`star_sales` adds the numbers of those asked for."""
+        missing = [c for c in columns if c not in self._ranks]
+        found = run_all([lambda c=c: spelling_ranks(self.customers if c in self.customers.columns else self.products, c) for c in missing])
+        self._ranks |= dict(zip(missing, found, strict=True))
+        return {c: self._ranks[c] for c in columns}
+
+    def star_sales(
+        self, customer_columns: list[str] | None = None, product_columns: list[str] | None = None, ranks: dict[str, Spellings] | None = None
+    ) -> DataFrame:
+        """Sales lines with attributes of their customer and product, and the numbers of the spellings in ``ranks``.
+
+        No line is lost; a customer id or product number that several rows hold multiplies it, as in the fact.
+        """
+        dims = []
+        for dim, rows, line_key, key, columns in (
+            (self.products, self.products_rows, nk("sls_prd_key"), nk("product_number"), product_columns or STAR_PRODUCT_COLUMNS),
+            (self.customers, self.customers_rows, F.col("sls_cust_id"), F.col("customer_id"), customer_columns or STAR_CUSTOMER_COLUMNS),
+        ):
+            here = [r for c, r in (ranks or {}).items() if c in dim.columns]
+            for r in here:
+                dim = r.attach(dim)
+            dims.append((dim, line_key, key, [*columns, *(n for r in here for n in (r.rank, r.group))], rows))
+        df = star_join(self._lines, dims)
+        return df.select(
+            F.col("sls_ord_num").alias("order_number"), F.col("sls_order_dt").alias("order_date"),
+            F.col("sls_sales").alias("sales_amount"), F.col("sls_quantity").alias("quantity"), F.col("sls_price").alias("price"),
+            *dims[1][3], *dims[0][3],
+        )
 
 
 @dataclass
@@ -184,37 +220,10 @@ class Star:
     customers_rows: int
     products_rows: int
 
-    def __post_init__(self) -> None:
-        self._ranks: dict[str, Spellings] = {}
-
     @property
     def fact_sales(self) -> DataFrame:
         return _conform(self.keyed_fact, "fact_sales")
 
-    def spelling_ranks(self, *columns: str) -> dict[str, Spellings]:
-        """Ranked spellings of dimension attributes, for one-pass spelling-merged reports."""
-        for c in columns:
-            if c not in self._ranks:
-                dim = self.dim_customers if c in CUSTOMER_ATTRIBUTES else self.dim_products
-                self._ranks[c] = spelling_ranks(dim, c)
-        return {c: self._ranks[c] for c in columns}
-
-    def star_sales(self, customer_columns: list[str] | None = None, product_columns: list[str] | None = None) -> DataFrame:
-        df = star_sales(
-            self.fact_sales,
-            self.dim_customers,
-            self.dim_products,
-            customer_columns=customer_columns,
-            product_columns=product_columns,
-            customers_rows=self.customers_rows,
-            products_rows=self.products_rows,
-        )
-        cols = ["order_number", "order_date", "sales_amount", "quantity", "price"]
-        return df.select(
-            *cols, "product_key", "customer_key",
-            *(customer_columns or STAR_CUSTOMER_COLUMNS), *(product_columns or STAR_PRODUCT_COLUMNS),
-        )
-
 
 def build_star(silver: dict[str, DataFrame]) -> Star:
     """Both dimensions, then the fact, from one set of silver tables."""

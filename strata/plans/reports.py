@@ -30,8 +30,9 @@ def _count() -> F.Column:
 
 def sales_by_country_category(layers: Layers) -> DataFrame:
     """Sales, quantity, orders and lines per customer country and product category."""
+    ranks = layers.attributes.spelling_ranks("country", "category")
     return group_by_spelling(
-        layers.star_sales(),
+        layers.star_sales(ranks=ranks),
         ["country", "category"],
         [],
         [
@@ -40,7 +41,7 @@ def sales_by_country_category(layers: Layers) -> DataFrame:
             F.countDistinct("order_number").alias("orders"),
             _count().alias("lines"),
         ],
-        ranks=layers.star.spelling_ranks("country", "category"),
+        ranks=ranks,
     )
 
 
@@ -63,7 +64,7 @@ def monthly_sales_trend(layers: Layers) -> DataFrame:
 def running_total_sales(layers: Layers) -> DataFrame:
     """Monthly sales with a running total restarting each year, and the average unit price."""
     monthly = (
-        layers.star.fact_sales.where(F.col("order_date").isNotNull())
+        layers.star_sales().where(F.col("order_date").isNotNull())
         .groupBy(month_start("order_date").alias("month"))
         .agg(F.sum("sales_amount").cast("bigint").alias("total_sales"), F.avg("price").alias("avg_price"))
     )
@@ -78,13 +79,14 @@ def running_total_sales(layers: Layers) -> DataFrame:
 
 def product_performance_yoy(layers: Layers) -> DataFrame:
     """Each product's yearly sales compared with its own average year and with its previous year."""
-    dated = layers.star_sales().where(F.col("product_number").isNotNull() & F.col("order_date").isNotNull())
+    ranks = layers.attributes.spelling_ranks("product_number")
+    dated = layers.star_sales(ranks=ranks).where(F.col("product_number").isNotNull() & F.col("order_date").isNotNull())
     yearly = group_by_spelling(
         dated.withColumn("year", F.year("order_date")),
         ["product_number"],
         ["year"],
         [sum_or_zero("sales_amount").alias("total_sales")],
-        ranks=layers.star.spelling_ranks("product_number"),
+        ranks=ranks,
     )
     product = Window.partitionBy(nk("product_number"))
     by_year = Window.partitionBy(nk("product_number")).orderBy("year")
@@ -114,8 +116,9 @@ def product_performance_yoy(layers: Layers) -> DataFrame:
 
 def customer_sales_summary(layers: Layers) -> DataFrame:
     """Per customer: orders, lines, sales, quantity, first and last order, lifespan in months."""
+    ranks = layers.attributes.spelling_ranks("customer_number")
     out = group_by_spelling(
-        layers.star_sales().where(F.col("customer_id").isNotNull()),
+        layers.star_sales(ranks=ranks).where(F.col("customer_id").isNotNull()),
         [],
         ["customer_id"],
         [
@@ -127,7 +130,7 @@ def customer_sales_summary(layers: Layers) -> DataFrame:
             F.max("order_date").alias("last_order"),
         ],
         smallest=["customer_number"],
-        ranks=layers.star.spelling_ranks("customer_number"),
+        ranks=ranks,
     )
     return out.withColumn(
         "lifespan_months", (month_index("last_order") - month_index("first_order")).cast("int")
@@ -136,8 +139,9 @@ def customer_sales_summary(layers: Layers) -> DataFrame:
 
 def product_sales_summary(layers: Layers) -> DataFrame:
     """Per product: orders, customers, sales, quantity, first and last sale, average price."""
+    ranks = layers.attributes.spelling_ranks("product_number", "category")
     return group_by_spelling(
-        layers.star_sales().where(F.col("product_number").isNotNull()),
+        layers.star_sales(ranks=ranks).where(F.col("product_number").isNotNull()),
         ["product_number"],
         [],
         [
@@ -150,27 +154,29 @@ def product_sales_summary(layers: Layers) -> DataFrame:
             F.avg("price").alias("avg_price"),
         ],
         smallest=["category"],
-        ranks=layers.star.spelling_ranks("product_number", "category"),
+        ranks=ranks,
     )
 
 
 def category_share(layers: Layers) -> DataFrame:
     """Each product category's share of total sales."""
+    ranks = layers.attributes.spelling_ranks("category")
     totals = group_by_spelling(
-        layers.star_sales(), ["category"], [], [sum_or_zero("sales_amount").alias("total_sales")],
-        ranks=layers.star.spelling_ranks("category"),
+        layers.star_sales(ranks=ranks), ["category"], [], [sum_or_zero("sales_amount").alias("total_sales")],
+        ranks=ranks,
     )
     return totals.select("category", "total_sales", share_of_total("total_sales").alias("share"))
 
 
 def top_products_per_category(layers: Layers, k: int = 5) -> DataFrame:
     """The ``k`` best-selling products by sales amount in each category, ties included."""
+    ranks = layers.attributes.spelling_ranks("category", "product_number")
     totals = group_by_spelling(
-        layers.star_sales().where(F.col("product_number").isNotNull()),
+        layers.star_sales(ranks=ranks).where(F.col("product_number").isNotNull()),
         ["category", "product_number"],
         [],
         [sum_or_zero("sales_amount").alias("total_sales")],
-        ranks=layers.star.spelling_ranks("category", "product_number"),
+        ranks=ranks,
     )
     top = top_with_ties(totals, [nk("category")], [F.col("total_sales").desc()], k)
     return top.select("category", "product_number", "total_sales", "rank")
@@ -178,12 +184,13 @@ def top_products_per_category(layers: Layers, k: int = 5) -> DataFrame:
 
 def top_customers_per_country(layers: Layers, k: int = 10) -> DataFrame:
     """The ``k`` customers with the largest sales in each country, ties included."""
+    ranks = layers.attributes.spelling_ranks("country")
     totals = group_by_spelling(
-        layers.star_sales().where(F.col("customer_id").isNotNull()),
+        layers.star_sales(ranks=ranks).where(F.col("customer_id").isNotNull()),
         ["country"],
         ["customer_id"],
         [sum_or_zero("sales_amount").alias("total_sales")],
-        ranks=layers.star.spelling_ranks("country"),
+        ranks=ranks,
     )
     top = top_with_ties(totals, [nk("country")], [F.col("total_sales").desc()], k)
     return top.select("country", "customer_id", "total_sales", "rank")
@@ -360,13 +367,14 @@ def customer_rfm_scores(layers: Layers, as_of: dt.date = RUN_DATE, grades: int =
 
 def sales_by_gender_marital(layers: Layers) -> DataFrame:
     """Sales and customers by customer gender and marital status."""
-    star = layers.star_sales(customer_columns=["customer_id", "gender", "marital_status"])
+    ranks = layers.attributes.spelling_ranks("gender", "marital_status")
+    star = layers.star_sales(customer_columns=["customer_id", "gender", "marital_status"], ranks=ranks)
     return group_by_spelling(
         star,
         ["gender", "marital_status"],
         [],
         [F.countDistinct("customer_id").alias("customers"), F.sum("sales_amount").cast("bigint").alias("total_sales"), _count().alias("lines")],
-        ranks=layers.star.spelling_ranks("gender", "marital_status"),
+        ranks=ranks,
     )
 
 
@@ -395,7 +403,7 @@ def product_line_mix_by_year(layers: Layers) -> DataFrame:
 def customer_profile_by_country_gender(layers: Layers) -> DataFrame:
     """Customer dimension rows and distinct customers by country and gender."""
     return group_by_spelling(
-        layers.star.dim_customers,
+        layers.attributes.customers,
         ["country", "gender"],
         [],
         [_count().alias("dim_rows"), F.countDistinct("customer_id").alias("customers")],

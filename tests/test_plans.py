@@ -65,3 +65,10 @@ def test_top_k_is_limited_before_the_shuffle(run):
 def test_spelling_groups_are_hash_aggregated(run):
     plan = plan_of(reports.sales_by_country_category(run))
     assert "SortAggregate" not in plan
+
+
+def test_reports_join_each_dimension_once(run):
+    star = run.star_sales(ranks=run.attributes.spelling_ranks("country", "category"))
+    before_scan, *scans = star._jdf.queryExecution().optimizedPlan().toString().split("Relation [sls_")
+    # The scan is the leftmost leaf, so the joins printed before it are those that its rows go through.
+    assert len(scans) == 1 and before_scan.count("Join ") == 2
