@@ -9,6 +9,7 @@ map-only projections.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +27,8 @@ LOAD_TS = dt.datetime(2025, 1, 1, 0, 0, 0)
 CUSTOMER_TIE_BREAK = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")
 
 
-def _conform(df: DataFrame, table: str) -> DataFrame:
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.SILVER[table].fields])
+def _conform(df: DataFrame, table: str, extra: Sequence[str] = ()) -> DataFrame:
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.SILVER[table].fields], *extra)
 
 
 def customer_preference() -> list:
@@ -86,24 +87,26 @@ def silver_sales(raw: DataFrame, load_ts: dt.datetime = LOAD_TS) -> DataFrame:
     return _conform(cleanse.stamp_load_time(repair_sales_columns(raw), load_ts), "crm_sales_details")
 
 
-def silver_demographics(raw: DataFrame, as_of: dt.date = RUN_DATE, load_ts: dt.datetime = LOAD_TS) -> DataFrame:
-    """ERP demographics: joinable id, no future birthdate, decoded gender."""
+def silver_demographics(
+    raw: DataFrame, as_of: dt.date = RUN_DATE, load_ts: dt.datetime = LOAD_TS, extra: Sequence[str] = ()
+) -> DataFrame:
+    """ERP demographics: joinable id, no future birthdate, decoded gender; ``extra`` columns are kept as they are."""
     df = cleanse.strip_prefix(raw, "cid", "NAS")
     df = cleanse.null_future_dates(df, "bdate", as_of)
     df = cleanse.decode_codes(df, "gen", codes.ERP_GENDER, codes.GENDER_UNKNOWN)
-    return _conform(cleanse.stamp_load_time(df, load_ts), "erp_cust_az12")
+    return _conform(cleanse.stamp_load_time(df, load_ts), "erp_cust_az12", extra)
 
 
-def silver_locations(raw: DataFrame, load_ts: dt.datetime = LOAD_TS) -> DataFrame:
-    """ERP locations: hyphen-free id and known country spellings mapped."""
+def silver_locations(raw: DataFrame, load_ts: dt.datetime = LOAD_TS, extra: Sequence[str] = ()) -> DataFrame:
+    """ERP locations: hyphen-free id and known country spellings mapped; ``extra`` columns are kept as they are."""
     df = cleanse.remove_separators(raw, "cid", "-")
     df = cleanse.normalize_synonyms(df, "cntry", codes.COUNTRY)
-    return _conform(cleanse.stamp_load_time(df, load_ts), "erp_loc_a101")
+    return _conform(cleanse.stamp_load_time(df, load_ts), "erp_loc_a101", extra)
 
 
-def silver_categories(raw: DataFrame, load_ts: dt.datetime = LOAD_TS) -> DataFrame:
-    """ERP categories, copied unchanged."""
-    return _conform(cleanse.stamp_load_time(raw, load_ts), "erp_px_cat_g1v2")
+def silver_categories(raw: DataFrame, load_ts: dt.datetime = LOAD_TS, extra: Sequence[str] = ()) -> DataFrame:
+    """ERP categories, copied unchanged, ``extra`` columns included."""
+    return _conform(cleanse.stamp_load_time(raw, load_ts), "erp_px_cat_g1v2", extra)
 
 
 def build_silver(

@@ -116,14 +116,17 @@ EXTRACT_LINES = _schema(
 def columns(schema: StructType) -> list[str]:
     return [f.name for f in schema.fields]
 
-#: Parsed lines of delivered customer files.
-DELIVERED_CUSTOMER_LINES = StructType(
-    [
-        *_schema("file_name string, line_no bigint, delivered_at timestamp_ntz").fields,
-        *BRONZE["crm_cust_info"].fields,
-        *_schema("line string, reject_reason string").fields,
-    ]
-)
+
+def delivered_lines(feed: StructType) -> StructType:
+    """Parsed lines of the delivered files of a feed."""
+    return StructType(
+        [
+            *_schema("file_name string, line_no bigint, delivered_at timestamp_ntz").fields,
+            *feed.fields,
+            *_schema("line string, reject_reason string").fields,
+        ]
+    )
+
 
 #: The gold sales fact that also holds delivered lines.
 FACT_SALES_DELIVERIES = _schema(

@@ -57,5 +57,9 @@ class SourceTables:
     def extract_lines(self) -> DataFrame:
         return read_table(self.spark, self.source_dir, "extract_lines", schemas.EXTRACT_LINES)
 
+    @cached_property
+    def erp_extract_lines(self) -> DataFrame:
+        return read_table(self.spark, self.source_dir, "erp_extract_lines", schemas.EXTRACT_LINES)
+
     def all_bronze(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in schemas.BRONZE_TABLES}

@@ -83,12 +83,13 @@ class Warehouse:
         """The version table behind a published name, or None."""
         if not self.exists(layer, table):
             return None
-        props = self._properties(layer, table)
+        props = self.properties(layer, table)
         if release := props.get(_RELEASE_PROPERTY):
-            return self._properties(layer, release).get(f"{_VERSION_PROPERTY}.{table}")
+            return self.properties(layer, release).get(f"{_VERSION_PROPERTY}.{table}")
         return props.get(_VERSION_PROPERTY)
 
-    def _properties(self, layer: str, view: str) -> dict[str, str]:
+    def properties(self, layer: str, view: str) -> dict[str, str]:
+        """The catalog properties of a view."""
         return {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(layer, view)}").collect()}
 
     # -- writing ---------------------------------------------------------
@@ -171,7 +172,7 @@ class Warehouse:
         marks = {f"{_VERSION_PROPERTY}.{t}": v for t, v in versions.items()}
         name = self.publish_view(layer, release, query, ["table_name", *versions], properties=marks)
         for t, kind in kinds.items():  # only the first release has to make them
-            if not self.exists(layer, t) or self._properties(layer, t).get(_RELEASE_PROPERTY) != release or self.table(layer, t).columns != kind.names:
+            if not self.exists(layer, t) or self.properties(layer, t).get(_RELEASE_PROPERTY) != release or self.table(layer, t).columns != kind.names:
                 select = ", ".join(f"`{t}`.`{c}`" for c in kind.names)
                 self.publish_view(layer, t, f"SELECT {select} FROM {name} WHERE table_name = '{t}'", kind.names, comments[t], descriptions[t], {_RELEASE_PROPERTY: release})
 

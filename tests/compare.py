@@ -13,7 +13,7 @@ from strata.jobs.reference_sql import reference_sql
 
 TABLES = (
     "crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12",
-    "erp_loc_a101", "erp_px_cat_g1v2", "extract_lines",
+    "erp_loc_a101", "erp_px_cat_g1v2", "extract_lines", "erp_extract_lines",
 )
 
 
