@@ -89,11 +89,11 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def secrets(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count and place the credentials in every document."""
+    """Count and place the credentials in every document; ``live_spans`` are those that do not look like copied examples."""
     found = find_secrets(table(spark, source_dir, "documents"))
     count = lambda kind: F.size(F.filter("found", lambda x: x["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     base = F.sha2(listed(F.filter("found", lambda x: x["base"])), 256)
-    return found.select("doc_id", *map(count, ("assign", "access", "hex")), base.alias("base_sha256"), listed(F.col("found")).alias("spans"))
+    return found.select("doc_id", *map(count, ("assign", "access", "hex")), base.alias("base_sha256"), listed(F.col("found")).alias("spans"), listed(F.filter("found", lambda x: x["live"])).alias("live_spans"))
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,10 +4,12 @@ Fixed base rules drop very short and very repetitive texts. Further rules
 limit some shares (symbols, repeated lines and so on), and their cutoffs come
 from labelled documents: in each stratum, a cutoff is admissible if an exact
 binomial test shows that it rejects at most a permitted share of good
-documents. The permitted share is divided among the rules and the error
-probability among all cutoffs tried (Bonferroni), so all rules together stay
-within the bound in a stratum with the stated confidence. Of the admissible
-cutoffs, the one that parts bad from good documents best is used.
+documents. The permitted share and the error probability are divided among the
+rules, so all rules together stay within the bound in a stratum with the stated
+confidence. The cutoffs of one rule share its error probability: they are tested
+in a fixed order, loosest first, up to the first that fails. (A stricter cutoff
+never rejects fewer documents, so all after that one fail too.) Of the
+admissible cutoffs, the one that parts bad from good documents best is used.
 """
 
 from __future__ import annotations
@@ -115,7 +117,7 @@ def choose_cutoffs(
         value = F.when(F.col("rule") == name, F.get(F.array(*map(F.lit, values)), F.col("above") - 1)).otherwise(value)
     gain = F.try_divide("caught", "all_bad") - F.col("lost") / F.col("all_good")
     return (
-        tried.where(chance <= error_probability / sum(map(len, cutoffs.values())))
+        tried.where(chance <= error_probability / len(cutoffs))
         .select("stratum", "rule", value.alias("cutoff"), gain.alias("gain"))
         .where("gain > 0")
         .groupBy("stratum", "rule").agg(F.max_by("cutoff", F.struct("gain", "cutoff")).alias("cutoff"))

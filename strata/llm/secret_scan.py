@@ -2,10 +2,12 @@
 
 Three kinds of secrets have patterns of their own. Beside them, any long key
 made of mixed letters and digits is a candidate: its hash is counted over the
-whole corpus by distinct repositories and owners. A key that many owners or many
-repositories hold is an example from a manual; one that a single owner holds in
-a few repositories looks live and is reported too. Copies of one text count as a
-single holder, so that copying a document does not make its key an example.
+whole corpus by distinct repositories and owners. A secret that many owners, or a good
+share of an owner's repositories, hold is an example from a manual; one that a
+single owner holds in a few repositories looks live. Keys are reported only if
+they look live, secrets with a pattern of their own always, with that verdict.
+Copies of one text count as a single holder, so that copying a document does not
+make its key an example.
 """
 
 from __future__ import annotations
@@ -23,8 +25,8 @@ KINDS = (
 )
 #: A whole run of key characters.
 KEY = ("key", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+", 0, 20)
-#: A candidate key held by more owners, or in more repositories, is a copied example.
-MAX_OWNERS, MAX_REPOSITORIES = 1, 10
+#: A secret held by more owners is a copied example; so is one held in more repositories than both this number and this share of its owner's.
+MAX_OWNERS, MAX_REPOSITORIES, MAX_REPOSITORY_SHARE = 1, 10, 0.001
 
 
 def _parts(text: Column, pattern: str, group: int) -> Column:
@@ -45,18 +47,20 @@ def _parts(text: Column, pattern: str, group: int) -> Column:
 
 def find_secrets(
     docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", repository_col: str = "doc_id", owner_col: str = "source",
-    max_owners: int = MAX_OWNERS, max_repositories: int = MAX_REPOSITORIES,
+    max_owners: int = MAX_OWNERS, max_repositories: int = MAX_REPOSITORIES, max_repository_share: float = MAX_REPOSITORY_SHARE,
 ) -> DataFrame:
     """One row per input row: its id and ``found``, the secrets in order of their place.
 
     Each has ``start`` and ``end`` (code points, end exclusive), ``kind``,
-    ``base`` (found by a pattern of its own), and how many ``owners`` and
-    ``repositories`` hold the same secret in texts of their own: equal texts
-    count once, for the first owner and repository among them. Patterns match from left to right
-    without overlaps, each kind by itself.
+    ``base`` (found by a pattern of its own), how many ``owners`` and
+    ``repositories`` hold the same secret in texts of their own, and whether it
+    therefore looks ``live``. Equal texts count once, for the first owner and
+    repository among them. Patterns match from left to right without overlaps,
+    each kind by itself, over whole texts of any length.
 
     A NULL text is empty; a NULL owner or repository counts as none. Repeated
-    rows are scanned each, and an empty table gives no rows.
+    rows are scanned each, other columns are not read, and an empty table gives
+    no rows.
     """
     text = F.coalesce(docs[text_col], F.lit(""))
     kinds = (*KINDS, KEY)
@@ -80,11 +84,14 @@ def find_secrets(
     each = saved(each, "spans")
 
     texts = each.groupBy("secret", "content").agg(F.min("owner").alias("owner"), F.min("repository").alias("repository"))
-    count = lambda column, name: texts.where(F.col(column).isNotNull()).groupBy("secret", column).count().groupBy("secret").agg(F.count("*").alias(name))
-    spread = count("owner", "owners").join(count("repository", "repositories"), "secret", "full")
-    live = (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)
-    found = each.join(spread, "secret", "left").fillna(0, ["owners", "repositories"]).where(F.col("base") | live)
-    span = F.struct("start", "order", "end", "kind", "base", "owners", "repositories")
+    count = lambda column, name, *more: texts.where(F.col(column).isNotNull()).groupBy("secret", column).count().groupBy("secret").agg(F.count("*").alias(name), *more)
+    spread = count("owner", "owners", F.min("owner").alias("holder")).join(count("repository", "repositories"), "secret", "full")
+    held = scanned.where("owner IS NOT NULL").groupBy("owner", "repository").count().groupBy(F.col("owner").alias("holder")).agg(F.count("repository").alias("held"))
+    spread = spread.join(held, "holder", "left").drop("holder")
+    found = each.join(spread, "secret", "left").fillna(0, ["owners", "repositories", "held"])
+    few = F.col("repositories") <= F.greatest(F.lit(max_repositories), F.col("held") * max_repository_share)
+    found = found.withColumn("live", (F.col("owners") <= max_owners) & few).where(F.col("base") | F.col("live"))
+    span = F.struct("start", "order", "end", "kind", "base", "owners", "repositories", "live")
     by_row = found.groupBy("row").agg(F.sort_array(F.collect_list(span)).alias("found"))
     empty = F.array().cast(by_row.schema["found"].dataType)
     return scanned.select("row", "id").join(by_row, "row", "left").select(F.col("id").alias(id_col), F.coalesce("found", empty).alias("found"))

@@ -5,7 +5,8 @@ rarely is variable and becomes a wildcard, and siblings whose share of blocked
 URLs does not differ significantly from that of all siblings together are
 merged into the same wildcard branch. What remains are templates such as
 ``/de/*``. A template is rejected if its smoothed share of blocked URLs among
-the labelled ones is high.
+the labelled ones is high. The share is smoothed towards that of the same
+template on other hosts, so hosts without labels learn from those that have some.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block"
 MIN_VISITS = 20
 #: Standard errors by which a branch must differ from its siblings to stay apart.
 MIN_DIFFERENCE = 2.0
-#: Labelled URLs that the prior share counts as, that share, and the share from which on a template is rejected.
-PRIOR_WEIGHT, PRIOR_SHARE, MIN_PURITY = 5.0, 0.1, 0.8
+#: Share of blocked URLs where nothing is known, labelled URLs (or other hosts) that it counts as, and the share from which on a template is rejected.
+PRIOR_SHARE, PRIOR_WEIGHT, MIN_PURITY = 0.1, 5.0, 0.8
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -77,6 +78,23 @@ def path_templates(paths: DataFrame, *, min_visits: int = MIN_VISITS) -> DataFra
     return now.withColumn("template", F.concat("template", rest)).drop("segments", "segment")
 
 
+def template_purity(templates: DataFrame) -> DataFrame:
+    """Smoothed share of blocked URLs (``purity``) for each ``host`` and ``template`` in the rows of :func:`path_templates`.
+
+    Each other host with labels under the same template counts once, whatever
+    its size. A template of wildcards only says nothing about other hosts.
+    """
+    counts = templates.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
+    own = counts.select("*", F.try_divide("blocked", "labelled").alias("share"))
+    named = own.where(F.col("template").rlike("/[^*/]") & F.col("share").isNotNull())
+    hosts = named.groupBy("template").agg(F.count("*").alias("hosts"), F.sum("share").alias("shares"))
+    or_none = lambda c: F.coalesce(c, F.lit(0.0))
+    # Without any host under the template, the host itself is not taken off either.
+    itself = F.when(F.col("hosts").isNotNull() & F.col("share").isNotNull(), 1.0).otherwise(0.0)
+    prior = (or_none("shares") - itself * or_none("share") + PRIOR_WEIGHT * PRIOR_SHARE) / (or_none("hosts") - itself + PRIOR_WEIGHT)
+    return own.join(hosts, "template", "left").select("host", "template", ((F.col("blocked") + PRIOR_WEIGHT * prior) / (F.col("labelled") + PRIOR_WEIGHT)).alias("purity"))
+
+
 def judge_urls(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "url", rules: dict[str, str] = RULES) -> DataFrame:
     """Every row's id, ``host``, ``path``, ``rule``, ``verdict`` (``allow`` or ``block``) and ``template``.
 
@@ -97,8 +115,7 @@ def judge_urls(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "url
     judged = saved(judged.withColumn("said", said), "urls")
     paths = judged.groupBy("host", "path").agg(F.count("*").alias("urls"), F.count("said").alias("labelled"), F.count_if(F.col("said") == "block").alias("blocked"))
     templates = saved(path_templates(paths), "paths")
-    purity = (F.sum("blocked") + PRIOR_WEIGHT * PRIOR_SHARE) / (F.sum("labelled") + PRIOR_WEIGHT)
-    rejected = templates.groupBy("host", "template").agg((purity >= MIN_PURITY).alias("rejected"))
+    rejected = template_purity(templates).select("host", "template", (F.col("purity") >= MIN_PURITY).alias("rejected"))
     by_path = templates.select("host", "path", "template").join(rejected, ["host", "template"])
     verdict = F.coalesce("said", F.when(F.col("rejected") & (F.col("host") != ""), "block").otherwise("allow"))
     return judged.join(by_path, ["host", "path"]).select(F.col("id").alias(id_col), "host", "path", "rule", verdict.alias("verdict"), "template")
