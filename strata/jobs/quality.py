@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from strata.jobs.common import layers, warehouse, write_and_read
 from strata.plans import quality as checks
 from strata.plans.concurrent import run_all
+from strata.plans.frames import Layers
+from strata.sources.warehouse import Warehouse
 
 
 def check_customer_ids(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -140,21 +145,31 @@ SCORECARD_SCHEMA = StructType(
 )
 
 
+def _check_sales_lines(wh: Warehouse, run: Layers) -> dict[str, int]:
+    """Store the findings of all checks on sales lines, publish each check as a view over them; violations per check."""
+    version, rows = wh.stage(checks.sales_line_findings(run), "quality", "sales_line_findings")
+    wh.validate(version, rows)
+    found = {r["finding"]: r["count"] for r in wh.spark.table(version).groupBy("finding").count().collect()}
+    for check, (columns, findings) in checks.LINE_CHECKS.items():
+        shown = ", ".join(f"{value} AS {name}" for name, value in columns.items())
+        listed = ", ".join(f"'{f}'" for f in findings)
+        wh.publish_view("quality", check, f"SELECT {shown} FROM {version} WHERE finding IN ({listed})", list(columns))
+    return {check: sum(found.get(f, 0) for f in findings) for check, (_, findings) in checks.LINE_CHECKS.items()}
+
+
 def dq_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run every check in one job, keep each check's violation rows, report their counts.
 
-    Violation rows are written to ``dwh_quality.<check>`` for inspection; the
-    counts are observed while writing, so no check runs twice. The result is
-    a handful of rows, built from those counts.
+    Violation rows can be read as ``dwh_quality.<check>``. All checks on single
+    sales lines share one pass over them. The result is a handful of rows.
     """
     wh = warehouse(spark)
     run = layers(spark, source_dir)
-    run.star  # build the shared dimensions once, before the checks run side by side
-    names = list(checks.SCORECARD_CHECKS)
-    counts = run_all(
-        [(lambda n=n: wh.refresh_table(checks.SCORECARD_CHECKS[n](run), "quality", n)) for n in names]
-    )
-    return spark.createDataFrame([(n, c, c == 0) for n, c in zip(names, counts)], SCORECARD_SCHEMA)
+    one = lambda name: {name: wh.refresh_table(checks.SCORECARD_CHECKS[name](run), "quality", name)}
+    steps = [lambda: _check_sales_lines(wh, run), *((lambda n=n: one(n)) for n in checks.SCORECARD_CHECKS)]
+    run.silver  # shared by the checks that run side by side
+    counts = reduce(or_, run_all(steps))
+    return spark.createDataFrame([(n, c, c == 0) for n, c in counts.items()], SCORECARD_SCHEMA)
 
 
 def check_silver_repairs(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from strata.functions.keys import nk
 from strata.functions.measures import derived_unit_price, repaired_amount
 from strata.operators import quality
 from strata.operators.cleanse import prefer_source
-from strata.operators.dimensional import match_sources
+from strata.operators.dimensional import match_sources, star_join
 from strata.operators.history import next_value
 from strata.plans import gold, silver
 from strata.plans.frames import Layers
@@ -169,33 +169,77 @@ def check_fact_foreign_keys(layers: Layers) -> DataFrame:
     return rows.select("_m.dimension", "order_number", "_m.natural_key", "order_date")
 
 
-def check_date_order(layers: Layers) -> DataFrame:
-    """Silver sales lines ordered after they shipped or after they were due."""
+def _date_problem() -> F.Column:
+    """'after_ship', 'after_due' or 'after_both' for a silver line ordered too late, else NULL."""
     o, s, d = F.col("sls_order_dt"), F.col("sls_ship_dt"), F.col("sls_due_dt")
     after_ship = F.coalesce(o > s, F.lit(False))
     after_due = F.coalesce(o > d, F.lit(False))
-    problem = (
-        F.when(after_ship & after_due, "after_both").when(after_ship, "after_ship").when(after_due, "after_due")
+    return F.when(after_ship & after_due, "after_both").when(after_ship, "after_ship").when(after_due, "after_due")
+
+
+def _inconsistent() -> F.Column:
+    """Whether a silver line's amount differs from quantity x price, or one of the three is missing or not positive."""
+    a, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
+    return (
+        a.isNull() | q.isNull() | p.isNull() | (a <= 0) | (q <= 0) | (p <= 0)
+        | (a.cast("bigint") != q.cast("bigint") * p.cast("bigint"))
     )
+
+
+def check_date_order(layers: Layers) -> DataFrame:
+    """Silver sales lines ordered after they shipped or after they were due."""
     return (
         layers.silver["crm_sales_details"]
-        .select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_ship_dt", "sls_due_dt", problem.alias("problem"))
+        .select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_ship_dt", "sls_due_dt", _date_problem().alias("problem"))
         .where(F.col("problem").isNotNull())
     )
 
 
 def check_sales_consistency(layers: Layers) -> DataFrame:
     """Silver sales lines whose repaired amount still differs from quantity x price, or lacks one."""
-    a, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
-    bad = (
-        a.isNull() | q.isNull() | p.isNull() | (a <= 0) | (q <= 0) | (p <= 0)
-        | (a.cast("bigint") != q.cast("bigint") * p.cast("bigint"))
-    )
-    return layers.silver["crm_sales_details"].where(bad).select(
+    return layers.silver["crm_sales_details"].where(_inconsistent()).select(
         "sls_ord_num", "sls_prd_key", "sls_sales", "sls_quantity", "sls_price"
     )
 
 
+#: Per check on single sales lines: its output columns as SQL over :func:`sales_line_findings`, and the findings that it lists.
+LINE_CHECKS = {
+    "check_fact_foreign_keys": (
+        {
+            "dimension": "finding", "order_number": "sls_ord_num",
+            "natural_key": "if(finding = 'customer', CAST(sls_cust_id AS string), sls_prd_key)", "order_date": "sls_order_dt",
+        },
+        ("customer", "product"),
+    ),
+    "check_date_order": (
+        {c: c for c in ("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_ship_dt", "sls_due_dt", "problem")}, ("date_order",),
+    ),
+    "check_sales_consistency": ({c: c for c in ("sls_ord_num", "sls_prd_key", "sls_sales", "sls_quantity", "sls_price")}, ("consistency",)),
+}
+
+
+def sales_line_findings(layers: Layers) -> DataFrame:
+    """What the :data:`LINE_CHECKS` find, in one pass over the sales lines: a row for each line and ``finding``.
+
+    A line is a fact row for each dimension row that its customer id or product
+    number names, so a missing customer counts once for each of the products.
+    """
+    dims = layers.attributes
+    held = lambda df, key, name: df.groupBy(key.alias("_key")).agg(F.count(F.lit(1)).cast("int").alias(name))
+    lines = star_join(layers.silver["crm_sales_details"], [
+        (held(dims.products, nk("product_number"), "_products"), nk("sls_prd_key"), "_key", ["_products"], dims.products_rows),
+        (held(dims.customers, F.col("customer_id"), "_customers"), "sls_cust_id", "_key", ["_customers"], dims.customers_rows),
+    ])
+    times = lambda finding, n: F.array_repeat(F.lit(finding), n)
+    found = F.concat(
+        times("customer", F.when(F.col("_customers").isNull(), F.coalesce("_products", F.lit(1))).otherwise(0)),
+        times("product", F.when(F.col("_products").isNull(), F.coalesce("_customers", F.lit(1))).otherwise(0)),
+        times("date_order", F.col("problem").isNotNull().cast("int")),
+        times("consistency", F.coalesce(_inconsistent(), F.lit(False)).cast("int")),
+    )
+    return lines.withColumn("problem", _date_problem()).select("*", F.explode(found).alias("finding")).drop("_products", "_customers", "dwh_create_date")
+
+
 def check_overlapping_versions(layers: Layers) -> DataFrame:
     """Raw product versions whose own end is missing, before the start, or past the next start."""
     key, order = [nk("prd_key")], silver.product_version_order()
@@ -268,7 +312,7 @@ def quarantine_silver_customers(layers: Layers) -> DataFrame:
     return quarantined_customers(layers.bronze["crm_cust_info"])
 
 
-# The checks a quality scorecard counts, in report order.
+# The checks a quality scorecard counts beside those on single sales lines.
 SCORECARD_CHECKS = {
     "check_customer_ids": check_customer_ids,
     "check_product_ids": check_product_ids,
@@ -278,9 +322,6 @@ SCORECARD_CHECKS = {
     "check_string_length": check_string_length,
     "check_customer_join_fanout": check_customer_join_fanout,
     "check_single_current_product": check_single_current_product,
-    "check_fact_foreign_keys": check_fact_foreign_keys,
-    "check_date_order": check_date_order,
-    "check_sales_consistency": check_sales_consistency,
     "check_overlapping_versions": check_overlapping_versions,
     "find_repeated_sales_lines": find_repeated_sales_lines,
 }

@@ -3,6 +3,7 @@
 import pytest
 
 from strata.jobs import quality
+from strata.plans.quality import LINE_CHECKS
 from tests.compare import assert_same_rows
 
 QUALITY_JOBS = [
@@ -31,3 +32,11 @@ def test_sorted_profiles_come_back_in_order(spark, sf001):
     rows = [(r.crm_gender, r.erp_gender) for r in quality.profile_gender_conflicts(spark, sf001).collect()]
     key = [((a is not None, a), (b is not None, b)) for a, b in rows]
     assert key == sorted(key)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_scorecard_keeps_the_rows_of_each_line_check(spark, request, folder):
+    source_dir = request.getfixturevalue(folder)
+    quality.dq_scorecard(spark, source_dir)
+    for check in LINE_CHECKS:
+        assert_same_rows(spark.table(f"dwh_quality.{check}"), source_dir, check)
