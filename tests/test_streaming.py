@@ -123,3 +123,14 @@ def test_a_file_that_lands_in_parts_is_whole(spark):
         _land(spark, landing, part, "source_crm/sales_details_20250101_01.csv", numbers)
         SalesDeliveryStream(spark, landing + "/*", wh).run_available()
     assert SalesDeliveryStream(spark, landing + "/*", wh).silver_rows().count() == 4
+
+
+def test_a_line_table_may_be_a_folder_of_files(spark):
+    landing, glob = tempfile.mkdtemp(prefix="strata-landing-"), "extract_lines*.parquet"
+    before = SalesDeliveryStream(spark, landing, Warehouse(spark, f"dwh_none_{uuid.uuid4().hex[:6]}"), file_glob=glob)
+    assert before.silver_rows().columns == ["file_name", "line_no", *SILVER_COLUMNS]
+    assert before.silver_rows().isEmpty() and before.rejects().isEmpty()
+    _land(spark, landing, "extract_lines.parquet", "source_crm/sales_details_20250101_01.csv", [1, 2, 3])
+    stream = SalesDeliveryStream(spark, landing, Warehouse(spark, f"dwh_folder_{uuid.uuid4().hex[:6]}"), file_glob=glob)
+    stream.run_available()
+    assert stream.silver_rows().count() == 2
