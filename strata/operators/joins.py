@@ -2,9 +2,10 @@
 
 A sales fact can hold one customer (a reseller) on a large share of its
 lines. A small lookup side is broadcast, so the big side is not shuffled at
-all. A large one takes an ordinary shuffle join, which reads the big side
-once; adaptive execution splits the partitions of hot and NULL keys
-(``spark.sql.adaptive.skewJoin.enabled``, on by default).
+all. A large one takes a shuffled hash join: the big side is read once and
+streams past the hashed lookup rows, so it is never sorted, held in memory or
+spilled, however many lines a key has. Adaptive execution splits the partitions
+of hot and NULL keys (``spark.sql.adaptive.skewJoin.enabled``, on by default).
 """
 
 from __future__ import annotations
@@ -49,6 +50,5 @@ def lookup_join(
     left = big.withColumn("_bk", col(big_key))
     rows = lookup_rows if lookup_rows is not None else right.count()
 
-    if estimated_bytes(right, rows) <= max_broadcast_bytes:
-        right = F.broadcast(right)
+    right = F.broadcast(right) if estimated_bytes(right, rows) <= max_broadcast_bytes else right.hint("shuffle_hash")
     return left.join(right, left["_bk"] == right["_jk"], "left").drop("_bk", "_jk")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata import schemas
@@ -177,6 +177,7 @@ class Attributes:
             lambda: stored(customers, CUSTOMER_COLUMNS, "dim_customers"), lambda: stored(products, PRODUCT_COLUMNS, "dim_products"),
         ])
         self._lines = silver["crm_sales_details"]
+        self._repeated: dict[str, tuple[DataFrame, int]] = {}
         self._ranks: dict[str, Spellings] = {}
 
     def spelling_ranks(self, *columns: str) -> dict[str, Spellings]:
@@ -186,19 +187,31 @@ class Attributes:
         self._ranks |= dict(zip(missing, found, strict=True))
         return {c: self._ranks[c] for c in columns}
 
+    def _repeated_keys(self, dim: DataFrame, key: Column, name: str) -> tuple[DataFrame, int]:
+        """The keys that several rows of a dimension hold, once for each such row, and their number."""
+        if name not in self._repeated:
+            held = dim.select(key.alias(name)).where(F.col(name).isNotNull()).groupBy(name).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+            keys = held.select(name, F.explode(F.sequence(F.lit(1).cast("bigint"), "_rows"))).select(name).checkpoint()
+            self._repeated[name] = keys, keys.count()
+        return self._repeated[name]
+
     def star_sales(
         self, customer_columns: list[str] | None = None, product_columns: list[str] | None = None, ranks: dict[str, Spellings] | None = None
     ) -> DataFrame:
         """Sales lines with attributes of their customer and product, and the numbers of the spellings in ``ranks``.
 
         No line is lost; a customer id or product number that several rows hold multiplies it, as in the fact.
+        Ask for no columns of a dimension (``[]``) if none are needed: then only its repeated keys are joined,
+        which are few, so the lines need not be shuffled for it.
         """
         dims = []
-        for dim, rows, line_key, key, columns in (
-            (self.products, self.products_rows, nk("sls_prd_key"), nk("product_number"), product_columns or STAR_PRODUCT_COLUMNS),
-            (self.customers, self.customers_rows, F.col("sls_cust_id"), F.col("customer_id"), customer_columns or STAR_CUSTOMER_COLUMNS),
+        for dim, rows, line_key, key, name, columns in (
+            (self.customers, self.customers_rows, F.col("sls_cust_id"), F.col("customer_id"), "customer_id", STAR_CUSTOMER_COLUMNS if customer_columns is None else customer_columns),
+            (self.products, self.products_rows, nk("sls_prd_key"), nk("product_number"), "product_number", STAR_PRODUCT_COLUMNS if product_columns is None else product_columns),
         ):
             here = [r for c, r in (ranks or {}).items() if c in dim.columns]
+            if not columns and not here:
+                dim, rows = self._repeated_keys(dim, key, name)
             for r in here:
                 dim = r.attach(dim)
             dims.append((dim, line_key, key, [*columns, *(n for r in here for n in (r.rank, r.group))], rows))
@@ -206,7 +219,7 @@ class Attributes:
         return df.select(
             F.col("sls_ord_num").alias("order_number"), F.col("sls_order_dt").alias("order_date"),
             F.col("sls_sales").alias("sales_amount"), F.col("sls_quantity").alias("quantity"), F.col("sls_price").alias("price"),
-            *dims[1][3], *dims[0][3],
+            *dims[0][3], *dims[1][3],
         )
 
 

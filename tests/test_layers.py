@@ -9,6 +9,8 @@ from strata.functions.keys import nk
 from strata.jobs import layers
 from strata.jobs.common import layers as run_layers
 from strata.plans import gold
+from strata.plans.frames import Layers
+from strata.schemas import BRONZE
 from strata.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
 
@@ -60,3 +62,19 @@ def test_expiry_never_removes_what_readers_see(spark):
         wh.stage(spark.range(5), "silver", "numbers")
     assert len(wh.expire_versions("silver", "numbers", keep=1)) == 2 and wh.expire_versions("silver", "numbers", keep=1) == []
     assert wh.table("silver", "numbers").count() == 3
+
+
+def test_star_without_columns_of_a_dimension_keeps_its_repeats(spark):
+    # Made-up rows: customer 1 has two countries and product P1 two open versions.
+    start = dt.datetime(2023, 1, 1)
+    rows = {
+        "crm_cust_info": [(n, f"AW{n}", "A", "B", "M", "F", dt.date(2020, 1, 1)) for n in (1, 2)],
+        "erp_loc_a101": [("AW-1", "France"), ("AW-1", "Germany"), ("AW-2", "France")],
+        "crm_prd_info": [(1, "BK-RD-P1", "Bike", 10, "R", start, None), (2, "BK-MT-P1", "Bike", 10, "M", start, None)],
+        "crm_sales_details": [(f"SO{c}{p}", p, c, 20240105, 20240110, 20240115, 100, 1, 100) for c in (1, 2, 3, None) for p in ("p1 ", "P2")],
+    }
+    attributes = Layers({t: spark.createDataFrame(rows.get(t, []), schema) for t, schema in BRONZE.items()}).attributes
+    whole, bare = attributes.star_sales(), attributes.star_sales([], [])
+    assert bare.columns == ["order_number", "order_date", "sales_amount", "quantity", "price"]
+    assert sorted(map(tuple, bare.collect())) == sorted(map(tuple, whole.select(bare.columns).collect()))
+    assert bare.where("order_number = 'SO1p1 '").count() == 4
