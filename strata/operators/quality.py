@@ -17,6 +17,7 @@ from strata.functions.keys import has_edge_spaces
 from strata.operators.joins import DEFAULT_MAX_BROADCAST_BYTES, estimated_bytes
 from strata.operators.ranking import merge_spellings
 from strata.functions.text import code_points
+from strata.session import checkpoint_dir
 
 
 def check_primary_key(df: DataFrame, key: str, count_name: str = "row_count") -> DataFrame:
@@ -99,8 +100,17 @@ def check_string_length(tables: Mapping[str, DataFrame], limit: int) -> DataFram
 
 
 def find_exact_repeats(df: DataFrame, count_name: str = "copies") -> DataFrame:
-    """Groups of rows equal in every column (NULL equal to NULL) occurring more than once."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_name)).where(F.col(count_name) > 1)
+    """Groups of rows equal in every column (NULL equal to NULL) occurring more than once.
+
+    Rows are first counted by a hash of all columns, so no task holds whole
+    rows. Only those whose hash repeats, which are few, are then compared.
+    """
+    checkpoint_dir(df.sparkSession)
+    row_hash = F.xxhash64(*df.columns)
+    again = df.groupBy(row_hash.alias("_hash")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash").checkpoint()
+    again = F.broadcast(again) if estimated_bytes(again, again.count()) <= DEFAULT_MAX_BROADCAST_BYTES else again.hint("shuffle_hash")
+    alike = df.join(again, row_hash == again["_hash"], "left_semi")
+    return alike.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_name)).where(F.col(count_name) > 1)
 
 
 def check_join_fanout(joined: DataFrame, key: str, count_name: str = "row_count") -> DataFrame:

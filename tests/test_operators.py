@@ -8,6 +8,7 @@ from strata.functions.keys import nk
 from strata.operators.dimensional import assign_surrogate_key
 from strata.operators.history import close_validity_ranges, dedupe_by_key
 from strata.operators.joins import lookup_join
+from strata.operators.quality import find_exact_repeats
 from strata.operators.ranking import group_by_spelling, spelling_ranks, top_with_ties
 
 
@@ -104,3 +105,22 @@ def test_surrogate_keys_split_a_run_of_identical_rows(spark):
     rows = keyed.collect()
     assert sorted(r.key for r in rows) == list(range(1, 4011))
     assert all(r.a == 2 for r in rows if r.key > 4000)
+
+
+def test_large_lookup_streams_the_big_side(spark):
+    big = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "k int, v string")
+    lookup = spark.createDataFrame([(1, "x"), (1, "y"), (None, "z")], "key int, name string")
+    out = lookup_join(big, lookup, "k", "key", ["name"], max_broadcast_bytes=0)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert sorted(map(str, (tuple(r)[1:] for r in out.collect()))) == [
+        "('a', 'x')", "('a', 'y')", "('b', 'x')", "('b', 'y')", "('c', None)", "('d', None)",
+    ]
+
+
+def test_exact_repeats_are_found_without_shuffling_whole_rows(spark):
+    # (None, 1) and (1, None) have the same hash, but are different rows.
+    rows = [(1, None, "a"), (None, 1, "a"), (2, 2, "b"), (2, 2, "b"), (None, None, None), (None, None, None), (3, 3, "B"), (3, 3, "b")]
+    out = find_exact_repeats(spark.createDataFrame(rows, "x int, y int, z string"))
+    assert _sorted(out) == [(2, 2, "b", 2), (None, None, None, 2)]
+    assert "LeftSemi" in out._jdf.queryExecution().executedPlan().toString()
