@@ -40,7 +40,7 @@ def approx_distinct_customers_by_month(layers: Layers) -> DataFrame:
 def approx_sales_quantiles_by_category(layers: Layers) -> DataFrame:
     """Median, 90th and 99th percentile of line sales amount per product category."""
     ranks = layers.attributes.spelling_ranks("category")
-    star = layers.star_sales(ranks=ranks).where(F.col("sales_amount").isNotNull())
+    star = layers.star_sales([], ["category"], ranks).where(F.col("sales_amount").isNotNull())
     q = F.percentile_approx("sales_amount", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     out = group_by_spelling(
         star, ["category"], [], [F.count(F.lit(1)).alias("lines"), q.alias("_q")],

@@ -32,7 +32,7 @@ def sales_by_country_category(layers: Layers) -> DataFrame:
     """Sales, quantity, orders and lines per customer country and product category."""
     ranks = layers.attributes.spelling_ranks("country", "category")
     return group_by_spelling(
-        layers.star_sales(ranks=ranks),
+        layers.star_sales(["country"], ["category"], ranks),
         ["country", "category"],
         [],
         [
@@ -48,7 +48,7 @@ def sales_by_country_category(layers: Layers) -> DataFrame:
 def monthly_sales_trend(layers: Layers) -> DataFrame:
     """Sales, quantity, orders and distinct customers per order month."""
     return (
-        layers.star_sales()
+        layers.star_sales(["customer_id"], [])
         .where(F.col("order_date").isNotNull())
         .groupBy(month_start("order_date").alias("month"))
         .agg(
@@ -64,7 +64,7 @@ def monthly_sales_trend(layers: Layers) -> DataFrame:
 def running_total_sales(layers: Layers) -> DataFrame:
     """Monthly sales with a running total restarting each year, and the average unit price."""
     monthly = (
-        layers.star_sales().where(F.col("order_date").isNotNull())
+        layers.star_sales([], []).where(F.col("order_date").isNotNull())
         .groupBy(month_start("order_date").alias("month"))
         .agg(F.sum("sales_amount").cast("bigint").alias("total_sales"), F.avg("price").alias("avg_price"))
     )
@@ -80,7 +80,7 @@ def running_total_sales(layers: Layers) -> DataFrame:
 def product_performance_yoy(layers: Layers) -> DataFrame:
     """Each product's yearly sales compared with its own average year and with its previous year."""
     ranks = layers.attributes.spelling_ranks("product_number")
-    dated = layers.star_sales(ranks=ranks).where(F.col("product_number").isNotNull() & F.col("order_date").isNotNull())
+    dated = layers.star_sales([], ["product_number"], ranks).where(F.col("product_number").isNotNull() & F.col("order_date").isNotNull())
     yearly = group_by_spelling(
         dated.withColumn("year", F.year("order_date")),
         ["product_number"],
@@ -118,7 +118,7 @@ def customer_sales_summary(layers: Layers) -> DataFrame:
     """Per customer: orders, lines, sales, quantity, first and last order, lifespan in months."""
     ranks = layers.attributes.spelling_ranks("customer_number")
     out = group_by_spelling(
-        layers.star_sales(ranks=ranks).where(F.col("customer_id").isNotNull()),
+        layers.star_sales(["customer_id"], [], ranks).where(F.col("customer_id").isNotNull()),
         [],
         ["customer_id"],
         [
@@ -141,7 +141,7 @@ def product_sales_summary(layers: Layers) -> DataFrame:
     """Per product: orders, customers, sales, quantity, first and last sale, average price."""
     ranks = layers.attributes.spelling_ranks("product_number", "category")
     return group_by_spelling(
-        layers.star_sales(ranks=ranks).where(F.col("product_number").isNotNull()),
+        layers.star_sales(["customer_id"], ["product_number"], ranks).where(F.col("product_number").isNotNull()),
         ["product_number"],
         [],
         [
@@ -162,7 +162,7 @@ def category_share(layers: Layers) -> DataFrame:
     """Each product category's share of total sales."""
     ranks = layers.attributes.spelling_ranks("category")
     totals = group_by_spelling(
-        layers.star_sales(ranks=ranks), ["category"], [], [sum_or_zero("sales_amount").alias("total_sales")],
+        layers.star_sales([], ["category"], ranks), ["category"], [], [sum_or_zero("sales_amount").alias("total_sales")],
         ranks=ranks,
     )
     return totals.select("category", "total_sales", share_of_total("total_sales").alias("share"))
@@ -172,7 +172,7 @@ def top_products_per_category(layers: Layers, k: int = 5) -> DataFrame:
     """The ``k`` best-selling products by sales amount in each category, ties included."""
     ranks = layers.attributes.spelling_ranks("category", "product_number")
     totals = group_by_spelling(
-        layers.star_sales(ranks=ranks).where(F.col("product_number").isNotNull()),
+        layers.star_sales([], ["product_number"], ranks).where(F.col("product_number").isNotNull()),
         ["category", "product_number"],
         [],
         [sum_or_zero("sales_amount").alias("total_sales")],
@@ -186,7 +186,7 @@ def top_customers_per_country(layers: Layers, k: int = 10) -> DataFrame:
     """The ``k`` customers with the largest sales in each country, ties included."""
     ranks = layers.attributes.spelling_ranks("country")
     totals = group_by_spelling(
-        layers.star_sales(ranks=ranks).where(F.col("customer_id").isNotNull()),
+        layers.star_sales(["customer_id"], [], ranks).where(F.col("customer_id").isNotNull()),
         ["country"],
         ["customer_id"],
         [sum_or_zero("sales_amount").alias("total_sales")],
@@ -198,7 +198,7 @@ def top_customers_per_country(layers: Layers, k: int = 10) -> DataFrame:
 
 def _first_orders(layers: Layers) -> DataFrame:
     return (
-        layers.star_sales()
+        layers.star_sales(["customer_id"], [])
         .where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
         .groupBy("customer_id")
         .agg(F.min("order_date").alias("first_order"))
@@ -222,7 +222,7 @@ def cohort_retention(layers: Layers) -> DataFrame:
     customer contributes at most one entry per month.
     """
     active = (
-        layers.star_sales()
+        layers.star_sales(["customer_id"], [])
         .where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
         .groupBy("customer_id")
         .agg(F.collect_set(month_start("order_date")).alias("months"))
@@ -368,7 +368,7 @@ def customer_rfm_scores(layers: Layers, as_of: dt.date = RUN_DATE, grades: int =
 def sales_by_gender_marital(layers: Layers) -> DataFrame:
     """Sales and customers by customer gender and marital status."""
     ranks = layers.attributes.spelling_ranks("gender", "marital_status")
-    star = layers.star_sales(customer_columns=["customer_id", "gender", "marital_status"], ranks=ranks)
+    star = layers.star_sales(["customer_id", "gender", "marital_status"], [], ranks)
     return group_by_spelling(
         star,
         ["gender", "marital_status"],
@@ -380,7 +380,7 @@ def sales_by_gender_marital(layers: Layers) -> DataFrame:
 
 def sales_by_age_band(layers: Layers) -> DataFrame:
     """Sales and customers by the customer's age at the order date, in ten-year bands."""
-    star = layers.star_sales(customer_columns=["customer_id", "birthdate"])
+    star = layers.star_sales(["customer_id", "birthdate"], [])
     band = (F.floor(age_in_years("birthdate", "order_date") / 10) * 10).cast("int")
     return star.groupBy(band.alias("age_band")).agg(
         F.countDistinct("customer_id").alias("customers"),
@@ -392,7 +392,7 @@ def sales_by_age_band(layers: Layers) -> DataFrame:
 def product_line_mix_by_year(layers: Layers) -> DataFrame:
     """Each product line's sales and share of its year's sales."""
     totals = (
-        layers.star_sales()
+        layers.star_sales([], ["product_line"])
         .where(F.col("order_date").isNotNull())
         .groupBy(F.year("order_date").alias("year"), "product_line")
         .agg(sum_or_zero("sales_amount").alias("total_sales"))
