@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.keys import ColumnLike, col
-from strata.operators.joins import DEFAULT_MAX_BROADCAST_BYTES, lookup_join
+from strata.operators.joins import DEFAULT_MAX_BROADCAST_BYTES, lookup_join, lookup_joins
 from strata.session import checkpoint_dir
 
 # monotonically_increasing_id() keeps the partition index above bit 33.
@@ -96,32 +96,30 @@ def lookup_surrogate_keys(
     fact: DataFrame,
     lookups: Sequence[tuple[DataFrame, ColumnLike, ColumnLike, str, int | None]],
     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
+    apart: Sequence[str] = (),
 ) -> DataFrame:
     """Swap natural keys for dimension keys: for each ``(dim, fact_key, dim_key, surrogate, dim_rows)``.
 
     A left lookup per dimension: no match gives a NULL key (there is no
     "unknown" member), and a natural key held by several dimension rows
-    multiplies the fact row. ``dim_rows`` (if known) sizes the join.
+    multiplies the fact row. ``dim_rows`` (if known) sizes the join; for
+    ``apart`` see :func:`strata.operators.joins.lookup_joins`.
     """
-    out = fact
-    for dim, fact_key, dim_key, surrogate, rows in lookups:
-        out = lookup_join(
-            out, dim, fact_key, dim_key, [surrogate], lookup_rows=rows, max_broadcast_bytes=max_broadcast_bytes
-        )
-    return out
+    return lookup_joins(
+        fact, [(dim, fact_key, dim_key, [surrogate], rows) for dim, fact_key, dim_key, surrogate, rows in lookups],
+        apart=apart, max_broadcast_bytes=max_broadcast_bytes,
+    )
 
 
 def star_join(
     lines: DataFrame,
     dims: Sequence[tuple[DataFrame, ColumnLike, ColumnLike, Sequence[str], int | None]],
+    apart: Sequence[str] = (),
 ) -> DataFrame:
     """Widen lines with dimension attributes: ``(dim, line_key, dim_key, columns, dim_rows)`` each.
 
     One left lookup per dimension. Give the natural keys that the lines carry:
     the attributes then come with the first join, and no surrogate key is
-    needed in between.
+    needed in between. For ``apart`` see :func:`strata.operators.joins.lookup_joins`.
     """
-    out = lines
-    for dim, line_key, dim_key, cols, rows in dims:
-        out = lookup_join(out, dim, line_key, dim_key, list(cols), lookup_rows=rows)
-    return out
+    return lookup_joins(lines, dims, apart=apart)

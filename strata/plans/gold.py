@@ -58,6 +58,10 @@ PRODUCT_COLUMNS = [
 ]
 
 
+# Together these tell the sales lines of one customer, or of one product, apart.
+SALES_LINE = ["sls_ord_num", "sls_prd_key", "sls_cust_id"]
+
+
 def _conform(df: DataFrame, name: str, without: str | None = None) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.GOLD[name].fields if f.name != without])
 
@@ -125,6 +129,7 @@ def keyed_fact(
             (customers, F.col("sls_cust_id"), F.col("customer_id"), "customer_key", customers_rows),
         ],
         max_broadcast_bytes,
+        SALES_LINE,
     )
     return df.select(
         F.col("sls_ord_num").alias("order_number"),

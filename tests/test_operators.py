@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from strata.functions.keys import nk
 from strata.operators.dimensional import assign_surrogate_key
 from strata.operators.history import close_validity_ranges, dedupe_by_key
-from strata.operators.joins import lookup_join
+from strata.operators.joins import lookup_join, lookup_joins
 from strata.operators.quality import find_exact_repeats
 from strata.operators.ranking import group_by_spelling, spelling_ranks, top_with_ties
 
@@ -36,6 +36,25 @@ def test_lookup_join_paths_agree_with_a_plain_left_join(spark):
     assert _sorted(split) == _sorted(plain)
 
 
+def test_large_lookup_spreads_the_lines_of_a_busy_key(spark):
+    facts, lookup = _facts(spark), _lookup(spark)
+    plain = facts.join(lookup.where("k IS NOT NULL"), "k", "left").select("line", "k", "v")
+    split = lookup_joins(facts, [(lookup, "k", "k", ["v"], None)], apart=["line"], max_broadcast_bytes=0)
+    assert split.columns == ["line", "k", "v"]
+    assert _sorted(split) == _sorted(plain)
+    aqe = spark.conf.get("spark.sql.adaptive.enabled")
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    try:
+        split = lookup_joins(facts, [(lookup, "k", "k", ["v"], None)], apart=["line"], max_broadcast_bytes=0)
+        sizes = [r["count"] for r in split.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", aqe)
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+    assert max(sizes) < sum(sizes) / 4  # key 7 alone has two thirds of the lines
+
+
 def test_surrogate_keys_are_dense_and_follow_the_order(spark):
     rows = [(i % 97, f"n{(i * 7919) % 1000:04d}") for i in range(5000)]
     df = spark.createDataFrame(rows, "grp int, name string").repartition(13)
