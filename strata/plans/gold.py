@@ -220,7 +220,7 @@ class Attributes:
             for r in here:
                 dim = r.attach(dim)
             dims.append((dim, line_key, key, [*columns, *(n for r in here for n in (r.rank, r.group))], rows))
-        df = star_join(self._lines, dims)
+        df = star_join(self._lines, dims, SALES_LINE)
         return df.select(
             F.col("sls_ord_num").alias("order_number"), F.col("sls_order_dt").alias("order_date"),
             F.col("sls_sales").alias("sales_amount"), F.col("sls_quantity").alias("quantity"), F.col("sls_price").alias("price"),
