@@ -229,7 +229,7 @@ def sales_line_findings(layers: Layers) -> DataFrame:
     lines = star_join(layers.silver["crm_sales_details"], [
         (held(dims.products, nk("product_number"), "_products"), nk("sls_prd_key"), "_key", ["_products"], dims.products_rows),
         (held(dims.customers, F.col("customer_id"), "_customers"), "sls_cust_id", "_key", ["_customers"], dims.customers_rows),
-    ])
+    ], gold.SALES_LINE)
     times = lambda finding, n: F.array_repeat(F.lit(finding), n)
     found = F.concat(
         times("customer", F.when(F.col("_customers").isNull(), F.coalesce("_products", F.lit(1))).otherwise(0)),
