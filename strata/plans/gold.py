@@ -200,6 +200,45 @@ class Attributes:
             self._repeated[name] = keys, keys.count()
         return self._repeated[name]
 
+    def _unusual_customers(self) -> tuple[DataFrame, int]:
+        """The ids that do not have exactly one customer row: ``_unknown`` ones on sales lines, and repeated ones as often as they occur."""
+        if "unusual" not in self._repeated:
+            bought = self._lines.select(F.col("sls_cust_id").alias("_id")).where("_id IS NOT NULL").distinct()
+            unknown = bought.join(self.customers, F.col("_id") == F.col("customer_id"), "left_anti").select("_id", F.lit(True).alias("_unknown"))
+            repeated = self._repeated_keys(self.customers, F.col("customer_id"), "customer_id")[0].select("customer_id", F.lit(False))
+            ids = unknown.union(repeated).checkpoint()
+            self._repeated["unusual"] = ids, ids.count()
+        return self._repeated["unusual"]
+
+    def _customer_side(self, columns: list[str], ranks: dict[str, Spellings] | None) -> tuple[DataFrame, Column, Column, list[str], int]:
+        line_key, here = F.col("sls_cust_id"), [r for c, r in (ranks or {}).items() if c in self.customers.columns]
+        if columns == ["customer_id"] and not here:
+            ids, rows = self._unusual_customers()
+            return ids, line_key, F.col("_id"), ["_unknown"], rows
+        return self._side(self.customers, self.customers_rows, line_key, F.col("customer_id"), "customer_id", columns, here)
+
+    def _product_side(self, columns: list[str], ranks: dict[str, Spellings] | None) -> tuple[DataFrame, Column, Column, list[str], int]:
+        here = [r for c, r in (ranks or {}).items() if c in self.products.columns]
+        return self._side(self.products, self.products_rows, nk("sls_prd_key"), nk("product_number"), "product_number", columns, here)
+
+    def _side(self, dim: DataFrame, rows: int, line_key: Column, key: Column, name: str, columns: list[str], ranks: list[Spellings]) -> tuple[DataFrame, Column, Column, list[str], int]:
+        if not columns and not ranks:
+            dim, rows = self._repeated_keys(dim, key, name)
+        for r in ranks:
+            dim = r.attach(dim)
+        return dim, line_key, key, [*columns, *(n for r in ranks for n in (r.rank, r.group))], rows
+
+    def _sales(self, *sides: tuple[DataFrame, Column, Column, list[str], int]) -> DataFrame:
+        """Sales lines under the names of the star, with the columns of ``sides`` and the lines' own keys."""
+        df = star_join(self._lines, sides, SALES_LINE)
+        shown = [c for side in sides for c in side[3]]
+        known = F.when(F.col("_unknown"), F.lit(None)).otherwise(F.col("sls_cust_id")).alias("customer_id")
+        return df.select(
+            F.col("sls_ord_num").alias("order_number"), F.col("sls_order_dt").alias("order_date"),
+            F.col("sls_sales").alias("sales_amount"), F.col("sls_quantity").alias("quantity"), F.col("sls_price").alias("price"),
+            *(known if c == "_unknown" else c for c in shown), "sls_prd_key", "sls_cust_id",
+        )
+
     def star_sales(
         self, customer_columns: list[str] | None = None, product_columns: list[str] | None = None, ranks: dict[str, Spellings] | None = None
     ) -> DataFrame:
@@ -207,25 +246,13 @@ class Attributes:
 
         No line is lost; a customer id or product number that several rows hold multiplies it, as in the fact.
         Ask for no columns of a dimension (``[]``) if none are needed: then only its repeated keys are joined,
-        which are few, so the lines need not be shuffled for it.
+        which are few, so the lines need not be shuffled for it. The same holds for ``["customer_id"]``, as the
+        lines have the id: only repeated and unknown ids are joined.
         """
-        dims = []
-        for dim, rows, line_key, key, name, columns in (
-            (self.customers, self.customers_rows, F.col("sls_cust_id"), F.col("customer_id"), "customer_id", STAR_CUSTOMER_COLUMNS if customer_columns is None else customer_columns),
-            (self.products, self.products_rows, nk("sls_prd_key"), nk("product_number"), "product_number", STAR_PRODUCT_COLUMNS if product_columns is None else product_columns),
-        ):
-            here = [r for c, r in (ranks or {}).items() if c in dim.columns]
-            if not columns and not here:
-                dim, rows = self._repeated_keys(dim, key, name)
-            for r in here:
-                dim = r.attach(dim)
-            dims.append((dim, line_key, key, [*columns, *(n for r in here for n in (r.rank, r.group))], rows))
-        df = star_join(self._lines, dims, SALES_LINE)
-        return df.select(
-            F.col("sls_ord_num").alias("order_number"), F.col("sls_order_dt").alias("order_date"),
-            F.col("sls_sales").alias("sales_amount"), F.col("sls_quantity").alias("quantity"), F.col("sls_price").alias("price"),
-            *dims[0][3], *dims[1][3],
-        )
+        return self._sales(
+            self._customer_side(STAR_CUSTOMER_COLUMNS if customer_columns is None else customer_columns, ranks),
+            self._product_side(STAR_PRODUCT_COLUMNS if product_columns is None else product_columns, ranks),
+        ).drop("sls_prd_key", "sls_cust_id")
 
 
 @dataclass

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from strata.jobs import reports
+from strata.plans import gold
 from strata.plans import reports as report_plans
 from strata.plans.frames import Layers
 from strata.schemas import BRONZE
@@ -77,3 +78,40 @@ def test_margin_uses_the_cost_valid_on_the_order_date(spark):
         (jan, "BK_RD", 1, 100, 20, 80), (jan, "BK_MT", 1, 100, 50, 50), (jan, None, 1, 7, None, None),
         (dt.date(2022, 12, 1), None, 1, 30, None, None), (None, None, 1, 40, None, None),
     }
+
+
+@pytest.fixture
+def few_buyers(spark):
+    # Made-up: ten customers and products, of which few are sold. The ERP holds customer 1 twice, two
+    # categories share product number P1, and customer 99 and product P99 are unknown.
+    day = dt.date(2024, 1, 1)
+    lines = [("SO1", "P1", 1), ("SO1", "P2", 1), ("SO2", "p1 ", 2), ("SO3", "P1", 99), ("SO4", "P99", 1), ("SO5", None, None)] * 5
+    rows = {
+        "crm_sales_details": [(*line, 20240105, 20240110, 20240115, 10, 1, 10) for line in lines],
+        "crm_cust_info": [(i, f"AW{i}", "A", "B", "S", "F", day) for i in range(1, 11)],
+        "crm_prd_info": [(i, f"BK-RD-P{i}", "Bike", 10, "R", dt.datetime(2024, 1, 1), None) for i in range(1, 11)]
+        + [(11, "BK-MT-P1", "Bike", 10, "M", dt.datetime(2024, 1, 1), None)],
+        "erp_loc_a101": [("AW-1", "France"), ("AW-1", "Germany")],
+        "erp_px_cat_g1v2": [("BK_RD", "Road", "Bikes", "Yes"), ("BK_MT", "Mountain", "Bikes", "Yes")],
+    }
+    return Layers({name: spark.createDataFrame(rows.get(name, []), schema) for name, schema in BRONZE.items()})
+
+
+FEW_BUYERS = {
+    "monthly_sales_trend": {(dt.date(2024, 1, 1), 650, 65, 5, 2, 65)},
+}
+
+
+@pytest.mark.parametrize("name", FEW_BUYERS)
+def test_report_never_joins_all_lines_to_a_whole_dimension(few_buyers, name, monkeypatch):
+    smaller_sides, join = [], gold.star_join
+
+    def counted(lines, dims, *args):
+        size = lines.count()
+        smaller_sides.extend(min(size, dim.count()) for dim, *_ in dims)
+        return join(lines, dims, *args)
+
+    monkeypatch.setattr(gold, "star_join", counted)
+    got = {tuple(r) for r in getattr(report_plans, name)(few_buyers).collect()}
+    assert got == FEW_BUYERS[name]
+    assert max(smaller_sides) <= 4
