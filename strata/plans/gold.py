@@ -254,6 +254,20 @@ class Attributes:
             self._product_side(STAR_PRODUCT_COLUMNS if product_columns is None else product_columns, ranks),
         ).drop("sls_prd_key", "sls_cust_id")
 
+    def product_totals(
+        self, totals: list[Column], columns: list[str], ranks: dict[str, Spellings] | None = None,
+        by: dict[str, Column] | None = None, customer_columns: list[str] | None = None,
+    ) -> DataFrame:
+        """``totals`` of each product number's sales lines, and of each value of ``by``, with attributes of the product.
+
+        The lines are summed up before the products are joined, so only the totals are shuffled for the join.
+        Each row that holds a repeated product number gets the number's totals, as it would get its lines.
+        """
+        lines = self._sales(self._customer_side(customer_columns or [], None))
+        summed = lines.groupBy(nk("sls_prd_key").alias("_product"), *(c.alias(n) for n, c in (by or {}).items())).agg(*totals)
+        dim, _, key, shown, rows = self._product_side(columns, ranks)
+        return star_join(summed, [(dim, "_product", key, shown, rows)]).drop("_product")
+
 
 @dataclass
 class Star:

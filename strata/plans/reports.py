@@ -140,19 +140,32 @@ def customer_sales_summary(layers: Layers) -> DataFrame:
 def product_sales_summary(layers: Layers) -> DataFrame:
     """Per product: orders, customers, sales, quantity, first and last sale, average price."""
     ranks = layers.attributes.spelling_ranks("product_number", "category")
-    return group_by_spelling(
-        layers.star_sales(["customer_id"], ["product_number"], ranks).where(F.col("product_number").isNotNull()),
-        ["product_number"],
-        [],
+    sold = layers.attributes.product_totals(
         [
             F.countDistinct("order_number").alias("orders"),
             F.countDistinct("customer_id").alias("customers"),
-            F.sum("sales_amount").cast("bigint").alias("total_sales"),
-            F.sum("quantity").cast("bigint").alias("total_quantity"),
+            F.sum("sales_amount").alias("total_sales"),
+            F.sum("quantity").alias("total_quantity"),
             F.min("order_date").alias("first_sale"),
             F.max("order_date").alias("last_sale"),
             F.avg("price").alias("avg_price"),
         ],
+        ["product_number"],
+        ranks,
+        customer_columns=["customer_id"],
+    )
+    return group_by_spelling(
+        sold.where(F.col("product_number").isNotNull()),
+        ["product_number"],
+        [],
+        [
+            F.max("orders").alias("orders"),
+            F.max("customers").alias("customers"),
+            *(F.sum(c).cast("bigint").alias(c) for c in ("total_sales", "total_quantity")),
+            F.min("first_sale").alias("first_sale"),
+            F.max("last_sale").alias("last_sale"),
+            F.max("avg_price").alias("avg_price"),
+        ],
         smallest=["category"],
         ranks=ranks,
     )
