@@ -80,9 +80,9 @@ def running_total_sales(layers: Layers) -> DataFrame:
 def product_performance_yoy(layers: Layers) -> DataFrame:
     """Each product's yearly sales compared with its own average year and with its previous year."""
     ranks = layers.attributes.spelling_ranks("product_number")
-    dated = layers.star_sales([], ["product_number"], ranks).where(F.col("product_number").isNotNull() & F.col("order_date").isNotNull())
+    sold = layers.attributes.product_totals([F.sum("sales_amount").alias("sales_amount")], ["product_number"], ranks, {"year": F.year("order_date")})
     yearly = group_by_spelling(
-        dated.withColumn("year", F.year("order_date")),
+        sold.where(F.col("product_number").isNotNull() & F.col("year").isNotNull()),
         ["product_number"],
         ["year"],
         [sum_or_zero("sales_amount").alias("total_sales")],

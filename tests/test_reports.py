@@ -102,6 +102,7 @@ FEW_BUYERS = {
     "product_sales_summary": {
         ("P1", "Mountain", 3, 2, 400, 40, dt.date(2024, 1, 5), dt.date(2024, 1, 5), 10.0), ("P2", "Road", 1, 1, 100, 10, dt.date(2024, 1, 5), dt.date(2024, 1, 5), 10.0),
     },
+    "product_performance_yoy": {("P1", 2024, 400, 400.0, 0.0, None, None), ("P2", 2024, 100, 100.0, 0.0, None, None)},
 }
 
 
