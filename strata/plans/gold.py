@@ -268,6 +268,14 @@ class Attributes:
         dim, _, key, shown, rows = self._product_side(columns, ranks)
         return star_join(summed, [(dim, "_product", key, shown, rows)]).drop("_product")
 
+    def customer_totals(self, totals: list[Column], columns: list[str], ranks: dict[str, Spellings] | None = None) -> DataFrame:
+        """``totals`` of each customer id's sales lines with attributes of the customer; see :meth:`product_totals`."""
+        lines = self._sales(self._product_side([], None))
+        summed = lines.groupBy("sls_cust_id").agg(*totals)
+        return star_join(summed, [self._side(
+            self.customers, self.customers_rows, F.col("sls_cust_id"), F.col("customer_id"), "customer_id", columns, list((ranks or {}).values()),
+        )]).drop("sls_cust_id")
+
 
 @dataclass
 class Star:

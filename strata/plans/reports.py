@@ -117,18 +117,28 @@ def product_performance_yoy(layers: Layers) -> DataFrame:
 def customer_sales_summary(layers: Layers) -> DataFrame:
     """Per customer: orders, lines, sales, quantity, first and last order, lifespan in months."""
     ranks = layers.attributes.spelling_ranks("customer_number")
-    out = group_by_spelling(
-        layers.star_sales(["customer_id"], [], ranks).where(F.col("customer_id").isNotNull()),
-        [],
-        ["customer_id"],
+    bought = layers.attributes.customer_totals(
         [
             F.countDistinct("order_number").alias("orders"),
             _count().alias("lines"),
-            F.sum("sales_amount").cast("bigint").alias("total_sales"),
-            F.sum("quantity").cast("bigint").alias("total_quantity"),
+            F.sum("sales_amount").alias("total_sales"),
+            F.sum("quantity").alias("total_quantity"),
             F.min("order_date").alias("first_order"),
             F.max("order_date").alias("last_order"),
         ],
+        ["customer_id"],
+        ranks,
+    )
+    out = group_by_spelling(
+        bought.where(F.col("customer_id").isNotNull()),
+        [],
+        ["customer_id"],
+        [
+            F.max("orders").alias("orders"),
+            *(F.sum(c).cast("bigint").alias(c) for c in ("lines", "total_sales", "total_quantity")),
+            F.min("first_order").alias("first_order"),
+            F.max("last_order").alias("last_order"),
+        ],
         smallest=["customer_number"],
         ranks=ranks,
     )

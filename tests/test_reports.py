@@ -99,6 +99,9 @@ def few_buyers(spark):
 
 FEW_BUYERS = {
     "monthly_sales_trend": {(dt.date(2024, 1, 1), 650, 65, 5, 2, 65)},
+    "customer_sales_summary": {
+        (1, "AW1", 2, 40, 400, 40, dt.date(2024, 1, 5), dt.date(2024, 1, 5), 0), (2, "AW2", 1, 10, 100, 10, dt.date(2024, 1, 5), dt.date(2024, 1, 5), 0),
+    },
     "product_sales_summary": {
         ("P1", "Mountain", 3, 2, 400, 40, dt.date(2024, 1, 5), dt.date(2024, 1, 5), 10.0), ("P2", "Road", 1, 1, 100, 10, dt.date(2024, 1, 5), dt.date(2024, 1, 5), 10.0),
     },
