@@ -195,7 +195,7 @@ def top_products_per_category(layers: Layers, k: int = 5) -> DataFrame:
     """The ``k`` best-selling products by sales amount in each category, ties included."""
     ranks = layers.attributes.spelling_ranks("category", "product_number")
     totals = group_by_spelling(
-        layers.star_sales([], ["product_number"], ranks).where(F.col("product_number").isNotNull()),
+        layers.attributes.product_totals([F.sum("sales_amount").alias("sales_amount")], ["product_number"], ranks).where(F.col("product_number").isNotNull()),
         ["category", "product_number"],
         [],
         [sum_or_zero("sales_amount").alias("total_sales")],
