@@ -415,9 +415,9 @@ def sales_by_age_band(layers: Layers) -> DataFrame:
 def product_line_mix_by_year(layers: Layers) -> DataFrame:
     """Each product line's sales and share of its year's sales."""
     totals = (
-        layers.star_sales([], ["product_line"])
-        .where(F.col("order_date").isNotNull())
-        .groupBy(F.year("order_date").alias("year"), "product_line")
+        layers.attributes.product_totals([F.sum("sales_amount").alias("sales_amount")], ["product_line"], by={"year": F.year("order_date")})
+        .where(F.col("year").isNotNull())
+        .groupBy("year", "product_line")
         .agg(sum_or_zero("sales_amount").alias("total_sales"))
     )
     return totals.select("year", "product_line", "total_sales", share_of_total("total_sales", ["year"]).alias("share"))

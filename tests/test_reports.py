@@ -107,6 +107,7 @@ FEW_BUYERS = {
     },
     "product_performance_yoy": {("P1", 2024, 400, 400.0, 0.0, None, None), ("P2", 2024, 100, 100.0, 0.0, None, None)},
     "top_products_per_category": {("Mountain", "P1", 200, 1), ("Road", "P1", 200, 1), ("Road", "P2", 100, 2)},
+    "product_line_mix_by_year": {(2024, "Mountain", 200, 200 / 650), (2024, "Road", 300, 300 / 650), (2024, None, 150, 150 / 650)},
 }
 
 
