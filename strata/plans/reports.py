@@ -185,7 +185,7 @@ def category_share(layers: Layers) -> DataFrame:
     """Each product category's share of total sales."""
     ranks = layers.attributes.spelling_ranks("category")
     totals = group_by_spelling(
-        layers.star_sales([], ["category"], ranks), ["category"], [], [sum_or_zero("sales_amount").alias("total_sales")],
+        layers.attributes.product_totals([F.sum("sales_amount").alias("sales_amount")], ["category"], ranks), ["category"], [], [sum_or_zero("sales_amount").alias("total_sales")],
         ranks=ranks,
     )
     return totals.select("category", "total_sales", share_of_total("total_sales").alias("share"))

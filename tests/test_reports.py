@@ -106,6 +106,7 @@ FEW_BUYERS = {
         ("P1", "Mountain", 3, 2, 400, 40, dt.date(2024, 1, 5), dt.date(2024, 1, 5), 10.0), ("P2", "Road", 1, 1, 100, 10, dt.date(2024, 1, 5), dt.date(2024, 1, 5), 10.0),
     },
     "product_performance_yoy": {("P1", 2024, 400, 400.0, 0.0, None, None), ("P2", 2024, 100, 100.0, 0.0, None, None)},
+    "category_share": {("Mountain", 200, 200 / 650), ("Road", 300, 300 / 650), (None, 150, 150 / 650)},
     "top_products_per_category": {("Mountain", "P1", 200, 1), ("Road", "P1", 200, 1), ("Road", "P2", 100, 2)},
     "product_line_mix_by_year": {(2024, "Mountain", 200, 200 / 650), (2024, "Road", 300, 300 / 650), (2024, None, 150, 150 / 650)},
 }
