@@ -98,6 +98,7 @@ def few_buyers(spark):
 
 
 FEW_BUYERS = {
+    # Customer 1 and product P1 count twice, so a line of both stands in four rows.
     "monthly_sales_trend": {(dt.date(2024, 1, 1), 650, 65, 5, 2, 65)},
     "customer_sales_summary": {
         (1, "AW1", 2, 40, 400, 40, dt.date(2024, 1, 5), dt.date(2024, 1, 5), 0), (2, "AW2", 1, 10, 100, 10, dt.date(2024, 1, 5), dt.date(2024, 1, 5), 0),
