@@ -27,6 +27,16 @@ QUANTILE_ACCURACY = 10_000
 HEAVY_SHARE = 0.01
 
 
+def repeat_rows(df: DataFrame, times: str, most: int = 100_000) -> DataFrame:
+    """Each row as often as its column ``times`` says, in place of that column.
+
+    ``most`` rows at a time are laid out in memory, however often a row is repeated.
+    """
+    blocks = df.withColumn("_start", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(times) - 1, F.lit(most).cast("bigint"))))
+    block = F.array_repeat(F.lit(True), F.least(F.lit(most), F.col(times) - F.col("_start")).cast("int"))
+    return blocks.withColumn("_copy", F.explode(block)).drop(times, "_start", "_copy")
+
+
 def approx_distinct_customers_by_month(layers: Layers) -> DataFrame:
     """Estimated distinct buying customers per order month."""
     s = layers.silver["crm_sales_details"].where(
@@ -40,10 +50,14 @@ def approx_distinct_customers_by_month(layers: Layers) -> DataFrame:
 def approx_sales_quantiles_by_category(layers: Layers) -> DataFrame:
     """Median, 90th and 99th percentile of line sales amount per product category."""
     ranks = layers.attributes.spelling_ranks("category")
-    star = layers.star_sales([], ["category"], ranks).where(F.col("sales_amount").isNotNull())
+    # Lines of one product and amount are counted before products are joined, so only the counts are shuffled.
+    counted = layers.attributes.product_totals(
+        [F.count(F.lit(1)).alias("_lines")], ["category"], ranks, {"sales_amount": F.col("sales_amount")},
+    )
+    sold = repeat_rows(counted.where(F.col("sales_amount").isNotNull()), "_lines")
     q = F.percentile_approx("sales_amount", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     out = group_by_spelling(
-        star, ["category"], [], [F.count(F.lit(1)).alias("lines"), q.alias("_q")],
+        sold, ["category"], [], [F.count(F.lit(1)).alias("lines"), q.alias("_q")],
         ranks=ranks,
     )
     return out.select(

@@ -6,7 +6,7 @@ import io
 import pytest
 
 from strata.jobs.common import layers
-from strata.plans import quality, reports
+from strata.plans import approx, quality, reports
 
 
 def plan_of(df) -> str:
@@ -72,3 +72,9 @@ def test_reports_join_each_dimension_once(run):
     before_scan, *scans = star._jdf.queryExecution().optimizedPlan().toString().split("Relation [sls_")
     # The scan is the leftmost leaf, so the joins printed before it are those that its rows go through.
     assert len(scans) == 1 and before_scan.count("Join ") == 2
+
+
+def test_sales_amounts_are_counted_before_products_are_joined(run):
+    plan = approx.approx_sales_quantiles_by_category(run)._jdf.queryExecution().optimizedPlan().toString()
+    before_scan = plan.split("Relation [sls_")[0]
+    assert before_scan.count("Aggregate ") == 2

@@ -6,6 +6,7 @@ import pytest
 
 from strata.jobs import summaries
 from strata.jobs.reference_sql import reference_sql
+from strata.plans.approx import repeat_rows
 from tests.compare import assert_same_rows, duckdb_rows
 
 
@@ -47,3 +48,9 @@ def test_approx_quantiles_within_one_percent_of_rank(spark, sf001):
             lo = max(1, target - math.ceil(0.01 * n))
             hi = min(n, target + math.ceil(0.01 * n))
             assert amounts[lo - 1] <= value <= amounts[hi - 1]
+
+
+def test_rows_are_repeated_in_blocks(spark):
+    counted = spark.createDataFrame([("a", 1), ("b", 6), ("c", 7), (None, 3)], "name string, n bigint")
+    got = [r.name for r in repeat_rows(counted, "n", most=3).collect()]
+    assert sorted(got, key=str) == [None] * 3 + ["a"] + ["b"] * 6 + ["c"] * 7
